@@ -106,9 +106,8 @@ def nearest_global(points: DataFrame, centroids: CenterSet, features: str = "fea
     """Add the nearest centroid over all canopies: ``global_centroid_id``,
     ``global_distance`` (ties to the lowest id)."""
     flat = CenterSet(centroids.ids, centroids.vectors, None)
-    out = with_nearest(points, None, flat, model_dim(centroids), features)
-    return out.withColumnRenamed("centroid_id", "global_centroid_id").withColumnRenamed(
-        "distance", "global_distance"
+    return with_nearest(
+        points, None, flat, model_dim(centroids), features, centroid_out=("global_centroid_id", "global_distance")
     )
 
 
@@ -216,6 +215,7 @@ def fit(
     tol: float = DEFAULT_TOL,
     start_iteration: int = 0,
     on_iteration=None,
+    fuse_equal: bool = False,
 ) -> FitResult:
     """Iterate assignment and mean update inside canopies until nothing moves.
 
@@ -224,7 +224,9 @@ def fit(
     a coordinate changes by more than ``tol``; ``rule='first_diff'`` applies the
     legacy test on the first differing coordinate. ``max_iter=None`` removes
     the limit. ``on_iteration(iteration, rows)`` is called with each new
-    centroid set, e.g. to append it to a stored history.
+    centroid set, e.g. to append it to a stored history. ``fuse_equal`` keys
+    centroids by their coordinates, as the original job's shuffle did: equal
+    centroids merge into the lowest id, whatever their canopy.
 
     Each iteration is one Spark job over the cached points that returns at most
     one row per centroid; the loop never accumulates lineage because every
@@ -246,6 +248,8 @@ def fit(
             stats = update_centroids(assigned, dim)
             rows = collect_bounded(stats, max(len(current), 1), "centroid update")
             rows = sorted(rows, key=lambda r: r["centroid_id"])
+            if fuse_equal:
+                rows = _fuse_equal(rows)
             old = dict(zip(current.ids, current.vectors))
             moved = 0
             for r in rows:
@@ -285,6 +289,22 @@ def fit(
     )
 
 
+def _fuse_equal(rows):
+    seen: dict[tuple, dict] = {}
+    for r in rows:
+        key = tuple(float(x) for x in r["centroid"])
+        if key in seen:
+            seen[key]["size"] += int(r["size"])
+        else:
+            seen[key] = {
+                "centroid_id": int(r["centroid_id"]),
+                "canopy_id": int(r["canopy_id"]),
+                "centroid": list(key),
+                "size": int(r["size"]),
+            }
+    return sorted(seen.values(), key=lambda r: r["centroid_id"])
+
+
 def seeds_history(model: Model, iteration: int = 0) -> list[tuple[int, int, int, list[float], int]]:
     return [
         (iteration, cid, grp, list(vec), int(model.sizes.get(cid, 0)))

@@ -123,6 +123,7 @@ def with_nearest(
     dim: int,
     features: str = "features",
     canopy_col: str = "canopy_id",
+    centroid_out: tuple[str, str] = ("centroid_id", "distance"),
 ) -> DataFrame:
     """Add the canopy-restricted assignment as columns.
 
@@ -141,7 +142,7 @@ def with_nearest(
     if can is not None:
         extra += [(canopy_col, T.IntegerType()), ("canopy_distance", T.DoubleType())]
     if cen is not None:
-        extra += [("centroid_id", T.IntegerType()), ("distance", T.DoubleType())]
+        extra += [(centroid_out[0], T.IntegerType()), (centroid_out[1], T.DoubleType())]
     schema = _schema_with(df, extra)
     names = [f.name for f in schema.fields]
 
@@ -191,8 +192,8 @@ def with_nearest(
                         out_id[sel] = ids[members][k]
                         out_d[sel] = dd
                         got[sel] = True
-                cols["centroid_id"] = pa.array(out_id.astype(np.int32), mask=~got)
-                cols["distance"] = pa.array(out_d, mask=~got)
+                cols[centroid_out[0]] = pa.array(out_id.astype(np.int32), mask=~got)
+                cols[centroid_out[1]] = pa.array(out_d, mask=~got)
             yield pa.RecordBatch.from_arrays([cols[nm] for nm in names], names=names)
 
     return df.mapInArrow(run, schema)

@@ -31,7 +31,7 @@ from canopia.operators.kmeans import (
 )
 from canopia.operators.seeding import allocate_centroids, prune_canopies, seed_centroids
 from canopia.session import collect_bounded
-from canopia.sources.store import publish
+from canopia.sources.store import commit, publish
 
 DIM = 30
 DEFAULT_K = 5
@@ -114,6 +114,7 @@ def write_model(canopies: DataFrame, history: DataFrame, root: str) -> str:
     path = new_version(root)
     canopies.write.mode("errorifexists").parquet(f"{path}/canopies")
     history.write.mode("errorifexists").partitionBy("iteration").parquet(f"{path}/history")
+    commit(canopies.sparkSession, path)
     return path
 
 
@@ -126,6 +127,7 @@ def fit_and_label(
     tol: float = DEFAULT_TOL,
     start_iteration: int = 0,
     history_path: str | None = None,
+    fuse_equal: bool = False,
 ) -> tuple[DataFrame, FitResult]:
     """Assign canopies once, iterate, then label with the final centroids.
 
@@ -141,7 +143,7 @@ def fit_and_label(
                 history_path
             )
 
-    result = fit(with_canopy, model, dim, max_iter, rule, tol, start_iteration, store)
+    result = fit(with_canopy, model, dim, max_iter, rule, tol, start_iteration, store, fuse_equal)
     final = result.model
     assigned = assign(points, final)
     labelled = label(assigned, final.centroid_frame(spark))
@@ -176,6 +178,11 @@ def cluster_points(
         history = f"{path}/history"
         spark.createDataFrame(seeds_history(stage.model), HISTORY_SCHEMA).write.partitionBy("iteration").parquet(history)
     labelled, result = fit_and_label(points, stage.model, dim, max_iter, rule, tol, 0, history)
+    if path is not None:
+        spark.createDataFrame(
+            [(result.iterations, result.converged)], "iterations int, converged boolean"
+        ).coalesce(1).write.parquet(f"{path}/fit")
+        commit(spark, path)
     return ClusterRun(labelled, result, stage, path)
 
 
