@@ -27,7 +27,7 @@ from canopia.functions.vectors import (
     max_abs_diff,
     vector_mean_columns,
 )
-from canopia.operators.nearest import with_nearest
+from canopia.operators.nearest import centroid_sums, with_nearest
 from canopia.session import collect_bounded
 
 DEFAULT_TOL = 1e-9
@@ -131,6 +131,21 @@ def update_centroids(assigned: DataFrame, dim: int, features: str = "features")
     )
 
 
+def centroid_means(points: DataFrame, centroids: CenterSet, dim: int) -> DataFrame:
+    """The k-means update in one pass: assign each point to its in-canopy
+    centroid and average per centroid, from per-task partial sums."""
+    parts = centroid_sums(points, centroids, dim)
+    agg = parts.groupBy("centroid_id", "canopy_id").agg(
+        F.sum("n").alias("size"), *[F.sum(F.get("sums", i)).alias(f"_s{i}") for i in range(dim)]
+    )
+    return agg.select(
+        "centroid_id",
+        "canopy_id",
+        F.array(*[F.col(f"_s{i}") / F.col("size") for i in range(dim)]).alias("centroid"),
+        F.col("size").cast("long"),
+    )
+
+
 def cluster_numbers(assigned: DataFrame, centroid_frame: DataFrame) -> DataFrame:
     """(centroid_id, cluster): centroids that receive points, numbered 1.. in
     lexicographic order of their coordinates, ties to the lowest id.
@@ -244,8 +259,7 @@ def fit(
     try:
         while True:
             iteration += 1
-            assigned = assign_centroid(cached, current)
-            stats = update_centroids(assigned, dim)
+            stats = centroid_means(cached, current, dim)
             rows = collect_bounded(stats, max(len(current), 1), "centroid update")
             rows = sorted(rows, key=lambda r: r["centroid_id"])
             if fuse_equal:

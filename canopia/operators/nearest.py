@@ -224,3 +224,53 @@ def with_first_within(
             yield pa.RecordBatch.from_arrays([cols[nm] for nm in names], names=names)
 
     return df.mapInArrow(run, schema)
+
+
+def centroid_sums(df: DataFrame, centroids: CenterSet, dim: int, features: str = "features") -> DataFrame:
+    """Assign rows (which carry ``canopy_id``) to their in-canopy centroid and
+    return per-task partial sums: ``(centroid_id, canopy_id, n, sums)``.
+
+    Each task emits at most one row per centroid, so the k-means update
+    shuffles k rows per task instead of every point's vector.
+    """
+    ship_package(df.sparkSession)
+    ids, vec, grp = _centres(centroids)
+    schema = T.StructType(
+        [
+            T.StructField("centroid_id", T.IntegerType(), False),
+            T.StructField("canopy_id", T.IntegerType(), False),
+            T.StructField("n", T.LongType(), False),
+            T.StructField("sums", T.ArrayType(T.DoubleType(), False), False),
+        ]
+    )
+
+    def run(batches):
+        counts = np.zeros(len(ids), dtype=np.int64)
+        sums = np.zeros((len(ids), dim))
+        members = {int(g): np.flatnonzero(grp == g) for g in np.unique(grp)} if len(ids) else {}
+        for b in batches:
+            x, ok = matrix(b.column(features), dim)
+            g = pc.fill_null(b.column("canopy_id"), -1).to_numpy(zero_copy_only=False).astype(np.int64)
+            for gid, idx in members.items():
+                sel = ok & (g == gid)
+                if not sel.any():
+                    continue
+                k, _ = argmin_l1(x[sel], vec[idx])
+                slot = idx[k]
+                counts += np.bincount(slot, minlength=len(ids))
+                xs = x[sel]
+                for j in range(dim):
+                    sums[:, j] += np.bincount(slot, weights=xs[:, j], minlength=len(ids))
+        used = np.flatnonzero(counts)
+        if len(used):
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(ids[used].astype(np.int32)),
+                    pa.array(grp[used].astype(np.int32)),
+                    pa.array(counts[used]),
+                    pa.FixedSizeListArray.from_arrays(pa.array(sums[used].ravel()), dim).cast(pa.list_(pa.float64())),
+                ],
+                names=["centroid_id", "canopy_id", "n", "sums"],
+            )
+
+    return df.mapInArrow(run, schema)

@@ -10,6 +10,7 @@ stored version back, so a caller's action does not recompute the fit.
 from __future__ import annotations
 
 import random
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +46,9 @@ from canopia.sources.store import commit, new_version, publish
 from canopia.sources.tables import latest_iteration, read_points, saved_canopies, saved_centroids
 
 
+PARALLEL_FITS = 4
+
+
 def _seed_model(spark: SparkSession, folder: str) -> Model:
     hist = saved_centroids(spark, folder)
     return model_from_tables(saved_canopies(spark, folder), hist.filter(F.col("iteration") == 0))
@@ -166,16 +170,19 @@ def choose_k_by_cost(spark: SparkSession, folder: str, ks=range(1, 11), dim: int
     merged = merge_canopies(cands, DEFAULT_RADIUS, dim)
     rows = collect_bounded(merged, 1 << 16, "canopy table")
     table = spark.createDataFrame([tuple(r) for r in rows], merged.schema)
-    out = []
-    for k in ks:
+    def one(k: int):
         try:
             stage = canopy_stage_from(table, k, n, dim)
         except ValueError:
-            out.append((k, 0, None, 0, False))
-            continue
+            return (k, 0, None, 0, False)
         labelled, result = fit_and_label(points, stage, dim)
         agg = labelled.agg(F.count_distinct("cluster").alias("c"), F.sum("distance").alias("s")).collect()[0]
-        out.append((k, int(agg["c"]), float(agg["s"]), result.iterations, result.converged))
+        return (k, int(agg["c"]), float(agg["s"]), result.iterations, result.converged)
+
+    # The fits are independent; running a few at once overlaps their small
+    # per-iteration jobs on the cluster.
+    with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
+        out = list(pool.map(one, list(ks)))
     schema = T.StructType(
         [
             T.StructField("k", T.IntegerType()),
