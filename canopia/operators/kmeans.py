@@ -85,10 +85,12 @@ def model_dim(centres: CenterSet) -> int:
     return len(centres.vectors[0])
 
 
-def assign_canopy(points: DataFrame, canopies: CenterSet, features: str = "features") -> DataFrame:
+def assign_canopy(
+    points: DataFrame, canopies: CenterSet, features: str = "features", keep_features: bool = True
+) -> DataFrame:
     """Add ``canopy_id`` and ``canopy_distance``: the nearest canopy centre,
     ties to the lowest canopy_id, with no radius limit."""
-    return with_nearest(points, canopies, None, model_dim(canopies), features)
+    return with_nearest(points, canopies, None, model_dim(canopies), features, keep_features=keep_features)
 
 
 def assign_centroid(points: DataFrame, centroids: CenterSet, features: str = "features") -> DataFrame:
@@ -97,9 +99,11 @@ def assign_centroid(points: DataFrame, centroids: CenterSet, features: str = "fe
     return with_nearest(points, None, centroids, model_dim(centroids), features)
 
 
-def assign(points: DataFrame, model: Model, features: str = "features") -> DataFrame:
+def assign(points: DataFrame, model: Model, features: str = "features", keep_features: bool = True) -> DataFrame:
     """Both steps of the canopy-restricted assignment in one pass."""
-    return with_nearest(points, model.canopies, model.centroids, model_dim(model.canopies), features)
+    return with_nearest(
+        points, model.canopies, model.centroids, model_dim(model.canopies), features, keep_features=keep_features
+    )
 
 
 def nearest_global(points: DataFrame, centroids: CenterSet, features: str = "features") -> DataFrame:

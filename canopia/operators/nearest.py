@@ -124,6 +124,7 @@ def with_nearest(
     features: str = "features",
     canopy_col: str = "canopy_id",
     centroid_out: tuple[str, str] = ("centroid_id", "distance"),
+    keep_features: bool = True,
 ) -> DataFrame:
     """Add the canopy-restricted assignment as columns.
 
@@ -133,7 +134,9 @@ def with_nearest(
     the nearest centroid of the row's canopy, null when that canopy has none.
     Without ``canopies``, the row must already carry ``canopy_col``. A
     ``centroids`` set without groups is searched globally. Rows whose vector
-    does not hold ``dim`` values get nulls.
+    does not hold ``dim`` values get nulls. With ``keep_features=False`` the
+    vector column is not sent back, which saves its transfer when later steps
+    only need the assignment.
     """
     ship_package(df.sparkSession)
     can = _centres(canopies) if canopies is not None else None
@@ -144,6 +147,8 @@ def with_nearest(
     if cen is not None:
         extra += [(centroid_out[0], T.IntegerType()), (centroid_out[1], T.DoubleType())]
     schema = _schema_with(df, extra)
+    if not keep_features:
+        schema = T.StructType([f for f in schema.fields if f.name != features])
     names = [f.name for f in schema.fields]
 
     def run(batches):

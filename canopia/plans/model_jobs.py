@@ -143,6 +143,6 @@ def merge_assignments_into(labels: DataFrame, root: str) -> tuple[str, DataFrame
 
 def merge_assignments(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the stored model's labels into the standing assignment table."""
-    labels = labelled_points(spark, folder)
+    labels = labelled_points(spark, folder, keep_features=False)
     path, _ = merge_assignments_into(labels, job_dir(spark, "merge_assignments"))
     return spark.read.parquet(path)

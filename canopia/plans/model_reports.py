@@ -28,21 +28,39 @@ def stored_model(spark: SparkSession, folder: str) -> Model:
     return model_from_tables(saved_canopies(spark, folder), latest_iteration(saved_centroids(spark, folder)))
 
 
-def assigned_points(spark: SparkSession, folder: str, model: Model | None = None) -> DataFrame:
-    """Valid points with canopy_id, canopy_distance, centroid_id and distance."""
+def assigned_points(
+    spark: SparkSession,
+    folder: str,
+    model: Model | None = None,
+    columns: tuple[str, ...] = ("point_id", "name", "features"),
+    keep_features: bool = True,
+) -> DataFrame:
+    """Valid points with canopy_id, canopy_distance, centroid_id and distance.
+
+    Only ``columns`` are read: the Python stage hides later projections from
+    the optimiser, so the scan is pruned here.
+    """
     model = model or stored_model(spark, folder)
-    return assign(read_points(spark, folder), model)
+    cols = tuple(dict.fromkeys(columns + ("features",)))
+    return assign(read_points(spark, folder).select(*cols), model, keep_features=keep_features)
+
 
+IDS = ("point_id",)
+NAMED = ("point_id", "name")
 
-def labelled_points(spark: SparkSession, folder: str, model: Model | None = None) -> DataFrame:
+
+def labelled_points(
+    spark: SparkSession, folder: str, model: Model | None = None, keep_features: bool = True
+) -> DataFrame:
+    """Assigned points with their cluster number (see :func:`label`)."""
     model = model or stored_model(spark, folder)
-    assigned = assigned_points(spark, folder, model)
+    assigned = assigned_points(spark, folder, model, keep_features=keep_features)
     return label(assigned, model.centroid_frame(spark))
 
 
 def label_with_saved_model(spark: SparkSession, folder: str) -> DataFrame:
     """The final labelling pass of every valid point against the stored model."""
-    return labelled_points(spark, folder).select(
+    return labelled_points(spark, folder, keep_features=False).select(
         "point_id", "name", "canopy_id", "centroid_id", "cluster", "distance"
     )
 
@@ -50,14 +68,17 @@ def label_with_saved_model(spark: SparkSession, folder: str) -> DataFrame:
 def assign_canopy_job(spark: SparkSession, folder: str) -> DataFrame:
     """Nearest stored canopy per valid point, with no radius limit."""
     model = stored_model(spark, folder)
-    return assign_canopy(read_points(spark, folder), model.canopies).select(
+    pts = read_points(spark, folder).select("point_id", "features")
+    return assign_canopy(pts, model.canopies, keep_features=False).select(
         "point_id", "canopy_id", F.col("canopy_distance").alias("distance")
     )
 
 
 def assign_centroid_job(spark: SparkSession, folder: str) -> DataFrame:
     """Nearest in-canopy centroid per valid point."""
-    return assigned_points(spark, folder).select("point_id", "canopy_id", "centroid_id", "distance")
+    return assigned_points(spark, folder, columns=IDS, keep_features=False).select(
+        "point_id", "canopy_id", "centroid_id", "distance"
+    )
 
 
 def update_centroids_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,7 +90,7 @@ def update_centroids_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def cluster_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """Points and distinct non-null names per cluster, with their share."""
-    lab = labelled_points(spark, folder)
+    lab = labelled_points(spark, folder, keep_features=False)
     per = lab.groupBy("cluster", "centroid_id", "canopy_id").agg(
         F.count(F.lit(1)).alias("points"), F.count_distinct("name").alias("names")
     )
@@ -86,7 +107,7 @@ def cluster_sizes(spark: SparkSession, folder: str) -> DataFrame:
 
 def cluster_dispersion(spark: SparkSession, folder: str) -> DataFrame:
     """Points, total, mean and largest distance to the centroid, per centroid."""
-    a = assigned_points(spark, folder)
+    a = assigned_points(spark, folder, columns=IDS, keep_features=False)
     return a.groupBy("centroid_id", "canopy_id").agg(
         F.count(F.lit(1)).alias("points"),
         F.sum("distance").alias("total"),
@@ -113,18 +134,18 @@ def _top_members(a: DataFrame, n: int, farthest: bool) -> DataFrame:
 
 def cluster_representatives(spark: SparkSession, folder: str) -> DataFrame:
     """The five members nearest to each centroid (ties: lowest point_id)."""
-    return _top_members(assigned_points(spark, folder), 5, farthest=False)
+    return _top_members(assigned_points(spark, folder, columns=NAMED, keep_features=False), 5, farthest=False)
 
 
 def cluster_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """The ten members farthest from each centroid (ties: lowest point_id)."""
-    return _top_members(assigned_points(spark, folder), 10, farthest=True)
+    return _top_members(assigned_points(spark, folder, columns=NAMED, keep_features=False), 10, farthest=True)
 
 
 def canopy_restriction_effect(spark: SparkSession, folder: str) -> DataFrame:
     """Points whose in-canopy centroid is not the nearest centroid overall."""
     model = stored_model(spark, folder)
-    a = nearest_global(assigned_points(spark, folder, model), model.centroids)
+    a = nearest_global(assigned_points(spark, folder, model, columns=IDS), model.centroids)
     return a.filter(F.col("global_centroid_id") != F.col("centroid_id")).select(
         "point_id",
         "canopy_id",
@@ -152,7 +173,7 @@ def cluster_day_profile(spark: SparkSession, folder: str, dim: int = DIM) -> Dat
     One hash aggregate per centroid computes all positions at once, so points
     are never exploded; only the small per-centroid result is unpivoted.
     """
-    a = assigned_points(spark, folder)
+    a = assigned_points(spark, folder, columns=IDS)
     aggs = []
     for i in range(dim):
         v = F.get("features", i)
@@ -166,7 +187,7 @@ def approx_distance_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate p50/p90/p99 of member distances per centroid (exact count,
     min and max); the quantile sketches merge across tasks like any partial
     aggregate."""
-    a = assigned_points(spark, folder)
+    a = assigned_points(spark, folder, columns=IDS, keep_features=False)
     per = a.groupBy("centroid_id").agg(
         F.count(F.lit(1)).alias("points"),
         F.percentile_approx("distance", [0.5, 0.9, 0.99], ACCURACY).alias("_q"),
@@ -187,7 +208,7 @@ def approx_distance_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def approx_cluster_medians(spark: SparkSession, folder: str, dim: int = DIM) -> DataFrame:
     """Approximate per-position median of each cluster's members: the L1
     centre that the mean update does not give."""
-    a = assigned_points(spark, folder)
+    a = assigned_points(spark, folder, columns=IDS)
     aggs = [F.count(F.lit(1)).alias("points")]
     aggs += [F.percentile_approx(F.get("features", i), 0.5, ACCURACY).alias(f"_med{i}") for i in range(dim)]
     per = a.groupBy("centroid_id").agg(*aggs)
@@ -197,7 +218,7 @@ def approx_cluster_medians(spark: SparkSession, folder: str, dim: int = DIM) ->
 
 def approx_distinct_names(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct non-null names per centroid (HyperLogLog++)."""
-    a = assigned_points(spark, folder)
+    a = assigned_points(spark, folder, columns=NAMED, keep_features=False)
     return a.groupBy("centroid_id").agg(
         F.count(F.lit(1)).cast("long").alias("points"),
         F.approx_count_distinct("name", 0.01).cast("long").alias("names_approx"),
@@ -206,7 +227,7 @@ def approx_distinct_names(spark: SparkSession, folder: str) -> DataFrame:
 
 def name_cluster_spread(spark: SparkSession, folder: str) -> DataFrame:
     """Names whose valid points reach two or more centroids."""
-    a = assigned_points(spark, folder).filter(F.col("name").isNotNull())
+    a = assigned_points(spark, folder, columns=NAMED, keep_features=False).filter(F.col("name").isNotNull())
     per = a.groupBy("name", "centroid_id").agg(F.count(F.lit(1)).alias("n"))
     agg = per.groupBy("name").agg(
         F.sum("n").alias("points"),
