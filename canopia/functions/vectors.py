@@ -3,12 +3,14 @@
 Distances are Manhattan (L1): the sum of absolute coordinate differences, added
 left to right. When the dimension is known the sum is unrolled into plain
 arithmetic, which whole-stage codegen compiles; Spark's array lambdas
-(``zip_with``, ``aggregate``, ``transform``) are evaluated interpreted and are
-kept for the cases where the dimension or the number of centres is open.
+(``zip_with``, ``aggregate``) are evaluated interpreted and are kept for the
+case where the dimension is open. These expressions serve pairwise jobs with
+one distance per row (point to centre, centre to centre). Searches for the
+nearest of many centres run in the Arrow kernels of
+:mod:`canopia.operators.nearest`.
 
 A *centre set* is a small, size-checked model (canopy centres or centroids)
-held on the driver. Nearest-centre searches against it become one projection
-over the points: no join, no shuffle, and no Python on the executors.
+held on the driver and shipped with each task.
 """
 
 from __future__ import annotations
@@ -23,11 +25,7 @@ from canopia.session import collect_bounded
 
 INF = float("inf")
 
-# Largest centre set searched with unrolled, compiled arithmetic; larger sets
-# use one array-lambda expression over a literal array of centres.
-UNROLL_LIMIT = 64
-
-# Largest centre set allowed to reach the driver and be embedded in a plan.
+# Largest centre set allowed to reach the driver and be shipped with tasks.
 MAX_CENTERS = 4096
 
 
@@ -41,6 +39,9 @@ def finite_vector(features: Column | str, dim: int) -> Column:
     ``abs(x) < inf`` is false for NaN (Spark orders NaN above infinity) and null
     for a null element, so one comparison per element covers every case.
     """
+    if isinstance(features, str):
+        terms = " AND ".join([f"size(`{features}`) = {dim}"] + [f"abs(get(`{features}`, {i})) < double('inf')" for i in range(dim)])
+        return F.expr(f"coalesce({terms}, false)")
     f = _col(features)
     checks = [F.size(f) == F.lit(dim)]
     checks += [F.abs(F.get(f, i)) < F.lit(INF) for i in range(dim)]
@@ -140,80 +141,6 @@ class CenterSet:
         return sorted(set(self.group or ()))
 
 
-def _hit(distance: Column, cid: int) -> Column:
-    return F.struct(distance.alias("distance"), F.lit(cid).cast("int").alias("id"))
-
-
-def _literal_arrays(centers: CenterSet) -> tuple[Column, Column]:
-    vecs = F.lit([list(v) for v in centers.vectors])
-    ids = F.lit(list(centers.ids)).cast("array<int>")
-    return vecs, ids
-
-
-def nearest(features: Column | str, centers: CenterSet) -> Column:
-    """struct(distance, id) of the nearest centre; ties go to the lowest id.
-
-    Null when the set is empty or the point cannot be compared.
-    """
-    f = _col(features)
-    if len(centers) == 0:
-        return F.lit(None).cast("struct<distance:double,id:int>")
-    if len(centers) <= UNROLL_LIMIT:
-        hits = [_hit(l1(f, list(v)), cid) for cid, v in zip(centers.ids, centers.vectors)]
-        return hits[0] if len(hits) == 1 else F.least(*hits)
-    vecs, ids = _literal_arrays(centers)
-    return F.array_min(
-        F.transform(
-            F.sequence(F.lit(0), F.lit(len(centers) - 1)),
-            lambda i: F.struct(
-                l1(f, F.get(vecs, i)).alias("distance"), F.get(ids, i).alias("id")
-            ),
-        )
-    )
-
-
-def nearest_within(
-    features: Column | str, group: Column | str, centers: CenterSet
-) -> Column:
-    """struct(distance, id) of the nearest centre among those of the row's group.
-
-    This is the canopy restriction: a point only sees the centroids of its own
-    canopy, even when another canopy's centroid is nearer. Null when the
-    group has no centre.
-    """
-    g = _col(group)
-    expr = None
-    for gid in centers.groups():
-        branch = nearest(features, centers.subset(gid))
-        expr = F.when(g == F.lit(gid), branch) if expr is None else expr.when(g == F.lit(gid), branch)
-    if expr is None:
-        return F.lit(None).cast("struct<distance:double,id:int>")
-    return expr
-
-
-def first_within(features: Column | str, centers: CenterSet, radius: float) -> Column:
-    """Id of the first centre (in id order) at distance strictly below ``radius``.
-
-    Null when none is in range. ``coalesce`` stops at the first hit, so a point
-    pays only for the centres up to its match.
-    """
-    f = _col(features)
-    if len(centers) == 0:
-        return F.lit(None).cast("int")
-    if len(centers) <= UNROLL_LIMIT:
-        hits = [
-            F.when(l1(f, list(v)) < F.lit(float(radius)), F.lit(cid))
-            for cid, v in zip(centers.ids, centers.vectors)
-        ]
-        return F.coalesce(*hits).cast("int") if len(hits) > 1 else hits[0].cast("int")
-    vecs, ids = _literal_arrays(centers)
-    idx = F.filter(
-        F.sequence(F.lit(0), F.lit(len(centers) - 1)),
-        lambda i: l1(f, F.get(vecs, i)) < F.lit(float(radius)),
-    )
-    return F.get(ids, F.get(idx, 0))
-
-
 def vector_mean_columns(features: Column | str, dim: int, prefix: str = "_m") -> list[Column]:
     """Per-coordinate ``avg`` aggregates; they run as partial plus final hash
     aggregates, so only one buffer per group and task crosses the shuffle."""

@@ -137,17 +137,20 @@ def update_centroids(assigned: DataFrame, dim: int, features: str = "features")
 
 def centroid_means(points: DataFrame, centroids: CenterSet, dim: int) -> DataFrame:
     """The k-means update in one pass: assign each point to its in-canopy
-    centroid and average per centroid, from per-task partial sums."""
+    centroid and average per centroid, from per-task partial sums.
+
+    The final aggregate is stated as one SQL statement, so the driver builds
+    and analyses a single plan per iteration.
+    """
     parts = centroid_sums(points, centroids, dim)
-    agg = parts.groupBy("centroid_id", "canopy_id").agg(
-        F.sum("n").alias("size"), *[F.sum(F.get("sums", i)).alias(f"_s{i}") for i in range(dim)]
-    )
-    return agg.select(
-        "centroid_id",
-        "canopy_id",
-        F.array(*[F.col(f"_s{i}") / F.col("size") for i in range(dim)]).alias("centroid"),
-        F.col("size").cast("long"),
+    sums = ", ".join(f"sum(sums[{i}])" for i in range(dim))
+    query = (
+        f"SELECT centroid_id, canopy_id, CAST(size AS BIGINT) AS size, "
+        f"transform(s, v -> v / size) AS centroid FROM ("
+        f"SELECT centroid_id, canopy_id, sum(n) AS size, array({sums}) AS s "
+        f"FROM {{parts}} GROUP BY centroid_id, canopy_id)"
     )
+    return points.sparkSession.sql(query, parts=parts)
 
 
 def cluster_numbers(assigned: DataFrame, centroid_frame: DataFrame) -> DataFrame:

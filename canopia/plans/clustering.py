@@ -8,6 +8,7 @@ labelled points there.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -136,14 +137,24 @@ def fit_and_label(
     """
     spark = points.sparkSession
     with_canopy = assign_canopy(points, model.canopies)
+    writer = ThreadPoolExecutor(max_workers=1)
+    pending = []
+
+    def write(rows):
+        spark.createDataFrame(rows, HISTORY_SCHEMA).write.mode("append").partitionBy("iteration").parquet(history_path)
 
     def store(iteration, rows):
+        # One ordered background writer: each iteration's centroids are stored
+        # while the next iteration computes; all writes finish before returning.
         if history_path is not None:
-            spark.createDataFrame(rows, HISTORY_SCHEMA).write.mode("append").partitionBy("iteration").parquet(
-                history_path
-            )
+            pending.append(writer.submit(write, rows))
 
-    result = fit(with_canopy, model, dim, max_iter, rule, tol, start_iteration, store, fuse_equal)
+    try:
+        result = fit(with_canopy, model, dim, max_iter, rule, tol, start_iteration, store, fuse_equal)
+    finally:
+        writer.shutdown(wait=True)
+    for f in pending:
+        f.result()
     final = result.model
     assigned = assign(points, final)
     labelled = label(assigned, final.centroid_frame(spark))
