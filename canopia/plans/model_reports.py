@@ -18,8 +18,11 @@ from pyspark.sql import functions as F
 
 from canopia.functions.vectors import l1
 from canopia.operators.kmeans import Model, assign, assign_canopy, label, model_from_tables, nearest_global, update_centroids
+from canopia.session import broadcast_bounded
 from canopia.sources.tables import DIM, latest_iteration, read_points, saved_canopies, saved_centroids, stock_vectors
 
+MODEL_ROWS = 4096
+
 ACCURACY = 10_000
 
 
@@ -244,8 +247,12 @@ def name_cluster_spread(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def centroid_distances(spark: SparkSession, folder: str, dim: int = DIM) -> DataFrame:
-    """L1 distance between every two centroids of the last stored iteration."""
+    """L1 distance between every two centroids of the last stored iteration.
+
+    The model holds at most a few thousand centroids (checked), so the pairs
+    stay a small table."""
     last = latest_iteration(saved_centroids(spark, folder)).select("centroid_id", "canopy_id", "centroid")
+    broadcast_bounded(last, MODEL_ROWS, "centroid table")
     a = last.alias("a")
     b = last.alias("b")
     return a.join(b, F.col("a.centroid_id") < F.col("b.centroid_id")).select(
@@ -263,8 +270,8 @@ def center_distances(spark: SparkSession, folder: str, dim: int = DIM) -> DataFr
     expression per output row.
     """
     pts = read_points(spark, folder)
-    can = saved_canopies(spark, folder).select("canopy_id", "center")
-    return pts.crossJoin(F.broadcast(can)).select(
+    can = broadcast_bounded(saved_canopies(spark, folder).select("canopy_id", "center"), MODEL_ROWS, "canopy table")
+    return pts.crossJoin(can).select(
         "point_id", "canopy_id", l1("features", "center", dim).alias("distance")
     )
 
@@ -272,8 +279,8 @@ def center_distances(spark: SparkSession, folder: str, dim: int = DIM) -> DataFr
 def nearest_to_leaders(spark: SparkSession, folder: str, n: int = 20, dim: int = DIM) -> DataFrame:
     """The twenty valid points nearest to each stored canopy centre."""
     pts = read_points(spark, folder)
-    can = saved_canopies(spark, folder).select("canopy_id", "center")
-    d = pts.crossJoin(F.broadcast(can)).select(
+    can = broadcast_bounded(saved_canopies(spark, folder).select("canopy_id", "center"), MODEL_ROWS, "canopy table")
+    d = pts.crossJoin(can).select(
         "canopy_id", "point_id", "name", l1("features", "center", dim).alias("distance")
     )
     w = Window.partitionBy("canopy_id").orderBy(F.col("distance").asc(), F.col("point_id").asc())
@@ -286,8 +293,9 @@ def nearest_to_leaders(spark: SparkSession, folder: str, n: int = 20, dim: int =
 
 def canopy_center_spacing(spark: SparkSession, folder: str, merge_radius: float = 1200.0, dim: int = DIM) -> DataFrame:
     """Pairwise distances of stored canopy centres and whether they are closer
-    than the merge radius."""
+    than the merge radius. The canopy table is small (checked)."""
     can = saved_canopies(spark, folder).select("canopy_id", "center")
+    broadcast_bounded(can, MODEL_ROWS, "canopy table")
     a, b = can.alias("a"), can.alias("b")
     d = l1(F.col("a.center"), F.col("b.center"), dim)
     return a.join(b, F.col("a.canopy_id") < F.col("b.canopy_id")).select(
@@ -305,10 +313,10 @@ def model_leader_check(spark: SparkSession, folder: str) -> DataFrame:
     only matching rows leave the scan.
     """
     can = saved_canopies(spark, folder).select("canopy_id", "leader_id", "center")
-    leaders = can.select(F.col("leader_id").alias("point_id"))
+    leaders = broadcast_bounded(can.select(F.col("leader_id").alias("point_id")), MODEL_ROWS, "canopy table")
     pts = (
         stock_vectors(spark, folder)
-        .join(F.broadcast(leaders), "point_id", "left_semi")
+        .join(leaders, "point_id", "left_semi")
         .select(F.col("point_id").alias("leader_id"), "name", "features")
     )
     j = can.join(pts, "leader_id", "left")

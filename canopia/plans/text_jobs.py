@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canopia.functions.text import format_line
@@ -40,15 +40,19 @@ def ingest_file_report(spark: SparkSession, folder: str) -> DataFrame:
     raw = vector_lines(spark, folder)
     rows = raw.groupBy("file").agg(F.count(F.lit(1)).cast("long").alias("rows"))
     parsed = parse_lines(distinct_lines(raw)).select("file", "line_no", "line", "reason")
-    same_text = Window.partitionBy("file", "line")
-    with_copies = parsed.withColumn("_texts", F.count(F.lit(1)).over(same_text))
-    per = with_copies.groupBy("file").agg(
+    per = parsed.groupBy("file").agg(
         F.count(F.lit(1)).cast("long").alias("lines"),
         F.count_if(F.col("reason").isNull()).cast("long").alias("valid"),
         F.count_if(F.col("reason").isNotNull()).cast("long").alias("invalid"),
         F.max("line_no").cast("long").alias("longest"),
-        F.count_if(F.col("reason").isNull() & (F.col("_texts") > 1)).cast("long").alias("copied_text"),
     )
+    # Texts are counted per (file, text) with partial aggregation, so a text
+    # repeated on many lines (such as blank lines) never gathers in one task.
+    texts = parsed.groupBy("file", "line").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(F.col("reason").isNull()).alias("_valid")
+    )
+    copied = texts.filter(F.col("_n") > 1).groupBy("file").agg(F.sum("_valid").cast("long").alias("copied_text"))
+    per = per.join(copied, "file", "left").withColumn("copied_text", F.coalesce("copied_text", F.lit(0)).cast("long"))
     return rows.join(per, "file").select(
         "file", "rows", "lines", (F.col("rows") - F.col("lines")).alias("reloaded"),
         "valid", "invalid", "longest", "copied_text",

@@ -50,3 +50,18 @@ def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
             "(raise the radius or lower k)"
         )
     return rows
+
+
+def broadcast_bounded(df: DataFrame, limit: int, what: str) -> DataFrame:
+    """``broadcast(df)`` after checking that ``df`` has at most ``limit`` rows.
+
+    Used for model tables (canopies, centroids) whose size does not grow with
+    the data; the check turns an unexpectedly large table into a clear error
+    instead of an executor running out of memory.
+    """
+    from pyspark.sql import functions as F
+
+    n = df.limit(limit + 1).count()
+    if n > limit:
+        raise ValueError(f"{what} has more than {limit} rows; it is too large to broadcast")
+    return F.broadcast(df)
