@@ -92,13 +92,24 @@ def update_centroids_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cluster_sizes(spark: SparkSession, folder: str) -> DataFrame:
-    """Points and distinct non-null names per cluster, with their share."""
-    lab = labelled_points(spark, folder, keep_features=False)
-    per = lab.groupBy("cluster", "centroid_id", "canopy_id").agg(
+    """Points and distinct non-null names per cluster, with their share.
+
+    One pass over the points: the per-centroid aggregate also tells which
+    centroids are used, so the cluster numbers come from that small result.
+    """
+    model = stored_model(spark, folder)
+    a = assigned_points(spark, folder, model, columns=NAMED, keep_features=False)
+    per = a.groupBy("centroid_id", "canopy_id").agg(
         F.count(F.lit(1)).alias("points"), F.count_distinct("name").alias("names")
     )
+    order = Window.orderBy(F.col("centroid").asc(), F.col("centroid_id").asc())
+    numbers = (
+        model.centroid_frame(spark)
+        .join(per.select("centroid_id"), "centroid_id", "left_semi")
+        .select("centroid_id", F.row_number().over(order).alias("cluster"))
+    )
     total = F.sum("points").over(Window.partitionBy(F.lit(1)))
-    return per.select(
+    return per.join(F.broadcast(numbers), "centroid_id").select(
         F.col("cluster").cast("int"),
         F.col("centroid_id").cast("int"),
         F.col("canopy_id").cast("int"),

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from canopia.functions.vectors import CenterSet, finite_vector
 from canopia.operators.kmeans import Model, assign
 from canopia.plans.model_reports import stored_model
-from canopia.session import job_dir
+from canopia.session import collect_bounded, job_dir
 from canopia.sources.tables import DIM, read_table
 from canopia.sources.ticks import normalise_symbol, series_from_trades, trades
 from canopia.sources.vector_text import parse_lines
@@ -167,11 +167,11 @@ def stream_model_update(spark: SparkSession, folder: str) -> DataFrame:
 
     def current(sp: SparkSession) -> tuple[Model, int]:
         table = read_or_empty(sp, path, schema)
-        rows = table.collect() if table.limit(1).count() else []
-        if not rows:
+        top = table.agg(F.max("batch_id").alias("b")).collect()[0]["b"]
+        if top is None:
             return start, -1
-        last = max(r["batch_id"] for r in rows)
-        latest = [r for r in rows if r["batch_id"] == last]
+        last = int(top)
+        latest = collect_bounded(table.filter(F.col("batch_id") == last), len(start.centroids), "centroid table")
         cen = CenterSet.from_rows([(r["centroid_id"], r["centroid"], r["canopy_id"]) for r in latest], group=True)
         return Model(start.canopies, cen, {r["centroid_id"]: r["size"] for r in latest}), last
 
