@@ -28,6 +28,25 @@ def vector_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "vector_lines")
 
 
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Exported text files as ``(file, line_no, line)`` rows.
+
+    Spark reads each file's splits in order, so the generated row id grows
+    along each file; the global rank over (file, id) minus the rank of the
+    file's first line gives the 1-based line number, with no per-file task.
+    """
+    raw = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.monotonically_increasing_id().alias("_row"),
+        F.col("value").alias("line"),
+    )
+    ranked = with_rank(raw, ["file", "_row"], "_rank")
+    first = ranked.groupBy("file").agg(F.min("_rank").alias("_first"))
+    return ranked.join(first, "file").select(
+        "file", (F.col("_rank") - F.col("_first") + 1).cast("long").alias("line_no"), "line"
+    )
+
+
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per (file, line_no); repeated loads carry the same text."""
     return lines.select("file", "line_no", "line").dropDuplicates(["file", "line_no"])

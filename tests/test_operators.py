@@ -181,3 +181,26 @@ def test_text_ingest_rules(spark):
     assert got[11][2] == "bad_number"
     assert got[12][2] == "wrong_length"
     assert sorted(v[3] for v in got.values()) == list(range(12))
+
+
+def test_text_round_trip(spark, tmp_path):
+    from canopia.functions.text import format_line
+    from canopia.sources.vector_text import read_text_lines
+
+    # Made-up series values with awkward decimals, negatives and large magnitudes.
+    vals = [[0.1, 99.25, -3.0], [1e-5, 123456789.125, 0.3], [37.5, 12.0, 2.0 / 3.0]]
+    pts = spark.createDataFrame(
+        [(i, f"S{i}", v, i + 1) for i, v in enumerate(vals)], "point_id long, name string, features array<double>, cluster int"
+    )
+    out = str(tmp_path / "lines")
+    pts.select(format_line("name", "features", "cluster").alias("line")).coalesce(1).write.text(out)
+    lines = read_text_lines(spark, out)
+    rows = sorted(lines.collect(), key=lambda r: r["line_no"])
+    assert [r["line_no"] for r in rows] == [1, 2, 3]
+    back = {}
+    for r in rows:
+        name, rest = r["line"].split(" ", 1)
+        values, cluster = rest.split("\t")
+        back[name] = ([float(x) for x in values.strip("[]").split(", ")], int(cluster))
+        assert "e" not in values.lower()
+    assert back == {f"S{i}": (v, i + 1) for i, v in enumerate(vals)}
