@@ -27,7 +27,7 @@ from canopia.functions.vectors import (
     max_abs_diff,
     vector_mean_columns,
 )
-from canopia.operators.nearest import centroid_sums, with_nearest
+from canopia.operators.nearest import centroid_sums, multi_model_sums, with_nearest
 from canopia.session import collect_bounded
 
 DEFAULT_TOL = 1e-9
@@ -310,6 +310,70 @@ def fit(
     )
 
 
+def model_means(points: DataFrame, models: dict[int, Model], dim: int) -> DataFrame:
+    """New centroids, sizes and summed distances of several models, from one
+    pass over ``points`` (see :func:`multi_model_sums`)."""
+    parts = multi_model_sums(points, [(key, m.canopies, m.centroids) for key, m in models.items()], dim)
+    sums = ", ".join(f"sum(sums[{i}])" for i in range(dim))
+    query = (
+        f"SELECT model, centroid_id, canopy_id, CAST(size AS BIGINT) AS size, dist, "
+        f"transform(s, v -> v / size) AS centroid FROM ("
+        f"SELECT model, centroid_id, canopy_id, sum(n) AS size, sum(dist) AS dist, array({sums}) AS s "
+        f"FROM {{parts}} GROUP BY model, centroid_id, canopy_id)"
+    )
+    return points.sparkSession.sql(query, parts=parts)
+
+
+def fit_many(
+    points: DataFrame,
+    models: dict[int, Model],
+    dim: int,
+    max_iter: int = MAX_ITER,
+    tol: float = DEFAULT_TOL,
+) -> dict[int, FitResult]:
+    """Fit several independent models at once (rule 'any').
+
+    Every iteration is one job over the cached points that updates all models
+    still moving; a model stops at its own first iteration without movement
+    (or at ``max_iter``), exactly as it would alone. Points are assigned to
+    each model's own canopies inside the kernel.
+    """
+    cached = balance(points.select("features")).persist(StorageLevel.MEMORY_AND_DISK)
+    current = dict(models)
+    done: dict[int, FitResult] = {}
+    counts = {key: 0 for key in models}
+    try:
+        while current:
+            bound = sum(len(m.centroids) for m in current.values())
+            rows = collect_bounded(model_means(cached, current, dim), max(bound, 1), "centroid update")
+            by_model: dict[int, list] = {}
+            for r in rows:
+                by_model.setdefault(int(r["model"]), []).append(r)
+            for key in list(current):
+                counts[key] += 1
+                model = current[key]
+                got = sorted(by_model.get(key, []), key=lambda r: r["centroid_id"])
+                old = dict(zip(model.centroids.ids, model.centroids.vectors))
+                moved = sum(moved_any(tuple(float(x) for x in r["centroid"]), old[r["centroid_id"]], tol) for r in got)
+                new = Model(
+                    model.canopies,
+                    CenterSet(
+                        tuple(int(r["centroid_id"]) for r in got),
+                        tuple(tuple(float(x) for x in r["centroid"]) for r in got),
+                        tuple(int(r["canopy_id"]) for r in got),
+                    ),
+                    {int(r["centroid_id"]): int(r["size"]) for r in got},
+                )
+                if moved == 0 or counts[key] >= max_iter:
+                    done[key] = FitResult(new, counts[key], moved == 0, [], [])
+                    del current[key]
+                else:
+                    current[key] = new
+    finally:
+        cached.unpersist()
+    return done
+
+
 def _fuse_equal(rows):
     seen: dict[tuple, dict] = {}
     for r in rows:

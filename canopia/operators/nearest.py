@@ -279,3 +279,74 @@ def centroid_sums(df: DataFrame, centroids: CenterSet, dim: int, features: str =
             )
 
     return df.mapInArrow(run, schema)
+
+
+def multi_model_sums(
+    df: DataFrame, models: list[tuple[int, CenterSet, CenterSet]], dim: int, features: str = "features"
+) -> DataFrame:
+    """Per-task partial sums for several models in one pass over the points.
+
+    ``models`` holds ``(key, canopies, centroids)``; each point takes its
+    nearest canopy of each model, then the nearest centroid of that canopy.
+    Rows: ``(model, centroid_id, canopy_id, n, dist, sums)`` with ``dist`` the
+    summed distance to the centroid. Fitting many models (for instance one per
+    budget k) this way reads the data once per iteration instead of once per
+    model.
+    """
+    ship_package(df.sparkSession)
+    prepared = []
+    for key, can, cen in models:
+        cids, cvec, _ = _centres(can)
+        ids, vec, grp = _centres(cen)
+        members = {int(g): np.flatnonzero(grp == g) for g in np.unique(grp)}
+        prepared.append((int(key), cids, cvec, ids, vec, grp, members))
+    schema = T.StructType(
+        [
+            T.StructField("model", T.IntegerType(), False),
+            T.StructField("centroid_id", T.IntegerType(), False),
+            T.StructField("canopy_id", T.IntegerType(), False),
+            T.StructField("n", T.LongType(), False),
+            T.StructField("dist", T.DoubleType(), False),
+            T.StructField("sums", T.ArrayType(T.DoubleType(), False), False),
+        ]
+    )
+
+    def run(batches):
+        acc = {p[0]: (np.zeros(len(p[3]), dtype=np.int64), np.zeros(len(p[3])), np.zeros((len(p[3]), dim))) for p in prepared}
+        for b in batches:
+            x, ok = matrix(b.column(features), dim)
+            x = x[ok]
+            if not len(x):
+                continue
+            for key, cids, cvec, ids, vec, grp, members in prepared:
+                counts, dists, sums = acc[key]
+                k, _ = argmin_l1(x, cvec)
+                canopy = cids[k]
+                for gid, idx in members.items():
+                    sel = canopy == gid
+                    if not sel.any():
+                        continue
+                    j, d = argmin_l1(x[sel], vec[idx])
+                    slot = idx[j]
+                    counts += np.bincount(slot, minlength=len(ids))
+                    dists += np.bincount(slot, weights=d, minlength=len(ids))
+                    xs = x[sel]
+                    for c in range(dim):
+                        sums[:, c] += np.bincount(slot, weights=xs[:, c], minlength=len(ids))
+        for key, cids, cvec, ids, vec, grp, members in prepared:
+            counts, dists, sums = acc[key]
+            used = np.flatnonzero(counts)
+            if len(used):
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(np.full(len(used), key, dtype=np.int32)),
+                        pa.array(ids[used].astype(np.int32)),
+                        pa.array(grp[used].astype(np.int32)),
+                        pa.array(counts[used]),
+                        pa.array(dists[used]),
+                        pa.FixedSizeListArray.from_arrays(pa.array(sums[used].ravel()), dim).cast(pa.list_(pa.float64())),
+                    ],
+                    names=["model", "centroid_id", "canopy_id", "n", "dist", "sums"],
+                )
+
+    return df.mapInArrow(run, schema)

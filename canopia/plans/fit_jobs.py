@@ -10,7 +10,6 @@ stored version back, so a caller's action does not recompute the fit.
 from __future__ import annotations
 
 import random
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +22,8 @@ from canopia.operators.kmeans import (
     MAX_ITER,
     Model,
     assign,
+    fit_many,
+    model_means,
     label,
     model_from_tables,
     seeds_history,
@@ -46,9 +47,6 @@ from canopia.sources.store import commit, new_version, publish
 from canopia.sources.tables import latest_iteration, read_points, saved_canopies, saved_centroids
 
 
-PARALLEL_FITS = 4
-
-
 def _seed_model(spark: SparkSession, folder: str) -> Model:
     hist = saved_centroids(spark, folder)
     return model_from_tables(saved_canopies(spark, folder), hist.filter(F.col("iteration") == 0))
@@ -163,26 +161,29 @@ def cluster_vector_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def choose_k_by_cost(spark: SparkSession, folder: str, ks=range(1, 11), dim: int = DIM) -> DataFrame:
     """Cluster for each budget k and report clusters, L1 cost, iterations run
-    and convergence. Canopies do not depend on k, so they are built once."""
+    and convergence. Canopies do not depend on k, so they are built once; the
+    fits for all k share each pass over the points."""
     points = read_points(spark, folder)
     n = count_points(points)
     cands = local_canopies(with_shard(points.select("point_id", "features"), n), DEFAULT_RADIUS, dim, n)
     merged = merge_canopies(cands, DEFAULT_RADIUS, dim)
     rows = collect_bounded(merged, 1 << 16, "canopy table")
     table = spark.createDataFrame([tuple(r) for r in rows], merged.schema)
-    def one(k: int):
+    models, out = {}, {}
+    for k in ks:
         try:
-            stage = canopy_stage_from(table, k, n, dim)
+            models[k] = canopy_stage_from(table, k, n, dim)
         except ValueError:
-            return (k, 0, None, 0, False)
-        labelled, result = fit_and_label(points, stage, dim)
-        agg = labelled.agg(F.count_distinct("cluster").alias("c"), F.sum("distance").alias("s")).collect()[0]
-        return (k, int(agg["c"]), float(agg["s"]), result.iterations, result.converged)
-
-    # The fits are independent; running a few at once overlaps their small
-    # per-iteration jobs on the cluster.
-    with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
-        out = list(pool.map(one, list(ks)))
+            out[k] = (k, 0, None, 0, False)
+    fits = fit_many(points.select("features"), models, dim)
+    finals = {k: r.model for k, r in fits.items()}
+    if finals:
+        # One more pass labels every model with its final centroids.
+        rows = model_means(points.select("features"), finals, dim).collect()
+        for k, r in fits.items():
+            mine = [x for x in rows if x["model"] == k]
+            out[k] = (k, len(mine), float(sum(x["dist"] for x in mine)), r.iterations, r.converged)
+    out = [out[k] for k in ks]
     schema = T.StructType(
         [
             T.StructField("k", T.IntegerType()),

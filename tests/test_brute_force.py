@@ -174,3 +174,31 @@ def test_flagship_clustering(spark, data_root):
     want = {pid: number[cid] for pid, cid in final.items()}
     got = {r["point_id"]: r["cluster"] for r in fit_jobs.cluster_vector_table(spark, folder).collect()}
     assert got == want
+
+
+def test_joint_fits_equal_separate_fits(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from canopia.operators.canopy import local_canopies, merge_canopies, with_shard
+    from canopia.plans.clustering import fit_and_label
+    from canopia.sources.tables import read_points
+
+    folder = table_dirs(data_root)[0]
+    points = read_points(spark, folder)
+    n = points.count()
+    cands = local_canopies(with_shard(points.select("point_id", "features"), n), RADIUS, 30, n)
+    table = spark.createDataFrame([tuple(r) for r in merge_canopies(cands, RADIUS, 30).collect()],
+                                  merge_canopies(cands, RADIUS, 30).schema)
+    joint = {r["k"]: r for r in fit_jobs.choose_k_by_cost(spark, folder).collect()}
+    for k in range(1, 11):
+        try:
+            model = fit_jobs.canopy_stage_from(table, k, n, 30)
+        except ValueError:
+            assert joint[k]["clusters"] == 0 and joint[k]["cost"] is None
+            continue
+        labelled, result = fit_and_label(points, model, 30)
+        agg = labelled.agg(F.count_distinct("cluster").alias("c"), F.sum("distance").alias("s")).collect()[0]
+        assert joint[k]["clusters"] == agg["c"]
+        assert joint[k]["iterations"] == result.iterations
+        assert joint[k]["converged"] == result.converged
+        assert math.isclose(joint[k]["cost"], agg["s"], rel_tol=1e-9)
