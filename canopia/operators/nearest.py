@@ -30,9 +30,14 @@ BLOCK_CELLS = 1 << 21  # rows x centres per distance block
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers (once per context)."""
+    """Make this package importable by local Python workers (once per context).
+
+    On a cluster the package is installed on the executors or passed with
+    ``--py-files``; only a local session, whose workers start from the
+    driver's environment, gets a zip of the package added here.
+    """
     sc = spark.sparkContext
-    if sc.getLocalProperty("canopia.shipped") == "1" or getattr(sc, "_canopia_shipped", False):
+    if not sc.master.startswith("local") or getattr(sc, "_canopia_shipped", False):
         return
     root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     fd, path = tempfile.mkstemp(prefix="canopia-", suffix=".zip")

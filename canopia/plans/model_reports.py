@@ -341,3 +341,35 @@ def model_leader_check(spark: SparkSession, folder: str) -> DataFrame:
         (F.coalesce("_found", F.lit(False)) & same).alias("same_features"),
         F.col("name").alias("leader_name"),
     )
+
+
+def canopy_overlap(spark: SparkSession, folder: str, radius: float = 1200.0, dim: int = DIM) -> DataFrame:
+    """Valid points within ``radius`` of two or more stored canopy centres.
+
+    Single-threshold canopies do not overlap, so such points sit on a border
+    the first-fit order chose; many of them suggest the radius splits natural
+    groups. One row per such point: point_id, name, in_range (centres within
+    the radius), canopy_ids (ascending) and the nearest of them.
+
+    The canopy table is broadcast (size checked); pairs beyond the radius are
+    dropped before the per-point aggregate, whose partial step runs in the
+    task that produced a point's pairs.
+    """
+    pts = read_points(spark, folder)
+    can = broadcast_bounded(saved_canopies(spark, folder).select("canopy_id", "center"), MODEL_ROWS, "canopy table")
+    near = pts.crossJoin(can).select(
+        "point_id", "name", "canopy_id", l1("features", "center", dim).alias("distance")
+    ).filter(F.col("distance") < F.lit(float(radius)))
+    per = near.groupBy("point_id", "name").agg(
+        F.count(F.lit(1)).alias("in_range"),
+        F.array_sort(F.collect_list("canopy_id")).alias("canopy_ids"),
+        F.min(F.struct("distance", "canopy_id")).alias("_best"),
+    )
+    return per.filter(F.col("in_range") >= 2).select(
+        "point_id",
+        "name",
+        F.col("in_range").cast("long"),
+        "canopy_ids",
+        F.col("_best.canopy_id").cast("int").alias("nearest_canopy"),
+        F.col("_best.distance").alias("nearest_distance"),
+    )

@@ -200,3 +200,13 @@ SELECT point_id,
        coalesce(name, '') || ' [' || array_to_string(list_transform(features, lambda v: CAST(v AS VARCHAR)), ', ')
        || ']' || chr(9) || CAST(cluster AS VARCHAR) AS line
 FROM labelled"""
+
+CANOPY_OVERLAP_SQL = "WITH " + VALID_POINTS + f""",
+near AS (
+  SELECT p.point_id, p.name, c.canopy_id, {L1.format(a="p.features", b="c.center")} AS distance
+  FROM pts p, saved_canopies c
+  WHERE {L1.format(a="p.features", b="c.center")} < 1200
+)
+SELECT point_id, name, count(*) AS in_range, list_sort(list(canopy_id)) AS canopy_ids,
+       arg_min(canopy_id, (distance, canopy_id)) AS nearest_canopy, min(distance) AS nearest_distance
+FROM near GROUP BY point_id, name HAVING count(*) >= 2"""

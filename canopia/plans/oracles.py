@@ -32,6 +32,7 @@ ORACLES: dict[str, str] = {
     "centroid_movement": ms.CENTROID_MOVEMENT_SQL,
     "assignment_flows": ms.ASSIGNMENT_FLOWS_SQL,
     "load_saved_model": ms.LOAD_SAVED_MODEL_SQL,
+    "canopy_overlap": ms.CANOPY_OVERLAP_SQL,
     "cluster_label_table": ms.MODEL_CTE
     + "\nSELECT point_id, name, features, canopy_id, centroid_id, cluster FROM labelled",
     "merge_assignments": ms.MODEL_CTE + "\nSELECT point_id, canopy_id, centroid_id, cluster FROM labelled",

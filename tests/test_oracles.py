@@ -21,6 +21,7 @@ from conftest import assert_same_rows, table_dirs
 
 JOBS = {
     "label_with_saved_model": model_reports.label_with_saved_model,
+    "canopy_overlap": model_reports.canopy_overlap,
     "assign_canopy": model_reports.assign_canopy_job,
     "assign_centroid": model_reports.assign_centroid_job,
     "cluster_sizes": model_reports.cluster_sizes,
