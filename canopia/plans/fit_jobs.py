@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from canopia.functions.text import format_line
+from canopia.functions.vectors import max_abs_diff
 from canopia.operators.canopy import local_canopies, merge_canopies, with_shard
 from canopia.operators.kmeans import (
     HISTORY_SCHEMA,
@@ -93,8 +94,6 @@ def kmeans_step_job(spark: SparkSession, folder: str, dim: int = DIM, tol: float
     latest = int(collect_bounded(hist.agg(F.max("iteration")), 1, "iteration")[0][0])
     new = update_centroids(assign(read_points(spark, folder), model), dim)
     old = last.select("centroid_id", F.col("centroid").alias("_old"))
-    from canopia.functions.vectors import max_abs_diff
-
     step = new.join(F.broadcast(old), "centroid_id").select(
         "centroid_id",
         "canopy_id",
@@ -110,9 +109,8 @@ def kmeans_step_job(spark: SparkSession, folder: str, dim: int = DIM, tol: float
     step.select("iteration", "centroid_id", "canopy_id", "centroid", "size").write.mode("append").partitionBy(
         "iteration"
     ).parquet(f"{root}/history")
-    commit(spark, root)
     stored = spark.read.parquet(f"{root}/history").filter(F.col("iteration") == latest + 1)
-    return stored.join(F.broadcast(old), "centroid_id").select(
+    result = stored.join(F.broadcast(old), "centroid_id").select(
         F.col("centroid_id").cast("int"),
         F.col("canopy_id").cast("int"),
         "centroid",
@@ -120,6 +118,13 @@ def kmeans_step_job(spark: SparkSession, folder: str, dim: int = DIM, tol: float
         F.col("iteration").cast("int"),
         (max_abs_diff("centroid", "_old", dim) > F.lit(tol)).alias("moved"),
     )
+    result.agg(
+        F.lit(latest + 1).cast("int").alias("iteration"),
+        F.count(F.lit(1)).alias("centroids"),
+        F.count_if("moved").alias("moved"),
+    ).coalesce(1).write.parquet(f"{root}/summary")
+    commit(spark, root)
+    return result
 
 
 def resume_stopped_fit(spark: SparkSession, folder: str) -> DataFrame:
