@@ -355,3 +355,31 @@ def multi_model_sums(
                 )
 
     return df.mapInArrow(run, schema)
+
+
+def all_distances(df: DataFrame, centres: CenterSet, dim: int, keep: list[str], features: str = "features") -> DataFrame:
+    """One row per (row of ``df``, centre): the ``keep`` columns, ``canopy_id``
+    (the centre's id) and the L1 ``distance``. The pairs are produced inside
+    the task that read the row, so nothing is shuffled."""
+    ship_package(df.sparkSession)
+    ids, vec, _ = _centres(centres)
+    in_fields = {f.name: f for f in df.schema.fields}
+    schema = T.StructType(
+        [in_fields[c] for c in keep]
+        + [T.StructField("canopy_id", T.IntegerType(), False), T.StructField("distance", T.DoubleType(), True)]
+    )
+
+    def run(batches):
+        m = len(ids)
+        for b in batches:
+            x, ok = matrix(b.column(features), dim)
+            rows = np.flatnonzero(ok)
+            if not len(rows) or not m:
+                continue
+            d = l1_block(x[rows], vec)
+            take = pa.array(np.repeat(rows, m))
+            cols = [b.column(c).take(take) for c in keep]
+            cols += [pa.array(np.tile(ids, len(rows)).astype(np.int32)), pa.array(d.ravel())]
+            yield pa.RecordBatch.from_arrays(cols, names=keep + ["canopy_id", "distance"])
+
+    return df.mapInArrow(run, schema)

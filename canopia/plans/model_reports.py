@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from canopia.functions.vectors import l1
+from canopia.functions.vectors import CenterSet, l1
+from canopia.operators.nearest import all_distances
 from canopia.operators.kmeans import Model, assign, assign_canopy, label, model_from_tables, nearest_global, update_centroids
 from canopia.session import broadcast_bounded
 from canopia.sources.tables import DIM, latest_iteration, read_points, saved_canopies, saved_centroids, stock_vectors
@@ -277,23 +278,22 @@ def centroid_distances(spark: SparkSession, folder: str, dim: int = DIM) -> Data
 def center_distances(spark: SparkSession, folder: str, dim: int = DIM) -> DataFrame:
     """L1 distance from every valid point to every stored canopy centre.
 
-    The canopy table is small and broadcast; the distance is one compiled
-    expression per output row.
+    The canopy table is small (checked when collected); each task pairs its
+    own points with every centre, so nothing is shuffled.
     """
-    pts = read_points(spark, folder)
-    can = broadcast_bounded(saved_canopies(spark, folder).select("canopy_id", "center"), MODEL_ROWS, "canopy table")
-    return pts.crossJoin(can).select(
-        "point_id", "canopy_id", l1("features", "center", dim).alias("distance")
-    )
+    can = CenterSet.from_df(saved_canopies(spark, folder), "canopy_id", "center", limit=MODEL_ROWS, what="canopy table")
+    pts = read_points(spark, folder).select("point_id", "features")
+    return all_distances(pts, can, dim, ["point_id"])
 
 
 def nearest_to_leaders(spark: SparkSession, folder: str, n: int = 20, dim: int = DIM) -> DataFrame:
-    """The twenty valid points nearest to each stored canopy centre."""
-    pts = read_points(spark, folder)
-    can = broadcast_bounded(saved_canopies(spark, folder).select("canopy_id", "center"), MODEL_ROWS, "canopy table")
-    d = pts.crossJoin(can).select(
-        "canopy_id", "point_id", "name", l1("features", "center", dim).alias("distance")
-    )
+    """The twenty valid points nearest to each stored canopy centre.
+
+    The ``row_number`` filter runs as a partial group limit in each task, so
+    only n rows per canopy and task reach the shuffle.
+    """
+    can = CenterSet.from_df(saved_canopies(spark, folder), "canopy_id", "center", limit=MODEL_ROWS, what="canopy table")
+    d = all_distances(read_points(spark, folder).select("point_id", "name", "features"), can, dim, ["point_id", "name"])
     w = Window.partitionBy("canopy_id").orderBy(F.col("distance").asc(), F.col("point_id").asc())
     return (
         d.withColumn("rank", F.row_number().over(w))

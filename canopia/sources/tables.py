@@ -33,9 +33,23 @@ def valid_points(points: DataFrame, dim: int = DIM) -> DataFrame:
     return points.filter(finite_vector("features", dim))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A small table stored as one Parquet row group is read by a single task;
+    a round-robin shuffle of such a table is cheap and lets the distance
+    kernels use every core. Large tables already scan in many partitions and
+    are left alone, so this never shuffles big data.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_points(spark: SparkSession, folder: str, dim: int = DIM) -> DataFrame:
     """Valid ``(point_id, name, features)`` rows of ``stock_vectors``."""
-    return valid_points(stock_vectors(spark, folder), dim).select("point_id", "name", "features")
+    return spread(valid_points(stock_vectors(spark, folder), dim).select("point_id", "name", "features"))
 
 
 def saved_canopies(spark: SparkSession, folder: str) -> DataFrame:
