@@ -29,7 +29,7 @@ def test_merge_assignments_is_idempotent(spark, data_root, tmp_path):
     b = sorted(tuple(r) for r in spark.read.parquet(second).collect())
     assert a == b
     assert {r["_action"]: r["count"] for r in counts2.collect()} == {"unchanged": len(a)}
-    fewer = labels.filter("point_id % 2 = 0")
+    fewer = labels.filter("canopy_id <> 1")
     third, counts3 = model_jobs.merge_assignments_into(fewer, root)
     assert spark.read.parquet(third).count() == fewer.count()
 
