@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canopia.functions.vectors import finite_vector
-from canopia.plans.model_reports import labelled_points
-from canopia.session import job_dir
+from canopia.plans.model_reports import MODEL_ROWS, labelled_points
+from canopia.session import broadcast_bounded, job_dir
 from canopia.sources.store import commit, latest_version, new_version, publish, versions
 from canopia.sources.tables import DIM, latest_iteration, saved_canopies, saved_centroids
 
@@ -43,7 +43,8 @@ def load_saved_model(spark: SparkSession, folder: str) -> DataFrame:
     hist = saved_centroids(spark, folder)
     validate_model(can, hist)
     last = latest_iteration(hist)
-    return last.join(F.broadcast(can.select("canopy_id", "leader_id", "center", "quota")), "canopy_id").select(
+    small = broadcast_bounded(can.select("canopy_id", "leader_id", "center", "quota"), MODEL_ROWS, "canopy table")
+    return last.join(small, "canopy_id").select(
         F.col("centroid_id").cast("int"),
         F.col("canopy_id").cast("int"),
         "leader_id",
@@ -79,7 +80,8 @@ def save_model_tables(spark: SparkSession, folder: str) -> DataFrame:
     root = job_dir(spark, "save_model_tables")
     save_model(saved_canopies(spark, folder), saved_centroids(spark, folder), root)
     can, hist = load_model(spark, root)
-    return hist.join(F.broadcast(can.select("canopy_id", "leader_id", "quota")), "canopy_id", "left").select(
+    small = broadcast_bounded(can.select("canopy_id", "leader_id", "quota"), MODEL_ROWS, "canopy table")
+    return hist.join(small, "canopy_id", "left").select(
         F.col("iteration").cast("int"),
         F.col("centroid_id").cast("int"),
         F.col("canopy_id").cast("int"),

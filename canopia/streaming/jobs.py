@@ -33,11 +33,15 @@ ALERT_DISTANCE = 600.0
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """The Parquet table ``name`` of ``folder`` read as a file stream."""
+    """The Parquet table ``name`` of ``folder`` read as a file stream.
+
+    The stream takes ``<name>.parquet`` and every later file named
+    ``<name>-<anything>.parquet`` that lands in the folder.
+    """
     schema = read_table(spark, folder, name).schema
     return (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
+        .option("pathGlobFilter", f"{name}{{.parquet,-*.parquet}}")
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(folder)
     )

@@ -52,3 +52,25 @@ def test_stream_dedupe_passes_each_message_once(spark, data_root):
     raw = spark.read.parquet(f"{folder}/price_ticks.parquet")
     assert out.count() == raw.select("tick_id").distinct().count()
     assert out.select("tick_id").distinct().count() == out.count()
+
+
+def test_stream_takes_new_files_once(spark, data_root, tmp_path):
+    import shutil
+
+    from pyspark.sql import functions as F
+
+    src = table_dirs(data_root)[0]
+    folder = tmp_path / "feed"
+    folder.mkdir()
+    for t in ["stock_vectors", "saved_canopies", "saved_centroids"]:
+        shutil.copy(f"{src}/{t}.parquet", folder / f"{t}.parquet")
+    first = {r["centroid_id"]: r["points"] for r in streams.stream_cluster_counts(spark, str(folder)).collect()}
+    # A second export arrives, made up for the test: the same vectors under new ids.
+    more = spark.read.parquet(f"{src}/stock_vectors.parquet").withColumn("point_id", F.col("point_id") + (1 << 40))
+    more.coalesce(1).write.parquet(str(tmp_path / "more"))
+    part = next(p for p in (tmp_path / "more").iterdir() if p.name.endswith(".parquet"))
+    shutil.copy(part, folder / "stock_vectors-2.parquet")
+    second = {r["centroid_id"]: r["points"] for r in streams.stream_cluster_counts(spark, str(folder)).collect()}
+    assert second == {k: 2 * v for k, v in first.items()}
+    third = {r["centroid_id"]: r["points"] for r in streams.stream_cluster_counts(spark, str(folder)).collect()}
+    assert third == second
