@@ -121,7 +121,10 @@ def first_fit(x: np.ndarray, ids: np.ndarray, weights: np.ndarray, leaders: _Lea
         leaders.add(int(ids[i]), x[i], int(weights[i]))
 
 
-def _first_fit_kernel(radius: float, dim: int, id_col: str, weight_col: str | None):
+def first_fit_kernel(radius: float, dim: int, id_col: str, weight_col: str | None):
+    """The ``mapInArrow`` function that runs first-fit over batches sorted by
+    (shard, id) and emits one ``CANDIDATE_SCHEMA`` row per leader."""
+
     def emit(shard, leaders: _Leaders):
         n = leaders.n
         centers = pa.FixedSizeListArray.from_arrays(pa.array(leaders.x[:n].ravel()), dim)
@@ -180,7 +183,7 @@ def local_canopies(points: DataFrame, radius: float, dim: int, n: int | None = N
         .repartition("shard")
         .sortWithinPartitions("shard", "point_id")
     )
-    return ordered.mapInArrow(_first_fit_kernel(float(radius), dim, "point_id", None), CANDIDATE_SCHEMA)
+    return ordered.mapInArrow(first_fit_kernel(float(radius), dim, "point_id", None), CANDIDATE_SCHEMA)
 
 
 CANOPY_SCHEMA = T.StructType(
@@ -208,7 +211,7 @@ def discover_canopies(
     ship_package(candidates.sparkSession)
     found: list[tuple[int, int, tuple[float, ...]]] = []
     cands = candidates.select("leader_id", "center").withColumn("shard", F.lit(0).cast("long"))
-    kernel = _first_fit_kernel(float(radius), dim, "leader_id", None)
+    kernel = first_fit_kernel(float(radius), dim, "leader_id", None)
     while True:
         if found:
             cs = CenterSet(tuple(c[0] for c in found), tuple(c[2] for c in found))

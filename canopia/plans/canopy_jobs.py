@@ -5,11 +5,17 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from canopia.functions.quota import capped_quota, raw_quota
 from canopia.functions.vectors import CenterSet
-from canopia.operators.canopy import _first_fit_kernel, CANDIDATE_SCHEMA, default_radius, discover_canopies, local_canopies, merge_canopies, with_shard
+from canopia.operators.canopy import (
+    CANDIDATE_SCHEMA,
+    default_radius,
+    first_fit_kernel,
+    local_canopies,
+    merge_canopies,
+    with_shard,
+)
 from canopia.operators.kmeans import assign_canopy
 from canopia.operators.nearest import ship_package
 from canopia.operators.seeding import allocate_centroids, prune_canopies, seed_centroids
@@ -76,7 +82,7 @@ def radius_sweep(spark: SparkSession, folder: str, radii=(600.0, 900.0, 1200.0,
     out = []
     try:
         for r in radii:
-            cands = layout.mapInArrow(_first_fit_kernel(float(r), DIM, "point_id", None), CANDIDATE_SCHEMA)
+            cands = layout.mapInArrow(first_fit_kernel(float(r), DIM, "point_id", None), CANDIDATE_SCHEMA)
             cands = cands.persist(StorageLevel.MEMORY_AND_DISK)
             merged = merge_canopies(cands, r, DIM)
             stats = merged.agg(F.count(F.lit(1)).alias("c"), F.max("weight").alias("w")).collect()[0]

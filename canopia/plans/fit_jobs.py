@@ -24,9 +24,8 @@ from canopia.operators.kmeans import (
     Model,
     assign,
     fit_many,
-    model_means,
-    label,
     model_from_tables,
+    model_means,
     seeds_history,
     update_centroids,
 )
@@ -42,7 +41,7 @@ from canopia.plans.clustering import (
     fit_and_label,
     fit_summary,
 )
-from canopia.plans.model_reports import label_with_saved_model, stored_model
+from canopia.plans.model_reports import label_with_saved_model
 from canopia.session import collect_bounded, job_dir
 from canopia.sources.store import commit, new_version, publish
 from canopia.sources.tables import latest_iteration, read_points, saved_canopies, saved_centroids
