@@ -15,16 +15,21 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 
 def work_dir(spark: SparkSession) -> str:
-    """Return the shared folder for job outputs, setting one only when unset."""
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    """Return the shared folder for job outputs, setting one only when unset.
+
+    The folder is ``spark.checkpoint.dir`` (or the context's checkpoint
+    folder). Without either, a private folder is created once per context
+    and registered as its checkpoint folder, as suits a local session.
+    """
+    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+        configured = getattr(sc, "_canopia_work_dir", None)
     if not configured:
         configured = tempfile.mkdtemp(prefix="canopia-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-        spark.sparkContext.setCheckpointDir(configured)
-    elif not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(configured)
+        sc._canopia_work_dir = configured
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(configured)
     return configured.rstrip("/")
 
 
