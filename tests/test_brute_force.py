@@ -138,8 +138,9 @@ def test_weight_membership_gap(spark, data_root):
     assert got == want
 
 
-def test_fit_from_stored_seeds(spark, data_root):
-    folder = table_dirs(data_root)[0]
+@pytest.mark.parametrize("which", [0, 1])
+def test_fit_from_stored_seeds(spark, data_root, which):
+    folder = table_dirs(data_root)[which]
     pts = valid_points(spark, folder)
     can = [(r["canopy_id"], list(r["center"])) for r in spark.read.parquet(f"{folder}/saved_canopies.parquet").collect()]
     hist = spark.read.parquet(f"{folder}/saved_centroids.parquet").filter("iteration = 0").collect()
@@ -153,8 +154,9 @@ def test_fit_from_stored_seeds(spark, data_root):
         assert got[cid]["iterations"] == iters and got[cid]["converged"] == conv
 
 
-def test_flagship_clustering(spark, data_root):
-    folder = table_dirs(data_root)[0]
+@pytest.mark.parametrize("which", [0, 1])
+def test_flagship_clustering(spark, data_root, which):
+    folder = table_dirs(data_root)[which]
     pts = valid_points(spark, folder)
     can = canopies(pts, RADIUS)
     q = quotas([c[3] for c in can], 5, len(pts))
