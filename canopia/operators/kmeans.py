@@ -247,7 +247,7 @@ def fit(
     legacy test on the first differing coordinate. ``max_iter=None`` removes
     the limit. ``on_iteration(iteration, rows)`` is called with each new
     centroid set, e.g. to append it to a stored history. ``fuse_equal`` keys
-    centroids by their coordinates, as the original job's shuffle did: equal
+    centroids by their coordinates, as a coordinate-keyed shuffle would: equal
     centroids merge into the lowest id, whatever their canopy.
 
     Each iteration is one Spark job over the cached points that returns at most

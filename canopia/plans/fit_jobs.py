@@ -230,7 +230,7 @@ def cluster_agreement(spark: SparkSession, folder: str) -> DataFrame:
 
 def fit_unseeded_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Canopy k-means from random integer seeds in 0..100, drawn afresh on
-    every run, as the original job did."""
+    every run, so no two runs need agree."""
     draw = random.SystemRandom().randrange(1 << 62)
     points = read_points(spark, folder)
     stage = canopy_stage(points.select("point_id", "features"), DEFAULT_K, DEFAULT_RADIUS, None, draw, DIM)
@@ -243,9 +243,9 @@ def fit_unseeded_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cluster_with_reference_rules(spark: SparkSession, folder: str) -> DataFrame:
-    """The original job's behaviour on exported text: unseeded seeds, the
-    first-coordinate convergence test, centroids keyed by their coordinates
-    (equal coordinates fuse) and no iteration limit; one text line per point.
+    """The legacy rules on exported text: unseeded seeds, the first-coordinate
+    convergence test, centroids keyed by their coordinates (equal coordinates
+    fuse) and no iteration limit; one text line per point.
     """
     from canopia.sources.vector_text import ingest_lines
 
