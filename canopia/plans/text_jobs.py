@@ -96,3 +96,35 @@ def export_assignment_lines(spark: SparkSession, folder: str) -> DataFrame:
     result = spark.read.parquet(table)
     publish(result.select("line"), f"{base}/text", fmt="text")
     return result
+
+
+def cluster_text_files(
+    spark: SparkSession,
+    path: str,
+    output_root: str,
+    k: int = 5,
+    radius: float = 1200.0,
+    merge_radius: float | None = None,
+    seed: int = 42,
+) -> DataFrame:
+    """The whole job straight from exported text files at ``path``.
+
+    Lines are read with stable (file, line_no), parsed and validated; bad
+    lines go to ``<output_root>/quarantine``, the model to
+    ``<output_root>/model`` and one ``name [v, ...]<TAB>cluster`` line per
+    point to a new version of ``<output_root>/text``. Returns the labelled
+    points with their text line.
+    """
+    from canopia.sources.vector_text import read_text_lines
+
+    parsed_path = publish(ingest(read_text_lines(spark, path)), f"{output_root}/parsed")
+    parsed = spark.read.parquet(parsed_path)
+    publish(rejected_lines(parsed), f"{output_root}/quarantine")
+    points = parsed.filter(F.col("reason").isNull()).select("point_id", "name", "features")
+    run = cluster_points(points, k=k, radius=radius, merge_radius=merge_radius, seed=seed, model_root=f"{output_root}/model")
+    out = run.labelled.select(
+        "point_id", "name", F.col("cluster").cast("int"), format_line("name", "features", "cluster").alias("line")
+    )
+    table = spark.read.parquet(publish(out, f"{output_root}/labelled"))
+    publish(table.select("line"), f"{output_root}/text", fmt="text")
+    return table

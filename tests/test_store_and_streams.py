@@ -74,3 +74,30 @@ def test_stream_takes_new_files_once(spark, data_root, tmp_path):
     assert second == {k: 2 * v for k, v in first.items()}
     third = {r["centroid_id"]: r["points"] for r in streams.stream_cluster_counts(spark, str(folder)).collect()}
     assert third == second
+
+
+def test_cluster_text_files_end_to_end(spark, data_root, tmp_path):
+    from pyspark.sql import functions as F
+
+    from canopia.plans.text_jobs import cluster_text_files
+    from canopia.sources.store import read_latest
+
+    folder = table_dirs(data_root)[0]
+    lines = spark.read.parquet(f"{folder}/vector_lines.parquet").dropDuplicates(["file", "line_no"]).collect()
+    src = tmp_path / "exports"
+    src.mkdir()
+    by_file = {}
+    for r in lines:
+        by_file.setdefault(r["file"], []).append((r["line_no"], r["line"]))
+    for i, (name, rows) in enumerate(sorted(by_file.items())):
+        text = "\n".join(line.replace("\n", " ") for _, line in sorted(rows))
+        (src / f"export_{i:02d}.txt").write_text(text + "\n")
+    out = str(tmp_path / "out")
+    result = cluster_text_files(spark, str(src), out)
+    valid = spark.read.parquet(f"{folder}/vector_lines.parquet").dropDuplicates(["file", "line_no"])
+    from canopia.sources.vector_text import parse_lines
+
+    n_valid = parse_lines(valid).filter(F.col("reason").isNull()).count()
+    assert result.count() == n_valid
+    assert read_latest(spark, f"{out}/text", fmt="text").count() == n_valid
+    assert result.select("point_id").distinct().count() == n_valid
