@@ -198,3 +198,34 @@ SELECT row_number() OVER (ORDER BY canopy_id, slot) AS centroid_id, canopy_id, s
          lambda i: CAST(CAST(('0x' || substr(md5('42:' || canopy_id || ':' || slot || ':' || i), 1, 8)) AS BIGINT)
                         % 101 AS DOUBLE)) AS centroid
 FROM s"""
+
+STREAM_DEDUPE_TICKS_SQL = """
+SELECT DISTINCT ON (tick_id) tick_id, symbol, exchange, trade_ts, price, volume, received_at, feed
+FROM price_ticks"""
+
+STREAM_LATE_TICK_COUNTS_SQL = """
+WITH m AS (SELECT DISTINCT ON (tick_id) * FROM price_ticks)
+SELECT CAST(trade_ts AS DATE) AS trade_date, count(*) AS messages,
+       count(*) FILTER (WHERE date_diff('microsecond', trade_ts, received_at) > 3600000000) AS late,
+       max(date_diff('microsecond', trade_ts, received_at) / 1e6) AS worst_delay_seconds
+FROM m GROUP BY 1"""
+
+STREAM_DAILY_CLOSE_SQL = """
+WITH m AS (
+  SELECT DISTINCT ON (tick_id) tick_id, upper(trim(symbol)) AS symbol, trade_ts, price, volume, received_at
+  FROM price_ticks
+),
+accepted AS (SELECT * FROM m WHERE date_diff('microsecond', trade_ts, received_at) <= 86400000000),
+cur AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol, trade_ts ORDER BY received_at DESC, tick_id DESC) AS r
+    FROM accepted)
+  WHERE r = 1
+)
+SELECT symbol, CAST(trade_ts AS DATE) AS trade_date, arg_max(price, (trade_ts, tick_id)) AS close,
+       count(*) AS trades, coalesce(sum(volume), 0) AS volume
+FROM cur WHERE price > 0 GROUP BY 1, 2"""
+
+STREAM_INGEST_LINES_SQL = "WITH " + LINES + """
+SELECT file, line_no, toks[1] AS name, list_transform(nums, lambda x: CAST(x AS DOUBLE)) AS features
+FROM r WHERE reason IS NULL"""

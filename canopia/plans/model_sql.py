@@ -210,3 +210,12 @@ near AS (
 SELECT point_id, name, count(*) AS in_range, list_sort(list(canopy_id)) AS canopy_ids,
        arg_min(canopy_id, (distance, canopy_id)) AS nearest_canopy, min(distance) AS nearest_distance
 FROM near GROUP BY point_id, name HAVING count(*) >= 2"""
+
+STREAM_LABEL_VECTORS_SQL = MODEL_CTE + """
+SELECT point_id, name, canopy_id, centroid_id, distance FROM assigned"""
+
+STREAM_CLUSTER_COUNTS_SQL = MODEL_CTE + """
+SELECT centroid_id, canopy_id, count(*) AS points FROM assigned GROUP BY centroid_id, canopy_id"""
+
+STREAM_OUTLIER_ALERTS_SQL = MODEL_CTE + """
+SELECT point_id, name, centroid_id, distance FROM assigned WHERE distance > 600"""

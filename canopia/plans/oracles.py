@@ -59,4 +59,11 @@ FROM saved_centroids h LEFT JOIN saved_canopies c USING (canopy_id)""",
     "prune_canopies": fs.PRUNE_CANOPIES_SQL,
     "k_sweep": fs.K_SWEEP_SQL,
     "seed_centroids": fs.SEED_CENTROIDS_SQL,
+    "stream_label_vectors": ms.STREAM_LABEL_VECTORS_SQL,
+    "stream_cluster_counts": ms.STREAM_CLUSTER_COUNTS_SQL,
+    "stream_outlier_alerts": ms.STREAM_OUTLIER_ALERTS_SQL,
+    "stream_dedupe_ticks": fs.STREAM_DEDUPE_TICKS_SQL,
+    "stream_late_tick_counts": fs.STREAM_LATE_TICK_COUNTS_SQL,
+    "stream_daily_close": fs.STREAM_DAILY_CLOSE_SQL,
+    "stream_ingest_lines": fs.STREAM_INGEST_LINES_SQL,
 }

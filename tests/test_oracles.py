@@ -17,6 +17,7 @@ from canopia.plans import (
     text_jobs,
 )
 from canopia.plans.oracles import ORACLES
+from canopia.streaming import jobs as streams
 from conftest import assert_same_rows, table_dirs
 
 JOBS = {
@@ -65,6 +66,13 @@ JOBS = {
     "prune_canopies": canopy_jobs.prune_canopies_job,
     "k_sweep": canopy_jobs.k_sweep,
     "seed_centroids": canopy_jobs.seed_centroids_job,
+    "stream_label_vectors": streams.stream_label_vectors,
+    "stream_cluster_counts": streams.stream_cluster_counts,
+    "stream_outlier_alerts": streams.stream_outlier_alerts,
+    "stream_dedupe_ticks": streams.stream_dedupe_ticks,
+    "stream_late_tick_counts": streams.stream_late_tick_counts,
+    "stream_daily_close": streams.stream_daily_close,
+    "stream_ingest_lines": streams.stream_ingest_lines,
 }
 
 TABLES = ["stock_vectors", "saved_canopies", "saved_centroids", "price_ticks", "vector_lines"]
