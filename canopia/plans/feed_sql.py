@@ -229,3 +229,41 @@ FROM cur WHERE price > 0 GROUP BY 1, 2"""
 STREAM_INGEST_LINES_SQL = "WITH " + LINES + """
 SELECT file, line_no, toks[1] AS name, list_transform(nums, lambda x: CAST(x AS DOUBLE)) AS features
 FROM r WHERE reason IS NULL"""
+
+
+def _labelled(source_cte: str, source: str, key: str, cols: str) -> str:
+    from canopia.plans.model_sql import assign_keyed
+
+    return "WITH " + source_cte + "," + assign_keyed(source, key) + f"\nSELECT {cols} FROM ka"
+
+
+LABEL_LINES_WITH_SAVED_MODEL_SQL = _labelled(
+    LINES + """,
+lp AS (
+  SELECT file || chr(0) || CAST(line_no AS VARCHAR) AS k, file, line_no, toks[1] AS name,
+         list_transform(nums, lambda x: CAST(x AS DOUBLE)) AS features
+  FROM r WHERE reason IS NULL
+)""",
+    "lp",
+    "k",
+    "split_part(k, chr(0), 1) AS file, CAST(split_part(k, chr(0), 2) AS BIGINT) AS line_no, name, canopy_id, "
+    "centroid_id, distance",
+)
+
+LABEL_TICK_SERIES_WITH_SAVED_MODEL_SQL = _labelled(
+    TRADES + """,
+closes AS (SELECT d.symbol, dy.i, d.close FROM daily d JOIN days dy USING (trade_date)),
+complete AS (SELECT symbol FROM closes GROUP BY symbol HAVING count(*) = 30),
+scaled AS (
+  SELECT symbol, i, close, min(close) OVER (PARTITION BY symbol) AS lo, max(close) OVER (PARTITION BY symbol) AS hi
+  FROM closes WHERE symbol IN (SELECT symbol FROM complete)
+),
+series AS (
+  SELECT symbol, symbol AS name,
+         list(CASE WHEN hi = lo THEN 0.0 ELSE 100.0 * (close - lo) / (hi - lo) END ORDER BY i) AS features
+  FROM scaled GROUP BY symbol
+)""",
+    "series",
+    "symbol",
+    "symbol, canopy_id, centroid_id, distance",
+)

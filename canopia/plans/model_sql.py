@@ -219,3 +219,34 @@ SELECT centroid_id, canopy_id, count(*) AS points FROM assigned GROUP BY centroi
 
 STREAM_OUTLIER_ALERTS_SQL = MODEL_CTE + """
 SELECT point_id, name, centroid_id, distance FROM assigned WHERE distance > 600"""
+
+
+def assign_keyed(source: str, key: str) -> str:
+    """Canopy-restricted assignment of the rows of CTE ``source`` (columns
+    ``key``, name, features) to the stored model's last centroids."""
+    return f"""
+kc AS (
+  SELECT {key}, any_value(name) AS name, any_value(features) AS features,
+         arg_min(canopy_id, (d, canopy_id)) AS canopy_id
+  FROM (SELECT s.*, c.canopy_id, {L1.format(a="s.features", b="c.center")} AS d FROM {source} s, saved_canopies c)
+  GROUP BY {key}
+),
+{LAST_CENTROIDS.strip()},
+ka AS (
+  SELECT {key}, any_value(name) AS name, canopy_id, arg_min(centroid_id, (d, centroid_id)) AS centroid_id,
+         min(d) AS distance
+  FROM (SELECT kc.*, l.centroid_id, {L1.format(a="kc.features", b="l.centroid")} AS d FROM kc JOIN last l USING (canopy_id))
+  GROUP BY {key}, canopy_id
+)"""
+
+
+KMEANS_STEP_JOB_SQL = MODEL_CTE + """,
+per AS (
+  SELECT centroid_id, canopy_id, p, avg(v) AS m, count(*) AS size
+  FROM (SELECT centroid_id, canopy_id, unnest(generate_series(1, 30)) AS p, unnest(features) AS v FROM assigned)
+  GROUP BY centroid_id, canopy_id, p
+),
+new AS (SELECT centroid_id, canopy_id, list(m ORDER BY p) AS centroid, any_value(size) AS size FROM per GROUP BY 1, 2)
+SELECT n.centroid_id, n.canopy_id, n.centroid, n.size, l.iteration + 1 AS iteration,
+       list_max(list_transform(list_zip(n.centroid, l.centroid), lambda x: abs(x[1] - x[2]))) > 1e-9 AS moved
+FROM new n JOIN last l USING (centroid_id)"""

@@ -66,4 +66,7 @@ FROM saved_centroids h LEFT JOIN saved_canopies c USING (canopy_id)""",
     "stream_late_tick_counts": fs.STREAM_LATE_TICK_COUNTS_SQL,
     "stream_daily_close": fs.STREAM_DAILY_CLOSE_SQL,
     "stream_ingest_lines": fs.STREAM_INGEST_LINES_SQL,
+    "kmeans_step_job": ms.KMEANS_STEP_JOB_SQL,
+    "label_lines_with_saved_model": fs.LABEL_LINES_WITH_SAVED_MODEL_SQL,
+    "label_tick_series_with_saved_model": fs.LABEL_TICK_SERIES_WITH_SAVED_MODEL_SQL,
 }
