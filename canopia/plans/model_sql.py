@@ -250,3 +250,86 @@ new AS (SELECT centroid_id, canopy_id, list(m ORDER BY p) AS centroid, any_value
 SELECT n.centroid_id, n.canopy_id, n.centroid, n.size, l.iteration + 1 AS iteration,
        list_max(list_transform(list_zip(n.centroid, l.centroid), lambda x: abs(x[1] - x[2]))) > 1e-9 AS moved
 FROM new n JOIN last l USING (centroid_id)"""
+
+
+def first_fit(source: str, key: str, group: str, radius: float) -> str:
+    """First-fit as a recursive CTE over CTE ``source`` (columns ``key``,
+    ``group``, features, weight): in each round the lowest remaining id of a
+    group leads, and every remaining row within ``radius`` of it joins it.
+    Each round settles the rows the sequential scan would give that leader."""
+    return f"""
+ff_{source} AS (
+  WITH RECURSIVE ff AS (
+    SELECT {key} AS id, {group} AS grp, features, weight, CAST(NULL AS BIGINT) AS leader, false AS done
+    FROM {source}
+    UNION ALL
+    SELECT id, grp, features, weight,
+           CASE WHEN {L1.format(a="features", b="lvec")} < {radius} THEN lid END,
+           {L1.format(a="features", b="lvec")} < {radius}
+    FROM (SELECT *, first_value(id) OVER w AS lid, first_value(features) OVER w AS lvec
+          FROM ff WHERE NOT done WINDOW w AS (PARTITION BY grp ORDER BY id))
+  )
+  SELECT * FROM ff WHERE done
+)"""
+
+
+def candidates_cte(radius: float) -> str:
+    """Valid points, their shard and the first-fit candidates per shard."""
+    return VALID_POINTS + """,
+n AS (SELECT count(*) AS n FROM pts),
+sp AS (
+  SELECT point_id, features, 1 AS weight,
+         point_id % CAST((SELECT greatest(4, ceil(n / 1e6)) FROM n) AS BIGINT) AS shard
+  FROM pts
+),""" + first_fit("sp", "point_id", "shard", radius) + """,
+cand AS (
+  SELECT f.leader AS leader_id, any_value(f.grp) AS shard, sum(f.weight) AS weight
+  FROM ff_sp f GROUP BY f.leader
+),
+cands AS (SELECT c.leader_id, c.shard, p.features, c.weight, 0 AS one FROM cand c JOIN pts p ON p.point_id = c.leader_id)"""
+
+
+def merged_cte(radius: float, merge_radius: float) -> str:
+    """Candidates merged by first-fit into numbered canopies."""
+    return candidates_cte(radius) + "," + first_fit("cands", "leader_id", "one", merge_radius) + """,
+merged AS (
+  SELECT row_number() OVER (ORDER BY f.leader) AS canopy_id, f.leader AS leader_id, sum(f.weight) AS weight
+  FROM ff_cands f GROUP BY f.leader
+),
+canopies AS (SELECT m.canopy_id, m.leader_id, p.features AS center, m.weight FROM merged m JOIN pts p ON p.point_id = m.leader_id)"""
+
+
+LOCAL_CANOPIES_SQL = "WITH " + candidates_cte(1200.0) + """
+SELECT leader_id, shard, features AS center, weight FROM cands"""
+
+MERGED = merged_cte(1200.0, 1200.0)
+
+MERGE_CANOPIES_SQL = "WITH " + MERGED + """
+SELECT canopy_id, leader_id, center, weight FROM canopies"""
+
+WEIGHT_MEMBERSHIP_GAP_SQL = "WITH " + MERGED + f""",
+near AS (
+  SELECT p.point_id, arg_min(c.canopy_id, ({L1.format(a="p.features", b="c.center")}, c.canopy_id)) AS canopy_id
+  FROM pts p, canopies c GROUP BY p.point_id
+),
+members AS (SELECT canopy_id, count(*) AS members FROM near GROUP BY canopy_id)
+SELECT c.canopy_id, c.leader_id, c.weight, coalesce(m.members, 0) AS members, coalesce(m.members, 0) - c.weight AS gap
+FROM canopies c LEFT JOIN members m USING (canopy_id)"""
+
+CANOPY_STAGE_JOB_SQL = "WITH " + merged_cte(400.0, 1000.0) + """,
+q AS (
+  SELECT canopy_id, leader_id, weight,
+         CAST(floor(CAST(CAST(CAST(CAST(weight AS FLOAT) / CAST((SELECT n FROM n) AS FLOAT) AS FLOAT)
+                                   * CAST(5 AS FLOAT) AS FLOAT) AS DOUBLE) + 0.5) AS INTEGER) AS raw
+  FROM canopies
+),
+quotas AS (
+  SELECT *, CAST(least(c, 5) - least(c - raw, 5) AS BIGINT) AS quota
+  FROM (SELECT *, sum(raw) OVER (ORDER BY canopy_id) AS c FROM q)
+),
+slots AS (SELECT canopy_id, leader_id, unnest(generate_series(1, quota)) AS slot FROM quotas WHERE quota > 0)
+SELECT row_number() OVER (ORDER BY canopy_id, slot) AS centroid_id, canopy_id, leader_id,
+       list_transform(generate_series(0, 29),
+         lambda i: CAST(CAST(('0x' || substr(md5('42:' || canopy_id || ':' || slot || ':' || i), 1, 8)) AS BIGINT)
+                        % 101 AS DOUBLE)) AS centroid
+FROM slots"""

@@ -67,6 +67,10 @@ FROM saved_centroids h LEFT JOIN saved_canopies c USING (canopy_id)""",
     "stream_daily_close": fs.STREAM_DAILY_CLOSE_SQL,
     "stream_ingest_lines": fs.STREAM_INGEST_LINES_SQL,
     "kmeans_step_job": ms.KMEANS_STEP_JOB_SQL,
+    "local_canopies": ms.LOCAL_CANOPIES_SQL,
+    "merge_canopies": ms.MERGE_CANOPIES_SQL,
+    "weight_membership_gap": ms.WEIGHT_MEMBERSHIP_GAP_SQL,
+    "canopy_stage_job": ms.CANOPY_STAGE_JOB_SQL,
     "label_lines_with_saved_model": fs.LABEL_LINES_WITH_SAVED_MODEL_SQL,
     "label_tick_series_with_saved_model": fs.LABEL_TICK_SERIES_WITH_SAVED_MODEL_SQL,
 }
