@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 import zipfile
 
 import numpy as np
@@ -27,6 +28,7 @@ from pyspark.sql import types as T
 from canopia.functions.vectors import CenterSet
 
 BLOCK_CELLS = 1 << 21  # rows x centres per distance block
+_SHIP_LOCK = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -39,6 +41,12 @@ def ship_package(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if not sc.master.startswith("local") or getattr(sc, "_canopia_shipped", False):
         return
+    with _SHIP_LOCK:
+        if not getattr(sc, "_canopia_shipped", False):
+            _ship(sc)
+
+
+def _ship(sc) -> None:
     root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     fd, path = tempfile.mkstemp(prefix="canopia-", suffix=".zip")
     os.close(fd)

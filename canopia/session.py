@@ -9,10 +9,13 @@ session, is a fresh private folder created and registered.
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
+_WORK_LOCK = threading.Lock()
+
 
 def work_dir(spark: SparkSession) -> str:
     """Return the shared folder for job outputs, setting one only when unset.
@@ -22,14 +25,15 @@ def work_dir(spark: SparkSession) -> str:
     and registered as its checkpoint folder, as suits a local session.
     """
     sc = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if not configured:
-        configured = getattr(sc, "_canopia_work_dir", None)
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="canopia-")
-        sc._canopia_work_dir = configured
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(configured)
+    with _WORK_LOCK:
+        configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+        if not configured:
+            configured = getattr(sc, "_canopia_work_dir", None)
+        if not configured:
+            configured = tempfile.mkdtemp(prefix="canopia-")
+            sc._canopia_work_dir = configured
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
     return configured.rstrip("/")
 
 
