@@ -33,6 +33,10 @@ from canopia.session import collect_bounded
 DEFAULT_TOL = 1e-9
 MAX_ITER = 100
 
+# Largest partial-sum table (tasks x centroids) merged on the driver; larger
+# ones are reduced by a Spark aggregate.
+DRIVER_MERGE_ROWS = 65_536
+
 CENTROID_SCHEMA = T.StructType(
     [
         T.StructField("centroid_id", T.IntegerType(), False),
@@ -153,6 +157,38 @@ def centroid_means(points: DataFrame, centroids: CenterSet, dim: int) -> DataFra
     return points.sparkSession.sql(query, parts=parts)
 
 
+def merge_partials(rows, dim: int, key=("centroid_id", "canopy_id")) -> list[dict]:
+    """Sum per-task partial rows (``n``, ``sums`` and optionally ``dist``) by
+    ``key`` in the order given, and divide: the same mean as the aggregate."""
+    acc: dict[tuple, list] = {}
+    for r in rows:
+        k = tuple(r[c] for c in key)
+        if k not in acc:
+            acc[k] = [0, [0.0] * dim, 0.0]
+        a = acc[k]
+        a[0] += int(r["n"])
+        a[1] = [x + y for x, y in zip(a[1], r["sums"])]
+        if "dist" in r.__fields__:
+            a[2] += float(r["dist"])
+    out = []
+    for k, (n, sums, dist) in acc.items():
+        row = dict(zip(key, k))
+        row.update(size=n, centroid=[v / n for v in sums], dist=dist)
+        out.append(row)
+    return out
+
+
+def update_rows(points: DataFrame, centroids: CenterSet, dim: int) -> list:
+    """New centroids of one iteration as rows (centroid_id, canopy_id, size,
+    centroid). Partial sums are merged on the driver when their table is
+    provably small (tasks x centroids), otherwise by a Spark aggregate."""
+    bound = points.rdd.getNumPartitions() * max(len(centroids), 1)
+    if bound <= DRIVER_MERGE_ROWS:
+        parts = collect_bounded(centroid_sums(points, centroids, dim), bound, "partial sums")
+        return merge_partials(parts, dim)
+    return collect_bounded(centroid_means(points, centroids, dim), max(len(centroids), 1), "centroid update")
+
+
 def cluster_numbers(assigned: DataFrame, centroid_frame: DataFrame) -> DataFrame:
     """(centroid_id, cluster): centroids that receive points, numbered 1.. in
     lexicographic order of their coordinates, ties to the lowest id.
@@ -266,8 +302,7 @@ def fit(
     try:
         while True:
             iteration += 1
-            stats = centroid_means(cached, current, dim)
-            rows = collect_bounded(stats, max(len(current), 1), "centroid update")
+            rows = update_rows(cached, current, dim)
             rows = sorted(rows, key=lambda r: r["centroid_id"])
             if fuse_equal:
                 rows = _fuse_equal(rows)
@@ -324,6 +359,17 @@ def model_means(points: DataFrame, models: dict[int, Model], dim: int) -> DataFr
     return points.sparkSession.sql(query, parts=parts)
 
 
+def model_rows(points: DataFrame, models: dict[int, Model], dim: int) -> list:
+    """New centroids of several models as rows (model, centroid_id,
+    canopy_id, size, dist, centroid), merged like :func:`update_rows`."""
+    total = sum(len(m.centroids) for m in models.values())
+    bound = points.rdd.getNumPartitions() * max(total, 1)
+    if bound <= DRIVER_MERGE_ROWS:
+        parts = multi_model_sums(points, [(key, m.canopies, m.centroids) for key, m in models.items()], dim)
+        return merge_partials(collect_bounded(parts, bound, "partial sums"), dim, ("model", "centroid_id", "canopy_id"))
+    return collect_bounded(model_means(points, models, dim), max(total, 1), "centroid update")
+
+
 def fit_many(
     points: DataFrame,
     models: dict[int, Model],
@@ -344,8 +390,7 @@ def fit_many(
     counts = {key: 0 for key in models}
     try:
         while current:
-            bound = sum(len(m.centroids) for m in current.values())
-            rows = collect_bounded(model_means(cached, current, dim), max(bound, 1), "centroid update")
+            rows = model_rows(cached, current, dim)
             by_model: dict[int, list] = {}
             for r in rows:
                 by_model.setdefault(int(r["model"]), []).append(r)

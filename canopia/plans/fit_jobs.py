@@ -25,7 +25,7 @@ from canopia.operators.kmeans import (
     assign,
     fit_many,
     model_from_tables,
-    model_means,
+    model_rows,
     seeds_history,
     update_centroids,
 )
@@ -183,7 +183,7 @@ def choose_k_by_cost(spark: SparkSession, folder: str, ks=range(1, 11), dim: int
     finals = {k: r.model for k, r in fits.items()}
     if finals:
         # One more pass labels every model with its final centroids.
-        rows = model_means(points.select("features"), finals, dim).collect()
+        rows = model_rows(points.select("features"), finals, dim)
         for k, r in fits.items():
             mine = [x for x in rows if x["model"] == k]
             out[k] = (k, len(mine), float(sum(x["dist"] for x in mine)), r.iterations, r.converged)
