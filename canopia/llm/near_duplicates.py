@@ -5,9 +5,9 @@ the shingles over a circle, the second, shifted by one place per coordinate,
 ranks them. Documents that agree in a whole band of coordinates are candidates.
 
 Equal shingle sets form one class, and only one document of a class is
-compared. In a bucket of a band, every member is first compared with the
-smallest one, which unites large groups of copies with one comparison per
-document. What then still stands apart within a bucket is compared in full. So
+compared. In a bucket of a band, every member is first compared with its
+most central one, which unites large groups of copies with about one comparison
+per document. What then still stands apart within a bucket is compared in full. So
 no bucket is capped, and no pair inside a united group is ever formed.
 
 Links count only once confirmed on the whole shingle sets. A document without
@@ -23,11 +23,13 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from canopia.llm.storage import map_batches, stored
 from canopia.llm.words import VISIBLE, shingles, slices, split, word_hashes
+from canopia.operators.nearest import ship_package
 from canopia.session import work_dir
 
 CIRCLE_BITS = 20
@@ -118,6 +120,51 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return map_batches(joined.select("a", "b", "set_a", "set_b"), run, "a long, b long")
 
 
+def linked_in_groups(labelled: DataFrame, sets: DataFrame, percent: int, block: int = 1024) -> DataFrame:
+    """Links between documents that share a pivot but not its component, and all others of that pivot.
+
+    Both sides are dealt into blocks of about ``block`` documents, and every
+    task compares two blocks. Only links leave the task, never the pairs compared.
+    """
+    members = labelled.select("pivot", "doc_id", "component").distinct()
+    tops = members.where("doc_id = pivot").select("pivot", F.col("component").alias("top"))
+    members = members.join(tops, "pivot").withColumn("apart", F.col("component") != F.col("top")).where("doc_id <> pivot")
+    blocks = members.groupBy("pivot").agg(
+        F.ceil(F.count_if("apart") / block).alias("rows"), F.ceil(F.count("*") / block).alias("columns")
+    )
+    members = members.join(blocks.where("rows > 0"), "pivot").join(sets.select("doc_id", "members"), "doc_id")
+    place = F.xxhash64("doc_id")
+    rows = members.where("apart").select("*", F.pmod(place, "rows").alias("row"), F.explode(F.sequence(F.lit(0), F.col("columns") - 1)).alias("column"))
+    columns = members.select("*", F.explode(F.sequence(F.lit(0), F.col("rows") - 1)).alias("row"), F.pmod(place, "columns").alias("column"))
+    names = ["pivot", "row", "column", "doc_id", "component", "members"]
+    dealt = rows.select(*names, F.lit(True).alias("left")).union(columns.select(*names, F.lit(False).alias("left")))
+
+    def run(group: pa.Table) -> pa.Table:
+        left, right = (group.filter(pc.equal(group.column("left"), side)) for side in (True, False))
+        found: list[tuple[int, int]] = []
+        if len(left) and len(right):
+            own = [np.frombuffer(v.as_buffer(), dtype=np.uint32) for v in left.column("members")]
+            sizes = np.array([len(v) for v in own])
+            values = np.concatenate(own)
+            order = np.argsort(values, kind="stable")
+            values, holder = values[order], np.repeat(np.arange(len(own)), sizes)[order]
+            ids, parts = left.column("doc_id").to_numpy(), left.column("component").to_numpy()
+            others = zip(right.column("doc_id").to_pylist(), right.column("component").to_pylist(), right.column("members"))
+            for doc, part, raw in others:
+                theirs = np.frombuffer(raw.as_buffer(), dtype=np.uint32)
+                low, high = np.searchsorted(values, theirs), np.searchsorted(values, theirs, "right")
+                count = high - low
+                hits = np.repeat(low - (np.cumsum(count) - count), count) + np.arange(count.sum())
+                shared = np.bincount(holder[hits], minlength=len(own))
+                ok = (100 * shared >= percent * (sizes + len(theirs) - shared)) & (parts != part)
+                found += [(i, doc) for i in ids[ok].tolist()]
+        a, b = zip(*found) if found else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    ship_package(labelled.sparkSession)
+    return dealt.groupBy("pivot", "row", "column").applyInArrow(run, "a long, b long")
+
+
 def components(links: DataFrame) -> DataFrame:
     """``(doc_id, component)`` for every linked document: the smallest id it is connected with.
 
@@ -156,30 +203,20 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, bands: in
     classes = classes.agg(F.min("doc_id").alias("leader"))
     sets = table.join(classes.select(F.col("leader").alias("doc_id")).distinct(), "doc_id", "left_semi")
     sets = sets.where("set_id is not null")
-    entries = sets.select("doc_id", F.explode("keys").alias("key"))
-    shared = entries.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    entries = stored(entries.join(shared.where("first <> last").select("key", "first"), "key"), "candidates")
+    entries = _with_pivots(sets.select("doc_id", F.explode("keys").alias("key")))
 
-    # first, one comparison per document, with the smallest member of all its buckets
-    nearest = entries.where("doc_id <> first").groupBy("doc_id").agg(F.min("first").alias("a"))
+    # first, one comparison per document, with the most central pivot of all its buckets
+    central = F.max(F.struct("weight", (-F.col("pivot")).alias("id")))
+    nearest = entries.where("doc_id <> pivot").groupBy("doc_id").agg((-central["id"]).alias("a"))
     tested = nearest.select("a", F.col("doc_id").alias("b"))
     links = stored(confirmed(tested, sets, percent), "links")
-    # then with the smallest members of its other buckets, unless both hang on the same document
+    # then with the pivots of its other buckets, unless both hang on the same document
     hung = links.select(F.col("b").alias("doc_id"), F.col("a").alias("component"))
-    apart = _apart(_labelled(entries, hung)).select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
+    apart = _apart(_labelled(entries, hung)).select(F.col("pivot").alias("a"), F.col("doc_id").alias("b"))
     more = apart.distinct().join(tested, ["a", "b"], "left_anti")
     links = components(links.union(confirmed(more, sets, percent)))
-    # last, whatever is apart from its bucket's smallest member, with all others of the bucket
-    labelled = stored(_labelled(entries, links), "labelled")
-    rest = (
-        _apart(labelled)
-        .select("key", F.col("doc_id").alias("x"), F.col("component").alias("c"))
-        .join(labelled.where("doc_id <> first"), "key")
-        .where("c <> component")
-        .select(F.least("x", "doc_id").alias("a"), F.greatest("x", "doc_id").alias("b"))
-        .distinct()
-    )
-    rest = stored(confirmed(rest, sets, percent), "links")
+    # last, whatever is apart from its bucket's pivot, with all others that share the pivot
+    rest = stored(linked_in_groups(_labelled(entries, links), sets, percent), "links")
     found = components(links.select(F.col("doc_id").alias("a"), F.col("component").alias("b")).union(rest))
 
     found = classes.join(found.withColumnRenamed("doc_id", "leader"), "leader", "left")
@@ -191,12 +228,28 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, bands: in
     )
 
 
+def _with_pivots(entries: DataFrame) -> DataFrame:
+    """Entries of buckets with several members, with each bucket's most central one and its weight.
+
+    The weight of a document is the size of all its buckets together. A text
+    from which many near copies derive has more in common with them than they
+    have with each other, so it weighs most.
+    """
+    sizes = entries.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("n"))
+    entries = stored(entries.join(sizes.where("low <> high").select("key", "n"), "key"), "candidates")
+    weights = entries.groupBy("doc_id").agg(F.sum("n").alias("weight"))
+    heaviest = F.max(F.struct("weight", (-F.col("doc_id")).alias("id"))).alias("top")
+    pivots = entries.join(weights, "doc_id").groupBy("key").agg(heaviest)
+    pivots = pivots.select("key", (-F.col("top.id")).alias("pivot"), F.col("top.weight").alias("weight"))
+    return stored(entries.select("key", "doc_id").join(pivots, "key"), "candidates")
+
+
 def _labelled(entries: DataFrame, found: DataFrame) -> DataFrame:
     """Bucket entries with the component of each document, itself if it has no link yet."""
     return entries.join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
 
 
 def _apart(labelled: DataFrame) -> DataFrame:
-    """Entries whose component is not that of their bucket's smallest member."""
-    tops = labelled.where("doc_id = first").select("key", F.col("component").alias("top"))
+    """Entries whose component is not that of their bucket's pivot."""
+    tops = labelled.where("doc_id = pivot").select("key", F.col("component").alias("top"))
     return labelled.join(tops, "key").where("component <> top")
