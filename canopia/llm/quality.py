@@ -61,8 +61,8 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(F.col("label").cast("double"), "text")
     rows = map_batches(texts, _form_batches, "label double, form array<double>").collect()
-    x = np.array([row.form for row in rows]).reshape(len(rows), -1)
-    return logistic.fit(x if len(rows) else np.zeros((0, len(KINDS) + 4)), np.array([row.label for row in rows]))
+    forms = np.array([row.form for row in rows]).reshape(len(rows), len(KINDS) + 4)
+    return logistic.fit(forms, np.array([row.label for row in rows]))
 
 
 def evidence(docs: DataFrame, model: logistic.Logistic) -> DataFrame:
