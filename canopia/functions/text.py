@@ -18,8 +18,8 @@ from pyspark.sql.functions import pandas_udf
 # A token is a maximal run of characters other than space, tab, CR, LF, FF.
 TOKEN = r"[^ \t\r\n\f]+"
 # A number: optional sign, digits with an optional fraction or a bare
-# fraction, then an optional exponent.
-NUMBER = r"^[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# fraction, then an optional exponent. \z, unlike $, does not match before a line end.
+NUMBER = r"^[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Spellings of non-finite values that count as such rather than as bad tokens.
 NON_FINITE_WORDS = ["NaN", "Infinity", "+Infinity", "-Infinity"]
 
@@ -40,7 +40,7 @@ def line_reason(toks: Column, dim: int) -> Column:
         lambda t: t.isin(*NON_FINITE_WORDS)
         | (t.rlike(NUMBER) & (F.abs(t.try_cast("double")) == F.lit(float("inf")))),
     )
-    bad = F.exists(nums, lambda t: ~t.rlike(NUMBER))
+    bad = F.exists(nums, lambda t: ~t.rlike(NUMBER) | t.try_cast("double").isNull())
     return (
         F.when(F.size(toks) == 0, F.lit("blank"))
         .when(F.size(toks) == 1, F.lit("no_numbers"))

@@ -175,8 +175,8 @@ def cluster_points(
 ) -> ClusterRun:
     """The whole job over valid ``(point_id, name, features)`` points.
 
-    With ``model_root`` a new model version is stored there: the canopy table
-    and the centroid history (seeds as iteration 0), written as the fit runs.
+    With ``model_root`` a new model version is stored there: the surviving
+    canopies and the centroid history (seeds as iteration 0), written as the fit runs.
     """
     spark = points.sparkSession
     stage = canopy_stage(points.select("point_id", "features"), k, radius, merge_radius, seed, dim)
@@ -185,7 +185,7 @@ def cluster_points(
         from canopia.sources.store import new_version
 
         path = new_version(model_root)
-        stage.canopies.write.mode("errorifexists").parquet(f"{path}/canopies")
+        prune_canopies(stage.canopies).write.mode("errorifexists").parquet(f"{path}/canopies")
         history = f"{path}/history"
         spark.createDataFrame(seeds_history(stage.model), HISTORY_SCHEMA).write.partitionBy("iteration").parquet(history)
     labelled, result = fit_and_label(points, stage.model, dim, max_iter, rule, tol, 0, history)

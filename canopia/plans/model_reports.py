@@ -20,7 +20,16 @@ from canopia.functions.vectors import CenterSet, l1
 from canopia.operators.nearest import all_distances
 from canopia.operators.kmeans import Model, assign, assign_canopy, label, model_from_tables, nearest_global, update_centroids
 from canopia.session import broadcast_bounded
-from canopia.sources.tables import DIM, latest_iteration, read_points, saved_canopies, saved_centroids, stock_vectors
+from canopia.sources.tables import (
+    DIM,
+    latest_iteration,
+    read_points,
+    read_table,
+    saved_canopies,
+    saved_centroids,
+    stock_vectors,
+    valid_points,
+)
 
 MODEL_ROWS = 4096
 
@@ -373,3 +382,29 @@ def canopy_overlap(spark: SparkSession, folder: str, radius: float = 1200.0, dim
         F.col("_best.canopy_id").cast("int").alias("nearest_canopy"),
         F.col("_best.distance").alias("nearest_distance"),
     )
+
+
+def cluster_drift(spark: SparkSession, folder: str, before: str = "2026-02", after: str = "2026-03") -> DataFrame:
+    """Per stock name, how its centroid under the stored model changes between
+    two exported months; the latest valid export of a month counts."""
+    series = valid_points(read_table(spark, folder, "monthly_series")).filter(F.col("name").isNotNull())
+    latest = F.max_by("features", "series_id").alias("features")
+    series = series.filter(F.col("month").isin(before, after)).groupBy("name", "month").agg(latest)
+    placed = assign(series, stored_model(spark, folder)).select("name", "month", "features", "centroid_id")
+    old, new = (
+        placed.filter(F.col("month") == month).select(
+            "name", F.col("centroid_id").cast("int").alias(f"{side}_centroid"), F.col("features").alias(f"_{side}")
+        )
+        for month, side in ((before, "from"), (after, "to"))
+    )
+    steps = F.zip_with("_from", "_to", lambda a, b: F.abs(a - b))
+    change = (
+        F.when(F.col("from_centroid").isNull(), "appeared")
+        .when(F.col("to_centroid").isNull(), "vanished")
+        .when(F.col("from_centroid") == F.col("to_centroid"), "same")
+        .otherwise("moved")
+    )
+    shift = F.aggregate(steps, F.lit(0.0), lambda total, step: total + step)
+    return old.join(new, "name", "full").select(
+        "name", "from_centroid", "to_centroid", change.alias("change"), shift.alias("shift")
+    )

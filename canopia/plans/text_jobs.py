@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canopia.functions.text import format_line
-from canopia.operators.kmeans import assign
+from canopia.operators.kmeans import assign, label, model_from_tables
 from canopia.plans.clustering import cluster_points
+from canopia.plans.model_jobs import load_model, validate_model
 from canopia.plans.model_reports import labelled_points, stored_model
 from canopia.session import job_dir
 from canopia.sources.store import publish
+from canopia.sources.tables import latest_iteration, read_points
 from canopia.sources.vector_text import distinct_lines, ingest, parse_lines, rejected_lines, vector_lines
 
 
@@ -98,6 +100,25 @@ def export_assignment_lines(spark: SparkSession, folder: str) -> DataFrame:
     return result
 
 
+def fit_then_label_new_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster the stored vectors, store and reload that model, and label newly
+    exported lines with it. Broken models fail; bad lines go to a quarantine."""
+    base = job_dir(spark, "fit_then_label_new_lines")
+    cluster_points(read_points(spark, folder), model_root=f"{base}/model")
+    canopies, history = load_model(spark, f"{base}/model")
+    validate_model(canopies, history)
+    final = latest_iteration(history)
+    parsed = spark.read.parquet(publish(ingest(vector_lines(spark, folder)), f"{base}/parsed"))
+    publish(rejected_lines(parsed), f"{base}/quarantine")
+    points = parsed.filter(F.col("reason").isNull()).select("point_id", "name", "features")
+    labelled = label(assign(points, model_from_tables(canopies, final)), final)
+    line = format_line("name", "features", "cluster").alias("line")
+    columns = ["point_id", "name", "canopy_id", "centroid_id", "distance", F.col("cluster").cast("int"), line]
+    result = spark.read.parquet(publish(labelled.select(*columns), f"{base}/labelled"))
+    publish(result.select("line"), f"{base}/text", fmt="text")
+    return result
+
+
 def cluster_text_files(
     spark: SparkSession,
     path: str,

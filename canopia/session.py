@@ -30,6 +30,8 @@ def work_dir(spark: SparkSession) -> str:
         if not configured:
             configured = getattr(sc, "_canopia_work_dir", None)
         if not configured:
+            if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+                raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
             configured = tempfile.mkdtemp(prefix="canopia-")
             sc._canopia_work_dir = configured
         if not sc.getCheckpointDir():

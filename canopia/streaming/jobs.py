@@ -35,15 +35,14 @@ ALERT_DISTANCE = 600.0
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
     """The Parquet table ``name`` of ``folder`` read as a file stream.
 
-    The stream takes ``<name>.parquet`` and every later file named
-    ``<name>-<anything>.parquet`` that lands in the folder.
+    The stream takes ``<name>.parquet``, a file or a folder of part files, and
+    everything named ``<name>-<anything>.parquet`` that lands there later.
     """
     schema = read_table(spark, folder, name).schema
     return (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}{{.parquet,-*.parquet}}")
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
+        .parquet(f"{folder.rstrip('/')}/{name}{{.parquet,-*.parquet}}")
     )
 
 
@@ -241,38 +240,43 @@ def _delay() -> F.Column:
     return F.timestamp_diff("MICROSECOND", F.col("trade_ts"), F.col("received_at")) / F.lit(1e6)
 
 
-def _with_event_time(ticks: DataFrame) -> DataFrame:
-    """Receipt time as a watermarkable TIMESTAMP column ``_event``; the
-    stored columns keep their type."""
-    return ticks.withColumn("_event", F.col("received_at").cast("timestamp")).withWatermark("_event", "3 days")
+def _store_new(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
+    """Store the messages of a batch that no earlier batch held, and return them.
+
+    A resent message repeats its receipt time, so only the stored receipt dates
+    that the batch touches are read. However late it comes, no message is lost.
+    """
+    spark = batch.sparkSession
+    fresh = batch.dropDuplicates(["tick_id"]).withColumn("received_date", F.to_date("received_at"))
+    known = read_or_empty(spark, path, "tick_id long, received_date date, batch_id long")
+    dates = fresh.select("received_date").distinct()
+    known = known.where(F.col("batch_id") < batch_id).join(F.broadcast(dates), "received_date").select("tick_id")
+    fresh = fresh.join(known, "tick_id", "left_anti").withColumn("batch_id", F.lit(batch_id).cast("long"))
+    fresh.write.mode("append").partitionBy("received_date").parquet(path)
+    stored = read_or_empty(spark, path, fresh.schema.toDDL())
+    return stored.where(F.col("batch_id") == batch_id).dropDuplicates(["tick_id"]).select(*batch.columns)
 
 
 def stream_dedupe_ticks(spark: SparkSession, folder: str) -> DataFrame:
-    """Pass each tick message on once: resends (same tick_id, within three
-    days of the first arrival) are dropped with bounded state."""
+    """Pass each tick message on once: resends (same tick_id) are dropped."""
     base = stream_dir(spark, "stream_dedupe_ticks", folder)
-    s = (
-        _with_event_time(stream_table(spark, folder, "price_ticks"))
-        .dropDuplicatesWithinWatermark(["tick_id"])
-        .drop("_event")
-    )
-    return spark.read.parquet(append_files(s, base, "messages"))
+    s = stream_table(spark, folder, "price_ticks")
+    path = f"{base}/messages"
+    each_batch(s, base, "messages", lambda batch, batch_id: _store_new(batch, batch_id, path))
+    return spark.read.parquet(path).dropDuplicates(["tick_id"]).select(*s.columns)
 
 
 def stream_late_tick_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per trade date: distinct messages, those over an hour late and the
-    worst delay. Messages are de-duplicated in the stream; each batch appends
-    its partial counts, which the reader sums."""
+    worst delay. Each batch appends partial counts of its new messages, which
+    the reader sums."""
     base = stream_dir(spark, "stream_late_tick_counts", folder)
-    s = (
-        _with_event_time(stream_table(spark, folder, "price_ticks"))
-        .dropDuplicatesWithinWatermark(["tick_id"])
-        .select(F.to_date("trade_ts").alias("trade_date"), _delay().alias("delay"))
-    )
+    s = stream_table(spark, folder, "price_ticks")
     path = f"{base}/partials"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.groupBy("trade_date").agg(
+        fresh = _store_new(batch, batch_id, f"{base}/messages")
+        fresh.select(F.to_date("trade_ts").alias("trade_date"), _delay().alias("delay")).groupBy("trade_date").agg(
             F.count(F.lit(1)).alias("messages"),
             F.count_if(F.col("delay") > F.lit(LATE_SECONDS)).alias("late"),
             F.max("delay").alias("worst"),
@@ -287,32 +291,30 @@ def stream_late_tick_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _accepted_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return (
-        _with_event_time(normalise_symbol(stream_table(spark, folder, "price_ticks")))
-        .dropDuplicatesWithinWatermark(["tick_id"])
-        .drop("_event")
-        .withColumn("trade_date", F.to_date("trade_ts"))
-    )
+def _normalised_messages(spark: SparkSession, folder: str) -> DataFrame:
+    ticks = normalise_symbol(stream_table(spark, folder, "price_ticks"))
+    return ticks.withColumn("trade_date", F.to_date("trade_ts"))
 
 
-def _refresh_days(batch: DataFrame, batch_id: int, base: str) -> DataFrame:
-    """Store the batch's accepted messages (partitioned by trade date) and
-    return the trades of every (symbol, trade_date) the batch touched,
-    recomputed from all accepted messages of those dates."""
+def _refresh_days(batch: DataFrame, batch_id: int, base: str) -> tuple[DataFrame, DataFrame]:
+    """Store the batch's accepted messages (partitioned by trade date).
+
+    Returns the ``(symbol, trade_date)`` pairs that the batch touched, and their
+    trades, recomputed from all accepted messages of those dates.
+    """
     spark = batch.sparkSession
     msgs_path = f"{base}/accepted"
-    accepted = batch.filter(_delay() <= F.lit(ACCEPT_SECONDS))
-    batch.filter(_delay() > F.lit(ACCEPT_SECONDS)).agg(F.count(F.lit(1)).alias("dropped")).withColumn(
+    fresh = _store_new(batch, batch_id, f"{base}/messages")
+    accepted = fresh.filter(_delay() <= F.lit(ACCEPT_SECONDS))
+    fresh.filter(_delay() > F.lit(ACCEPT_SECONDS)).agg(F.count(F.lit(1)).alias("dropped")).withColumn(
         "batch_id", F.lit(batch_id).cast("long")
     ).write.mode("append").parquet(f"{base}/too_late")
-    accepted.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").partitionBy(
-        "trade_date"
-    ).parquet(msgs_path)
+    accepted = accepted.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    accepted.write.mode("append").partitionBy("trade_date").parquet(msgs_path)
     touched = accepted.select("symbol", "trade_date").distinct()
-    stored = spark.read.parquet(msgs_path).dropDuplicates(["tick_id"])
+    stored = read_or_empty(spark, msgs_path, accepted.schema.toDDL()).dropDuplicates(["tick_id"])
     affected = stored.join(touched, ["symbol", "trade_date"], "left_semi")
-    return trades(affected.drop("batch_id", "trade_date"))
+    return touched, trades(affected.drop("batch_id", "trade_date"))
 
 
 def stream_daily_close(spark: SparkSession, folder: str) -> DataFrame:
@@ -323,7 +325,7 @@ def stream_daily_close(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{base}/daily"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        t = _refresh_days(batch, batch_id, base)
+        touched, t = _refresh_days(batch, batch_id, base)
         daily = (
             t.filter(F.col("price") > 0)
             .withColumn("trade_date", F.to_date("trade_ts"))
@@ -334,13 +336,16 @@ def stream_daily_close(spark: SparkSession, folder: str) -> DataFrame:
                 F.coalesce(F.sum("volume"), F.lit(0)).cast("long").alias("volume"),
             )
         )
+        # a touched day without a valid trade replaces its earlier close by a row of 0 trades
+        daily = touched.join(daily, ["symbol", "trade_date"], "left").withColumn("trades", F.coalesce("trades", F.lit(0).cast("long")))
         daily.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
 
-    each_batch(_accepted_messages(spark, folder), base, "daily", write)
+    each_batch(_normalised_messages(spark, folder), base, "daily", write)
     table = read_or_empty(
         spark, path, "symbol string, trade_date date, close double, trades long, volume long, batch_id long"
     )
-    return latest_per_key(table, ["symbol", "trade_date"]).select("symbol", "trade_date", "close", "trades", "volume")
+    latest = latest_per_key(table, ["symbol", "trade_date"]).where("trades > 0")
+    return latest.select("symbol", "trade_date", "close", "trades", "volume")
 
 
 def stream_series_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -352,18 +357,21 @@ def stream_series_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark_b = batch.sparkSession
-        t = _refresh_days(batch, batch_id, base)
-        symbols = t.select("symbol").distinct()
-        stored = spark_b.read.parquet(f"{base}/accepted").dropDuplicates(["tick_id"])
+        touched, _ = _refresh_days(batch, batch_id, base)
+        symbols = touched.select("symbol").distinct()
+        stored = read_or_empty(spark_b, f"{base}/accepted", batch.schema.toDDL() + ",batch_id BIGINT")
+        stored = stored.dropDuplicates(["tick_id"])
         mine = stored.join(symbols, "symbol", "left_semi").drop("batch_id", "trade_date")
         series = series_from_trades(trades(mine))
         labelled = assign(series, model).select("symbol", "features", "canopy_id", "centroid_id", "distance")
+        # a stock whose series is no longer complete loses its label
+        labelled = symbols.join(labelled, "symbol", "left")
         labelled.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
 
-    each_batch(_accepted_messages(spark, folder), base, "labels", write)
+    each_batch(_normalised_messages(spark, folder), base, "labels", write)
     table = read_or_empty(
         spark,
         path,
         "symbol string, features array<double>, canopy_id int, centroid_id int, distance double, batch_id long",
     )
-    return latest_per_key(table, ["symbol"]).drop("batch_id")
+    return latest_per_key(table, ["symbol"]).where("centroid_id is not null").drop("batch_id")

@@ -101,3 +101,87 @@ def test_cluster_text_files_end_to_end(spark, data_root, tmp_path):
     assert result.count() == n_valid
     assert read_latest(spark, f"{out}/text", fmt="text").count() == n_valid
     assert result.select("point_id").distinct().count() == n_valid
+
+
+def test_streams_read_the_whole_of_a_folder_table_in_any_order(spark, data_root, tmp_path):
+    """Part files in no time order, as a large table has them: every message counts once."""
+    from pyspark.sql import functions as F
+
+    raw = spark.read.parquet(f"{table_dirs(data_root)[0]}/price_ticks.parquet").where("tick_id % 3 = 0")
+    folder = str(tmp_path / "parts")
+    raw.repartition(4, F.col("tick_id") % 11, "price").write.parquet(f"{folder}/price_ticks.parquet")
+    n = raw.select("tick_id").distinct().count()
+    assert streams.stream_dedupe_ticks(spark, folder).count() == n
+    assert sum(r["messages"] for r in streams.stream_late_tick_counts(spark, folder).collect()) == n
+
+
+def test_correction_can_remove_a_daily_close(spark, tmp_path):
+    """Made-up ticks: the second file corrects the only valid trade to an unusable price."""
+    schema = "tick_id long, symbol string, exchange string, trade_ts timestamp_ntz, price double, volume long, received_at timestamp_ntz, feed string"
+
+    def put(name, rows):
+        columns = "tick_id, symbol, exchange, cast(trade_ts as timestamp_ntz) trade_ts, price, volume, cast(received_at as timestamp_ntz) received_at, feed"
+        texts = schema.replace("timestamp_ntz", "string")
+        spark.createDataFrame(rows, texts).selectExpr(*columns.split(", ")).coalesce(1).write.parquet(f"{tmp_path}/{name}")
+
+    put("price_ticks.parquet", [(1, "AAA", "X", "2026-02-02 10:00:00", 10.0, 5, "2026-02-02 10:00:01", "live")])
+    assert [r["close"] for r in streams.stream_daily_close(spark, str(tmp_path)).collect()] == [10.0]
+    put("price_ticks-2.parquet", [(2, "AAA", "X", "2026-02-02 10:00:00", 0.0, 5, "2026-02-02 11:00:00", "correction")])
+    assert streams.stream_daily_close(spark, str(tmp_path)).collect() == []
+
+
+def test_reloaded_model_gives_the_same_clusters(spark, data_root):
+    from canopia.operators.kmeans import assign, label, model_from_tables
+    from canopia.plans.fit_jobs import cluster_vector_table
+    from canopia.plans.text_jobs import fit_then_label_new_lines
+    from canopia.session import job_dir
+    from canopia.sources.tables import latest_iteration, read_points
+
+    folder = table_dirs(data_root)[0]
+    assert fit_then_label_new_lines(spark, folder).filter("centroid_id is null or cluster is null").count() == 0
+    canopies, history = model_jobs.load_model(spark, job_dir(spark, "fit_then_label_new_lines/model"))
+    final = latest_iteration(history)
+    again = label(assign(read_points(spark, folder), model_from_tables(canopies, final)), final)
+    first = {r["point_id"]: r["cluster"] for r in cluster_vector_table(spark, folder).collect()}
+    assert first == {r["point_id"]: r["cluster"] for r in again.collect()}
+
+
+def test_line_ends_inside_numbers_are_rejected(spark):
+    from canopia.sources.vector_text import parse_lines
+
+    good = "name " + " ".join(["1"] * 30)
+    rows = [(good,), *((good + mark,) for mark in "\u0085\u2028\u2029")]
+    assert [r["reason"] for r in parse_lines(spark.createDataFrame(rows, "line string")).collect()] == [None] + ["bad_number"] * 3
+
+
+def test_cluster_drift_equals_a_plain_loop(spark, data_root):
+    import math
+
+    from canopia.plans.model_reports import cluster_drift
+
+    folder = table_dirs(data_root)[1]
+
+    def read(name):
+        return spark.read.parquet(f"{folder}/{name}.parquet").collect()
+
+    def l1(a, b):
+        return sum(abs(x - y) for x, y in zip(a, b))
+
+    canopies, history, latest = read("saved_canopies"), read("saved_centroids"), {}
+    last = [r for r in history if r["iteration"] == max(h["iteration"] for h in history)]
+
+    def place(v):
+        canopy = min(canopies, key=lambda c: (l1(v, c["center"]), c["canopy_id"]))["canopy_id"]
+        own = (c for c in last if c["canopy_id"] == canopy)
+        return min(own, key=lambda c: (l1(v, c["centroid"]), c["centroid_id"]))["centroid_id"]
+
+    for r in sorted(read("monthly_series"), key=lambda r: r["series_id"]):
+        v = r["features"]
+        if r["name"] is not None and v and len(v) == 30 and all(x is not None and math.isfinite(x) for x in v):
+            latest[r["name"], r["month"]] = v
+    got = {r["name"]: r for r in cluster_drift(spark, folder).collect()}
+    assert set(got) == {name for name, _ in latest}
+    for name, r in got.items():
+        old, new = (latest.get((name, month)) for month in ("2026-02", "2026-03"))
+        assert (r["from_centroid"], r["to_centroid"]) == tuple(v and place(v) for v in (old, new))
+        assert r["shift"] is None if not (old and new) else abs(r["shift"] - l1(old, new)) < 1e-6
