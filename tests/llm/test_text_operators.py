@@ -68,7 +68,10 @@ def test_contamination_equals_brute_force(spark, odd):
     bench = spark.createDataFrame(items, "item_id string, text string")
     own = docs(spark, [(20, f"x {' '.join(passage.split()[5:17])} y"), (21, f"{passage} {passage}"), (22, "a short one."), (23, prose(10, 12))])
     rows = decontamination.find_spans(odd.union(own), bench).collect()
-    words = lambda t: re.findall(r"[0-9a-z\x80-\U0010ffff]+", (t or "").lower())
+
+    def words(text):
+        return re.findall(r"[0-9a-z\x80-\U0010ffff]+", (text or "").lower())
+
     windows = {}
     for item, text in items:
         w = words(text)
