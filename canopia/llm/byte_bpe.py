@@ -131,7 +131,7 @@ class Codec:
     every distinct word.
     """
 
-    def __init__(self, rank_file: bytes, cached: int = 600_000, widest: int = 512):
+    def __init__(self, rank_file: bytes, cached: int = 200_000, widest: int = 512):
         pairs = (line.split() for line in rank_file.splitlines() if line)
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.pieces = regex.compile(SPLIT_PATTERN)

@@ -2,7 +2,7 @@
 
 Two models, one for toxic and one for ordinary documents, predict each letter of
 a word from those before it. They share their backoff counts: in how many
-different surroundings a letter sequence occurs in either class. So a rare
+different surroundings a letter sequence occurs anywhere. So a rare
 expression is judged by the parts it has in common with known ones, and a word
 that neither class knows counts for neither.
 
@@ -11,7 +11,8 @@ document is described by the mean and the highest evidence of its words, and a
 logistic curve, fitted on labelled documents whose words were not counted,
 turns these into a probability.
 
-Counts go into a fixed number of hashed slots per length of sequence, so the
+Class counts come from a bounded sample of labelled documents (``sample_rows``),
+the shared backoff counts from all documents, labelled or not. Counts go into a fixed number of hashed slots per length of sequence, so the
 model has a bounded size, however many documents are counted. Null texts count
 as empty.
 """
@@ -64,37 +65,42 @@ class Letters:
             sums, before = longer, now
 
 
-def count_sequences(labelled: DataFrame) -> DataFrame:
-    """``n, slot, context, ending, toxic, ordinary``: in how many words of how many documents a sequence occurs."""
+def count_sequences(docs: DataFrame) -> DataFrame:
+    """``n, slot, context, ending, toxic, ordinary``: in how many words of how many documents a sequence occurs.
+
+    Documents whose ``toxic`` is null add sequences, with counts of 0.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((ORDER + 1, 2, 1 << SLOT_BITS))
+        counts = np.zeros((ORDER + 1, 2, 1 << SLOT_BITS), dtype=np.float32)
+        seen = np.zeros((ORDER + 1, 1 << SLOT_BITS), dtype=bool)
         parts = np.zeros((ORDER + 1, 2, 1 << SLOT_BITS), dtype=np.int32)
-        for batch in slices(batches, "text", 16 << 20):
+        for batch in slices(batches, "text", 8 << 20):
             words = split(batch.column("text"), ALNUM)
             hashes, sizes = word_hashes(words), np.diff(words.bounds)
             text = np.repeat(np.arange(len(sizes)), sizes)
             # a word counts once per document
             _, once = np.unique(mix(hashes + text.astype(np.uint64) * _FACTOR), return_index=True)
-            toxic = batch.column("toxic").to_numpy(zero_copy_only=False)[text[once]] == 1
+            label = batch.column("toxic").fill_null(-1).to_numpy(zero_copy_only=False)[text[once]]
             _, first, group = np.unique(hashes[once], return_index=True, return_inverse=True)
-            both = [np.bincount(group, weights=w, minlength=len(first)) for w in (toxic, ~toxic)]
+            both = [np.bincount(group, weights=w, minlength=len(first)) for w in (label == 1, label == 0)]
             letters = Letters(words, once[first])
             for n, now, context, ending in letters.slots():
                 whole = letters.place >= n - 1
                 for k in range(2):
                     weights = np.repeat(both[k], letters.sizes)[whole]
                     counts[n, k] += np.bincount(now[whole], weights=weights, minlength=1 << SLOT_BITS)
+                seen[n, now[whole]] = True
                 parts[n, 0, now[whole]], parts[n, 1, now[whole]] = context[whole], ending[whole]
         for n in range(2, ORDER + 1):
-            slot = np.flatnonzero(counts[n].sum(axis=0))
-            columns = [np.full(len(slot), n, np.int32), slot.astype(np.int32), *parts[n][:, slot], *counts[n][:, slot]]
+            slot = np.flatnonzero(seen[n])
+            columns = [np.full(len(slot), n, np.int32), slot.astype(np.int32), *parts[n][:, slot], *counts[n][:, slot].astype(np.float64)]
             names = ["n", "slot", "context", "ending", "toxic", "ordinary"]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
 
-    labelled = labelled.select("text", F.col("toxic").cast("int"))
+    docs = docs.select("text", F.col("toxic").cast("int"))
     schema = "n int, slot int, context int, ending int, toxic double, ordinary double"
-    return map_batches(labelled, run, schema).groupBy("n", "slot").agg(
+    return map_batches(docs, run, schema).groupBy("n", "slot").agg(
         F.min("context").alias("context"), F.min("ending").alias("ending"), F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")
     )
 
@@ -105,13 +111,13 @@ class Discounted:
     def __init__(self, slot: np.ndarray, context: np.ndarray, count: np.ndarray):
         total = np.bincount(context, weights=count, minlength=1 << SLOT_BITS)
         kinds = np.bincount(context, weights=count > 0, minlength=1 << SLOT_BITS)
-        self.kept = np.zeros(1 << SLOT_BITS, dtype=np.float32)
-        self.kept[slot] = np.maximum(count - DISCOUNT, 0)
-        self.total = np.maximum(total, 1).astype(np.float32)
-        self.rest = np.where(total > 0, DISCOUNT * kinds / self.total, 1).astype(np.float32)
+        total = np.maximum(total, 1)
+        self.kept = np.zeros(1 << SLOT_BITS, dtype=np.float16)  # half precision halves the broadcast
+        self.kept[slot] = np.maximum(count - DISCOUNT, 0) / total[context]
+        self.rest = np.clip(np.where(kinds > 0, DISCOUNT * kinds / total, 1), 1e-6, 1).astype(np.float16)
 
     def predict(self, slot: np.ndarray, context: np.ndarray, backoff: np.ndarray) -> np.ndarray:
-        return self.kept[slot] / self.total[context] + self.rest[context] * backoff
+        return self.kept[slot] + self.rest[context] * backoff
 
 
 class LetterModel:
@@ -148,7 +154,7 @@ def describe(docs: DataFrame, model: LetterModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 16 << 20):
+        for batch in slices(batches, "text", 8 << 20):
             words = split(batch.column("text"), ALNUM)
             _, first, group = np.unique(word_hashes(words), return_index=True, return_inverse=True)
             found = np.append(shared.value.evidence(Letters(words, first))[group], 0)
@@ -161,18 +167,19 @@ def describe(docs: DataFrame, model: LetterModel) -> DataFrame:
     return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), run, "doc_id long, mean double, most double")
 
 
-def score(docs: DataFrame, labels: DataFrame, calibration_rows: int = 50_000) -> DataFrame:
+def score(docs: DataFrame, labels: DataFrame, sample_rows: int = 200_000) -> DataFrame:
     """``doc_id, score``: probability that a document is toxic, for every row of ``docs``.
 
-    ``labels`` has ``doc_id, toxic``. A quarter of the labelled documents, up
-    to ``calibration_rows``, fits the final curve; all others are counted.
+    ``labels`` has ``doc_id, toxic``; up to ``sample_rows`` of them are used, those
+    whose ids have the smallest hashes. A quarter of these fits the final curve.
     """
-    labels = labels.where("toxic is not null and doc_id is not null").select(F.col("doc_id").cast("long"), "toxic").distinct()
-    aside = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
-    counted = docs.select(F.col("doc_id").cast("long"), "text").join(labels.where(~aside), "doc_id")
+    labels = labels.where("toxic is not null and doc_id is not null").select(F.col("doc_id").cast("long"), "toxic").dropDuplicates(["doc_id"])
+    labels = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
+    aside = F.crc32(F.hex("doc_id")) % 4 == 0
+    counted = docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(labels.where(~aside)), "doc_id", "left")
     model = LetterModel(count_sequences(counted).toArrow())
     described = stored(describe(docs, model), "toxicity-evidence")
-    known = described.join(labels.where(aside), "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(calibration_rows)
+    known = described.join(labels.where(aside), "doc_id")
     known = np.array([(r.mean, r.most, r.toxic) for r in known.collect()], dtype=np.float64).reshape(-1, 3)
     curve = logistic.fit(known[:, :2], known[:, 2])
     odds = F.lit(curve.bias) + F.col("mean") * float(curve.weights[0]) + F.col("most") * float(curve.weights[1])
