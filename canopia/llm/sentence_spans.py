@@ -6,8 +6,9 @@ case and punctuation, have equal hashes. A Spark join over all documents finds
 repeated runs. The occurrence with the smallest (doc_id, position) stays; the
 sentences of all others are removed.
 
-Counting per hash happens before the shuffle, and the join may split a hash
-that very many documents share. A null text stays null. Equal rows, with the
+Counting per hash happens before the shuffle. Runs that make up a thousandth of
+all runs or more, at most a thousand different ones, are looked up in a broadcast
+table, so no task receives all occurrences of a very common passage. A null text stays null. Equal rows, with the
 same id and text, count as one document and keep the same sentences.
 """
 
@@ -23,6 +24,9 @@ from pyspark.sql import functions as F
 from canopia.llm.storage import map_batches, stored, with_fields
 from canopia.llm.words import ALNUM, range_hashes, slices, split, word_hashes
 
+#: A run with at least one in this many of all occurrences is common; so there are at most this many.
+MOST_COMMON = 1000
+
 _STOP = np.zeros(256, dtype=bool)
 _STOP[[ord(c) for c in ".!?"]] = True
 _SPACE = np.zeros(256, dtype=bool)
@@ -82,7 +86,11 @@ def remove_repeats(docs: DataFrame, sentences: int = 2, words: int = 15) -> Data
     runs = stored(sentence_runs(docs, sentences, words), "sentence-runs")
     place = F.struct("doc_id", "text_id", "start")
     shared = runs.groupBy("key").agg(F.min(place).alias("kept"), F.count("*").alias("n")).where("n > 1")
-    again = runs.join(shared, "key").where(place > F.col("kept"))
+    shared = stored(shared, "shared-runs")
+    is_common = F.col("n") * MOST_COMMON >= runs.count()
+    common = F.broadcast(shared.where(is_common))
+    rare = runs.join(common, "key", "left_anti").join(shared.where(~is_common), "key")
+    again = runs.join(common, "key").unionByName(rare).where(place > F.col("kept"))
     cuts = again.groupBy("doc_id", "text_id").agg(F.collect_set(F.struct("start", "stop")).alias("_cuts"))
     cuts = cuts.withColumnsRenamed({"doc_id": "_doc", "text_id": "_text"})
     same = F.col("doc_id").cast("long").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_text"))

@@ -90,7 +90,10 @@ def test_contamination_equals_brute_force(spark, odd):
     assert cut[20] == "x  y" and cut[22] == "a ."
 
 
-def test_repeated_passages_go_from_all_but_the_first(spark, odd):
+@pytest.mark.parametrize("most_common", [1, 1000])
+def test_repeated_passages_go_from_all_but_the_first(spark, odd, monkeypatch, most_common):
+    """Few passages are common enough for the broadcast table with 1, and all of them with 1000."""
+    monkeypatch.setattr(sentence_spans, "MOST_COMMON", most_common)
     passage = prose(30, 70)
     own = [(30, f"{prose(31, 21)} {passage} {prose(32, 21)}"), (31, passage), (32, f"{prose(33, 21)} {passage.upper()}"), (33, prose(34, 80))]
     rows = {r.doc_id: r for r in sentence_spans.remove_repeats(docs(spark, own)).collect()}
