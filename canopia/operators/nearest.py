@@ -365,10 +365,16 @@ def multi_model_sums(
     return df.mapInArrow(run, schema)
 
 
-def all_distances(df: DataFrame, centres: CenterSet, dim: int, keep: list[str], features: str = "features") -> DataFrame:
+def all_distances(
+    df: DataFrame, centres: CenterSet, dim: int, keep: list[str], features: str = "features", nearest: int | None = None
+) -> DataFrame:
     """One row per (row of ``df``, centre): the ``keep`` columns, ``canopy_id``
     (the centre's id) and the L1 ``distance``. The pairs are produced inside
-    the task that read the row, so nothing is shuffled."""
+    the task that read the row, so nothing is shuffled.
+
+    With ``nearest``, a pair is left out when its block of rows holds that many
+    closer ones for the centre. All pairs at equal distance stay, so any later
+    choice of the ``nearest`` rows per centre is exact."""
     ship_package(df.sparkSession)
     ids, vec, _ = _centres(centres)
     in_fields = {f.name: f for f in df.schema.fields}
@@ -378,16 +384,79 @@ def all_distances(df: DataFrame, centres: CenterSet, dim: int, keep: list[str],
     )
 
     def run(batches):
-        m = len(ids)
+        step = max(1, BLOCK_CELLS // max(1, len(ids)))
+        for b in batches:
+            x, ok = matrix(b.column(features), dim)
+            valid = np.flatnonzero(ok)
+            if not len(ids):
+                continue
+            for lo in range(0, len(valid), step):
+                rows = valid[lo : lo + step]
+                d = l1_block(x[rows], vec)
+                chosen = np.ones(d.shape, dtype=bool)
+                if nearest is not None and nearest < len(rows):
+                    chosen = d <= np.partition(d, nearest - 1, axis=0)[nearest - 1]
+                row, centre = np.nonzero(chosen)
+                take = pa.array(rows[row])
+                cols = [b.column(c).take(take) for c in keep]
+                cols += [pa.array(ids[centre].astype(np.int32)), pa.array(d[row, centre])]
+                yield pa.RecordBatch.from_arrays(cols, names=keep + ["canopy_id", "distance"])
+
+    return df.mapInArrow(run, schema)
+
+
+def centroid_steps(
+    df: DataFrame, canopies: CenterSet, history: dict[int, CenterSet], dim: int, features: str = "features"
+) -> DataFrame:
+    """How rows move through a centroid history, from one pass over them.
+
+    Each row keeps its nearest canopy and takes, per iteration t of
+    ``history``, the nearest centroid of that canopy. Each task returns its
+    counts: ``(iteration, canopy_id, from_centroid, to_centroid, n, dist)``,
+    with the centroids at t - 1 and t (null where there is none) and the summed
+    distance to the latter.
+    """
+    ship_package(df.sparkSession)
+    cids, cvec, _ = _centres(canopies)
+    steps = {t: _centres(history[t]) for t in sorted(history)}
+    schema = "iteration int, canopy_id int, from_centroid int, to_centroid int, n long, dist double"
+
+    def run(batches):
+        total: dict[tuple[int, int, int, int], list] = {}
         for b in batches:
             x, ok = matrix(b.column(features), dim)
-            rows = np.flatnonzero(ok)
-            if not len(rows) or not m:
+            x = x[ok]
+            if not len(x) or not len(cids):
                 continue
-            d = l1_block(x[rows], vec)
-            take = pa.array(np.repeat(rows, m))
-            cols = [b.column(c).take(take) for c in keep]
-            cols += [pa.array(np.tile(ids, len(rows)).astype(np.int32)), pa.array(d.ravel())]
-            yield pa.RecordBatch.from_arrays(cols, names=keep + ["canopy_id", "distance"])
+            canopy = argmin_l1(x, cvec)[0]
+            for c in np.unique(canopy):
+                own = x[canopy == c]
+                nowhere = np.full(len(own), -1)
+                before, last = nowhere, None
+                for t, (ids, vec, group) in steps.items():
+                    # Slots are positions in the iteration's centroid list; -1 stands for none.
+                    members = np.flatnonzero(group == cids[c])
+                    slot, dist = nowhere, np.zeros(len(own))
+                    if len(members):
+                        near, dist = argmin_l1(own, vec[members])
+                        slot = members[near]
+                    if last != t - 1:
+                        before = nowhere
+                    codes, which = np.unique((before + 1) * (len(ids) + 1) + slot + 1, return_inverse=True)
+                    counts, sums = np.bincount(which), np.bincount(which, weights=dist)
+                    for code, n, d in zip(codes.tolist(), counts.tolist(), sums.tolist()):
+                        old, new = divmod(code, len(ids) + 1)
+                        entry = total.setdefault((t, int(cids[c]), old - 1, new - 1), [0, 0.0])
+                        entry[0] += n
+                        entry[1] += d
+                    before, last = slot, t
+        rows = []
+        for (t, c, old, new), (n, d) in total.items():
+            source = int(steps[t - 1][0][old]) if old >= 0 else None
+            rows.append((t, c, source, int(steps[t][0][new]) if new >= 0 else None, n, d))
+        if rows:
+            types = [pa.int32()] * 4 + [pa.int64(), pa.float64()]
+            names = ["iteration", "canopy_id", "from_centroid", "to_centroid", "n", "dist"]
+            yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(zip(*rows), types)], names=names)
 
     return df.mapInArrow(run, schema)

@@ -163,21 +163,28 @@ def cluster_vector_table(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+class NoSurvivingCanopy(ValueError):
+    """The budget is too small for any canopy to receive a centroid."""
+
+
 def choose_k_by_cost(spark: SparkSession, folder: str, ks=range(1, 11), dim: int = DIM) -> DataFrame:
     """Cluster for each budget k and report clusters, L1 cost, iterations run
     and convergence. Canopies do not depend on k, so they are built once; the
     fits for all k share each pass over the points."""
     points = read_points(spark, folder)
     n = count_points(points)
-    cands = local_canopies(with_shard(points.select("point_id", "features"), n), DEFAULT_RADIUS, dim, n)
-    merged = merge_canopies(cands, DEFAULT_RADIUS, dim)
-    rows = collect_bounded(merged, 1 << 16, "canopy table")
+    cands = local_canopies(with_shard(points.select("point_id", "features"), n), DEFAULT_RADIUS, dim, n).persist()
+    try:
+        merged = merge_canopies(cands, DEFAULT_RADIUS, dim)
+        rows = collect_bounded(merged, 1 << 16, "canopy table")
+    finally:
+        cands.unpersist()
     table = spark.createDataFrame([tuple(r) for r in rows], merged.schema)
     models, out = {}, {}
     for k in ks:
         try:
             models[k] = canopy_stage_from(table, k, n, dim)
-        except ValueError:
+        except NoSurvivingCanopy:
             out[k] = (k, 0, None, 0, False)
     fits = fit_many(points.select("features"), models, dim)
     finals = {k: r.model for k, r in fits.items()}
@@ -209,7 +216,7 @@ def canopy_stage_from(table: DataFrame, k: int, n: int, dim: int, seed: int = DE
     crow = collect_bounded(allocate_centroids(table, k, total=n), 1 << 16, "canopy table")
     survivors = [r for r in crow if r["quota"] > 0]
     if not survivors:
-        raise ValueError(f"no canopy receives a centroid with k={k}")
+        raise NoSurvivingCanopy(f"no canopy receives a centroid with k={k}")
     kept = spark.createDataFrame([tuple(r) for r in survivors], allocate_centroids(table, k, total=n).schema)
     srows = collect_bounded(seed_centroids(prune_canopies(kept), dim, seed), k, "seed table")
     return Model(

@@ -3,7 +3,7 @@
 The history holds one row per centroid and iteration (iteration 0 are the
 seeds). These jobs compare consecutive iterations; the history itself is small
 (at most k rows per iteration), while cost and flow reports assign every valid
-point once per stored iteration in a single narrow pass.
+point once per stored iteration in one kernel pass.
 """
 
 from __future__ import annotations
@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canopia.functions.vectors import CenterSet, first_diff_moved, l1, max_abs_diff
-from canopia.operators.kmeans import DEFAULT_TOL, assign_canopy, assign_centroid
+from canopia.operators.kmeans import DEFAULT_TOL
+from canopia.operators.nearest import centroid_steps
 from canopia.session import collect_bounded
 from canopia.sources.tables import DIM, read_points, saved_canopies, saved_centroids
 
@@ -69,65 +70,35 @@ def _iterations(spark: SparkSession, folder: str):
     return {t: CenterSet.from_rows(v, group=True) for t, v in sorted(by_iter.items())}
 
 
-def _points_per_iteration(spark: SparkSession, folder: str):
-    """Valid points with their fixed canopy and, per stored iteration t, the
-    nearest in-canopy centroid as column ``c<t>`` with distance ``d<t>``."""
+def _steps(spark: SparkSession, folder: str, history: dict[int, CenterSet], dim: int) -> DataFrame:
     can = CenterSet.from_df(saved_canopies(spark, folder), "canopy_id", "center", what="canopy table")
-    iters = _iterations(spark, folder)
-    pts = assign_canopy(read_points(spark, folder), can)
-    for t, cs in iters.items():
-        pts = (
-            assign_centroid(pts, cs)
-            .withColumnRenamed("centroid_id", f"c{t}")
-            .withColumnRenamed("distance", f"d{t}")
-        )
-    return pts, list(iters)
-
-
-def cost_by_iteration(spark: SparkSession, folder: str) -> DataFrame:
+    return centroid_steps(read_points(spark, folder).select("features"), can, history, dim)
+
+
+def cost_by_iteration(spark: SparkSession, folder: str, dim: int = DIM) -> DataFrame:
     """Within-canopy L1 cost of the valid points against each stored iteration."""
-    pts, iters = _points_per_iteration(spark, folder)
-    aggs = []
-    for t in iters:
-        aggs += [
-            F.count(F.col(f"c{t}")).alias(f"a{t}"),
-            F.count_if(F.col(f"c{t}").isNull()).alias(f"u{t}"),
-            F.sum(f"d{t}").alias(f"s{t}"),
-        ]
-    per = pts.agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(t).cast("int").alias("iteration"),
-                F.col(f"a{t}").cast("long").alias("assigned"),
-                F.col(f"u{t}").cast("long").alias("unassigned"),
-                F.col(f"s{t}").alias("cost"),
-            )
-            for t in iters
-        ]
+    history = _iterations(spark, folder)
+    placed = F.col("to_centroid").isNotNull()
+    sums = _steps(spark, folder, history, dim).groupBy("iteration").agg(
+        F.sum(F.when(placed, F.col("n"))).alias("assigned"),
+        F.sum(F.when(~placed, F.col("n"))).alias("unassigned"),
+        F.sum(F.when(placed, F.col("dist"))).alias("cost"),
     )
-    out = per.select(F.explode(rows).alias("r")).select("r.*")
-    return out.withColumn("mean_cost", F.col("cost") / F.col("assigned"))
-
-
-def assignment_flows(spark: SparkSession, folder: str) -> DataFrame:
-    """Points moving from one centroid to another between stored iterations."""
-    pts, iters = _points_per_iteration(spark, folder)
-    pairs = [(a, b) for a, b in zip(iters, iters[1:]) if b >= 1]
-    steps = F.array(
-        *[
-            F.struct(
-                F.lit(b).cast("int").alias("iteration"),
-                F.col(f"c{a}").alias("from_centroid"),
-                F.col(f"c{b}").alias("to_centroid"),
-            )
-            for a, b in pairs
-        ]
+    stored = spark.createDataFrame([(t,) for t in history], "iteration int")
+    return stored.join(sums, "iteration", "left").select(
+        "iteration",
+        F.coalesce("assigned", F.lit(0)).cast("long").alias("assigned"),
+        F.coalesce("unassigned", F.lit(0)).cast("long").alias("unassigned"),
+        "cost",
+        (F.col("cost") / F.col("assigned")).alias("mean_cost"),
     )
-    flat = pts.select("canopy_id", F.explode(steps).alias("s")).select("canopy_id", "s.*")
-    return flat.groupBy("iteration", "canopy_id", "from_centroid", "to_centroid").agg(
-        F.count(F.lit(1)).cast("long").alias("points")
-    ).select(
-        "iteration", F.col("canopy_id").cast("int"), F.col("from_centroid").cast("int"),
-        F.col("to_centroid").cast("int"), "points",
+
+
+def assignment_flows(spark: SparkSession, folder: str, dim: int = DIM) -> DataFrame:
+    """Points moving from one centroid to another between consecutive iterations.
+
+    Where the iteration before is not stored, all points come from null."""
+    steps = _steps(spark, folder, _iterations(spark, folder), dim).filter(F.col("iteration") >= 1)
+    return steps.groupBy("iteration", "canopy_id", "from_centroid", "to_centroid").agg(
+        F.sum("n").cast("long").alias("points")
     )

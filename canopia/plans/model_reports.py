@@ -298,11 +298,13 @@ def center_distances(spark: SparkSession, folder: str, dim: int = DIM) -> DataFr
 def nearest_to_leaders(spark: SparkSession, folder: str, n: int = 20, dim: int = DIM) -> DataFrame:
     """The twenty valid points nearest to each stored canopy centre.
 
-    The ``row_number`` filter runs as a partial group limit in each task, so
+    The kernel already drops pairs that cannot be among the n nearest; the
+    ``row_number`` filter then runs as a partial group limit in each task, so
     only n rows per canopy and task reach the shuffle.
     """
     can = CenterSet.from_df(saved_canopies(spark, folder), "canopy_id", "center", limit=MODEL_ROWS, what="canopy table")
-    d = all_distances(read_points(spark, folder).select("point_id", "name", "features"), can, dim, ["point_id", "name"])
+    points = read_points(spark, folder).select("point_id", "name", "features")
+    d = all_distances(points, can, dim, ["point_id", "name"], nearest=n)
     w = Window.partitionBy("canopy_id").orderBy(F.col("distance").asc(), F.col("point_id").asc())
     return (
         d.withColumn("rank", F.row_number().over(w))
@@ -337,11 +339,9 @@ def model_leader_check(spark: SparkSession, folder: str) -> DataFrame:
     pts = (
         stock_vectors(spark, folder)
         .join(leaders, "point_id", "left_semi")
-        .select(F.col("point_id").alias("leader_id"), "name", "features")
+        .select(F.col("point_id").alias("leader_id"), "name", "features", F.lit(True).alias("_found"))
     )
     j = can.join(pts, "leader_id", "left")
-    matched = pts.select("leader_id", F.lit(True).alias("_found"))
-    j = j.join(matched.dropDuplicates(["leader_id"]), "leader_id", "left")
     same = F.coalesce(F.col("features") == F.col("center"), F.lit(False))
     return j.select(
         F.col("canopy_id").cast("int"),

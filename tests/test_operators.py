@@ -16,6 +16,7 @@ from canopia.operators.kmeans import (
     moved_first_diff,
     movement,
 )
+from canopia.operators.nearest import centroid_steps
 from canopia.operators.seeding import allocate_centroids, prune_canopies, seed_centroids
 from canopia.plans.clustering import canopy_stage, cluster_points
 from canopia.sources.vector_text import ingest
@@ -204,3 +205,18 @@ def test_text_round_trip(spark, tmp_path):
         back[name] = ([float(x) for x in values.strip("[]").split(", ")], int(cluster))
         assert "e" not in values.lower()
     assert back == {f"S{i}": (v, i + 1) for i, v in enumerate(vals)}
+
+
+def test_centroid_steps_start_from_null_behind_a_gap(spark):
+    points = spark.createDataFrame([([0.0],), ([1.0],), ([9.0],), ([100.0],)], "features array<double>")
+    canopies = CenterSet((1, 2), ((0.0,), (100.0,)))
+    first = CenterSet((1, 2), ((0.0,), (9.0,)), (1, 1))
+    later = CenterSet((2, 3), ((5.0,), (90.0,)), (1, 2))
+    rows = centroid_steps(points, canopies, {0: first, 1: later, 3: later}, 1).groupBy(
+        "iteration", "canopy_id", "from_centroid", "to_centroid"
+    ).agg(F.sum("n"), F.sum("dist")).collect()
+    assert {tuple(r) for r in rows} == {
+        (0, 1, None, 1, 2, 1.0), (0, 1, None, 2, 1, 0.0), (0, 2, None, None, 1, 0.0),
+        (1, 1, 1, 2, 2, 9.0), (1, 1, 2, 2, 1, 4.0), (1, 2, None, 3, 1, 10.0),
+        (3, 1, None, 2, 3, 13.0), (3, 2, None, 3, 1, 10.0),
+    }
