@@ -11,10 +11,12 @@ document is described by the mean and the highest evidence of its words, and a
 logistic curve, fitted on labelled documents whose words were not counted,
 turns these into a probability.
 
-Class counts come from a bounded sample of labelled documents (``sample_rows``),
-the shared backoff counts from all documents, labelled or not. Counts go into a fixed number of hashed slots per length of sequence, so the
-model has a bounded size, however many documents are counted. Null texts count
-as empty.
+All labelled documents but those set aside for the curve are counted, and the
+shared backoff counts cover all documents, labelled or not. Counts are Spark
+tables keyed by the 64-bit hash of a sequence, so they grow with the data and no
+two sequences share a count. Every distinct word is scored once, by joins with
+these tables. Workers look up the most common words in a broadcast table of
+bounded size; the others are joined. Null texts count as empty.
 """
 
 from __future__ import annotations
@@ -23,58 +25,55 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canopia.llm import logistic
+from canopia.llm.byte_bpe import gather
 from canopia.llm.storage import map_batches, stored
 from canopia.llm.words import ALNUM, Words, mix, slices, split, word_hashes
 
 ORDER = 6
-SLOT_BITS = 19
 DISCOUNT = 0.75
+#: At most this many words are looked up in a broadcast table.
+MOST_COMMON = 1 << 20
+#: Word beginnings of up to this length, mark included, are few and very common.
+SHORT = 3
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Letters:
     """Letters of some words, each word between a start and an end mark."""
 
-    def __init__(self, words: Words, chosen: np.ndarray):
-        sizes = words.ends[chosen] - words.starts[chosen]
+    def __init__(self, words: Words):
+        sizes = words.ends - words.starts
         self.firsts = np.cumsum(sizes + 2) - (sizes + 2)
         self.sizes = sizes + 2
         self.place = np.arange(self.sizes.sum()) - np.repeat(self.firsts, self.sizes)
         letters = np.ones(len(self.place), dtype=np.uint64)
         inner = (self.place > 0) & (self.place < np.repeat(self.sizes, self.sizes) - 1)
-        source = np.repeat(words.starts[chosen] - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
-        letters[inner] = words.data[source]
+        letters[inner] = gather(words.data, words.starts, sizes)
         letters[self.firsts + self.sizes - 1] = 2
         self.letters = letters
 
-    def slots(self) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """Per length: slots of the sequences that end at each letter, of their beginnings and of their ends."""
-        sums = mix(self.letters * _FACTOR)
-        before = (sums >> np.uint64(64 - SLOT_BITS)).astype(np.int32)
+    def sequences(self) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """Per length: hashes of the sequences that end at each letter, of their beginnings and of their ends."""
+        before = mix(self.letters * _FACTOR)
         for n in range(2, ORDER + 1):
-            longer = np.zeros_like(sums)
-            longer[1:] = mix(sums[:-1] * _FACTOR + self.letters[1:])
-            now = (longer >> np.uint64(64 - SLOT_BITS)).astype(np.int32)
-            context = np.zeros_like(before)
+            now, context = np.zeros_like(before), np.zeros_like(before)
+            now[1:] = mix(before[:-1] * _FACTOR + self.letters[1:])
             context[1:] = before[:-1]
             yield n, now, context, before
-            sums, before = longer, now
+            before = now
 
 
-def count_sequences(docs: DataFrame) -> DataFrame:
-    """``n, slot, context, ending, toxic, ordinary``: in how many words of how many documents a sequence occurs.
+def count_words(docs: DataFrame) -> DataFrame:
+    """``word, docs, toxic, ordinary``: in how many documents a word occurs, and in how many of each class.
 
-    Documents whose ``toxic`` is null add sequences, with counts of 0.
+    Documents whose ``toxic`` is null count for neither class.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((ORDER + 1, 2, 1 << SLOT_BITS), dtype=np.float32)
-        seen = np.zeros((ORDER + 1, 1 << SLOT_BITS), dtype=bool)
-        parts = np.zeros((ORDER + 1, 2, 1 << SLOT_BITS), dtype=np.int32)
         for batch in slices(batches, "text", 8 << 20):
             words = split(batch.column("text"), ALNUM)
             hashes, sizes = word_hashes(words), np.diff(words.bounds)
@@ -83,104 +82,166 @@ def count_sequences(docs: DataFrame) -> DataFrame:
             _, once = np.unique(mix(hashes + text.astype(np.uint64) * _FACTOR), return_index=True)
             label = batch.column("toxic").fill_null(-1).to_numpy(zero_copy_only=False)[text[once]]
             _, first, group = np.unique(hashes[once], return_index=True, return_inverse=True)
-            both = [np.bincount(group, weights=w, minlength=len(first)) for w in (label == 1, label == 0)]
-            letters = Letters(words, once[first])
-            for n, now, context, ending in letters.slots():
-                whole = letters.place >= n - 1
-                for k in range(2):
-                    weights = np.repeat(both[k], letters.sizes)[whole]
-                    counts[n, k] += np.bincount(now[whole], weights=weights, minlength=1 << SLOT_BITS)
-                seen[n, now[whole]] = True
-                parts[n, 0, now[whole]], parts[n, 1, now[whole]] = context[whole], ending[whole]
-        for n in range(2, ORDER + 1):
-            slot = np.flatnonzero(seen[n])
-            columns = [np.full(len(slot), n, np.int32), slot.astype(np.int32), *parts[n][:, slot], *counts[n][:, slot].astype(np.float64)]
-            names = ["n", "slot", "context", "ending", "toxic", "ordinary"]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
+            counts = [np.bincount(group, weights=w, minlength=len(first)) for w in (label > -2, label == 1, label == 0)]
+            starts, sizes = words.starts[once[first]], (words.ends - words.starts)[once[first]]
+            ends = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()).buffers()[1]
+            names = pa.StringArray.from_buffers(len(first), ends, pa.py_buffer(gather(words.data, starts, sizes)))
+            columns = [names, *(pa.array(c.astype(np.int64)) for c in counts)]
+            yield pa.RecordBatch.from_arrays(columns, ["word", "docs", "toxic", "ordinary"])
 
     docs = docs.select("text", F.col("toxic").cast("int"))
-    schema = "n int, slot int, context int, ending int, toxic double, ordinary double"
-    return map_batches(docs, run, schema).groupBy("n", "slot").agg(
-        F.min("context").alias("context"), F.min("ending").alias("ending"), F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")
-    )
+    found = map_batches(docs, run, "word string, docs long, toxic long, ordinary long")
+    return found.groupBy("word").agg(*(F.sum(name).alias(name) for name in ("docs", "toxic", "ordinary")))
 
 
-class Discounted:
-    """Discounted counts of sequences, and how much each context leaves to the backoff."""
+def count_sequences(words: DataFrame) -> DataFrame:
+    """``seq, n, opens, context, ending, toxic, ordinary``: how often a sequence of ``n`` letters occurs in each class.
 
-    def __init__(self, slot: np.ndarray, context: np.ndarray, count: np.ndarray):
-        total = np.bincount(context, weights=count, minlength=1 << SLOT_BITS)
-        kinds = np.bincount(context, weights=count > 0, minlength=1 << SLOT_BITS)
-        total = np.maximum(total, 1)
-        self.kept = np.zeros(1 << SLOT_BITS, dtype=np.float16)  # half precision halves the broadcast
-        self.kept[slot] = np.maximum(count - DISCOUNT, 0) / total[context]
-        self.rest = np.clip(np.where(kinds > 0, DISCOUNT * kinds / total, 1), 1e-6, 1).astype(np.float16)
+    ``opens`` tells whether it starts a word, ``context`` is the sequence
+    without its last letter and ``ending`` that without its first.
+    """
 
-    def predict(self, slot: np.ndarray, context: np.ndarray, backoff: np.ndarray) -> np.ndarray:
-        return self.kept[slot] + self.rest[context] * backoff
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "word"):
+            letters = Letters(split(batch.column("word"), ALNUM))
+            both = [np.repeat(batch.column(name).to_numpy(), letters.sizes) for name in ("toxic", "ordinary")]
+            for n, now, context, ending in letters.sequences():
+                whole = np.flatnonzero(letters.place >= n - 1)
+                seq, first, group = np.unique(now[whole], return_index=True, return_inverse=True)
+                first = whole[first]
+                counts = [np.bincount(group, weights=w[whole], minlength=len(seq)).astype(np.int64) for w in both]
+                hashes = [x.astype(np.int64) for x in (seq, context[first], ending[first])]
+                columns = [hashes[0], np.full(len(seq), n, np.int32), letters.place[first] == n - 1, *hashes[1:], *counts]
+                names = ["seq", "n", "opens", "context", "ending", "toxic", "ordinary"]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
+
+    schema = "seq long, n int, opens boolean, context long, ending long, toxic long, ordinary long"
+    same = [F.first(name).alias(name) for name in ("n", "opens", "context", "ending")]
+    found = map_batches(words.select("word", "toxic", "ordinary"), run, schema)
+    return found.groupBy("seq").agg(*same, F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
+
+
+def sequence_evidence(counts: DataFrame) -> DataFrame:
+    """``seq, n, evidence``: difference of the log-likelihoods of a sequence's last letter.
+
+    Only for the longest sequence known at a letter: ``ORDER`` letters, or all
+    since the start of the word.
+    """
+    kinds = ("toxic", "ordinary", "around")
+    around = counts.groupBy(F.col("ending").alias("seq")).agg(F.count("*").alias("around"))
+    counts = stored(counts.join(around, "seq", "left").fillna(0, ["around"]), "letter-counts")
+    totals = [F.sum(k).alias(f"{k}_total") for k in kinds] + [F.count_if(F.col(k) > 0).alias(f"{k}_kinds") for k in kinds]
+    facts = stored(counts.join(counts.groupBy("context").agg(*totals), "context"), "letter-contexts")
+
+    def predict(kind: str, backoff: Column) -> Column:
+        """Discounted share of the sequence in its context, and what the context leaves to the backoff."""
+        total = F.greatest(F.col(f"{kind}_total"), F.lit(1))
+        rest = F.when(F.col(f"{kind}_kinds") > 0, DISCOUNT * F.col(f"{kind}_kinds") / total).otherwise(1.0)
+        return F.greatest(F.col(kind) - DISCOUNT, F.lit(0.0)) / total + F.least(F.greatest(rest, F.lit(1e-6)), F.lit(1.0)) * backoff
+
+    out = shorter = None
+    for n in range(2, ORDER + 1):
+        level = facts.where(F.col("n") == n)
+        if shorter is None:
+            level = level.withColumn("backoff", F.lit(1 / 64))
+        else:
+            level = level.join(shorter.select(F.col("seq").alias("ending"), F.col("shared").alias("backoff")), "ending")
+        backoff = F.col("backoff")
+        evidence = F.log(predict("toxic", backoff)) - F.log(predict("ordinary", backoff))
+        level = level.select("seq", "n", "opens", predict("around", backoff).alias("shared"), evidence.alias("evidence"))
+        shorter = stored(level, f"letters-{n}")
+        top = (shorter if n == ORDER else shorter.where("opens")).select("seq", "n", "evidence")
+        out = top if out is None else out.union(top)
+    return out
+
+
+def word_evidence(words: DataFrame) -> DataFrame:
+    """``word, docs, evidence``: hash of each word, its documents, and its mean evidence per letter."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "word"):
+            found = split(batch.column("word"), ALNUM)
+            letters = Letters(found)
+            word = np.repeat(word_hashes(found).astype(np.int64), letters.sizes)
+            for n, now, _, _ in letters.sequences():
+                top = letters.place >= n - 1 if n == ORDER else letters.place == n - 1
+                columns = [word[top], now[top].astype(np.int64), np.full(top.sum(), n, np.int32)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["word", "seq", "n"])
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "word"):
+            hashes = word_hashes(split(batch.column("word"), ALNUM)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes), batch.column("docs")], ["word", "docs"])
+
+    known = sequence_evidence(count_sequences(words))
+    asked = map_batches(words.select("word"), run, "word long, seq long, n int")
+    short, long = (
+        asked.where(side).select("word", "seq").join(mark(known.where(side).select("seq", "evidence")), "seq")
+        for side, mark in ((F.col("n") <= SHORT, F.broadcast), (F.col("n") > SHORT, lambda table: table))
+    )
+    found = short.union(long).groupBy("word").agg(F.avg("evidence").alias("evidence"))
+    return map_batches(words.select("word", "docs"), name, "word long, docs long").join(found, "word")
 
-class LetterModel:
-    """Both classes' models, built from the table of counts."""
 
-    def __init__(self, counts: pa.Table):
-        column = {name: counts.column(name).to_numpy() for name in counts.column_names}
-        self.toxic, self.ordinary, self.shared = {}, {}, {}
-        for n in range(2, ORDER + 1):
-            slot, context, toxic, ordinary = (column[x][column["n"] == n] for x in ("slot", "context", "toxic", "ordinary"))
-            self.toxic[n] = Discounted(slot, context, toxic)
-            self.ordinary[n] = Discounted(slot, context, ordinary)
-            surroundings = np.bincount(column["ending"][column["n"] == n + 1], minlength=1 << SLOT_BITS)[slot]
-            self.shared[n] = Discounted(slot, context, surroundings.astype(np.float64))
-
-    def evidence(self, letters: Letters) -> np.ndarray:
-        """Difference of the log-likelihoods of each word, per letter."""
-        backoff = np.full(len(letters.letters), 1 / 64, dtype=np.float32)
-        toxic, ordinary = backoff.copy(), backoff.copy()
-        for n, now, context, _ in letters.slots():
-            # the longest sequence known at a letter: ORDER letters, or all since the start of the word
-            top = np.flatnonzero(letters.place >= n - 1 if n == ORDER else letters.place == n - 1)
-            toxic[top] = self.toxic[n].predict(now[top], context[top], backoff[top])
-            ordinary[top] = self.ordinary[n].predict(now[top], context[top], backoff[top])
-            if n < ORDER:
-                inner = np.flatnonzero(letters.place >= n)
-                backoff[inner] = self.shared[n].predict(now[inner], context[inner], backoff[inner])
-        ratio = np.log(toxic) - np.log(ordinary)
-        return np.add.reduceat(ratio, letters.firsts) / (letters.sizes - 1) if len(ratio) else ratio
-
-
-def describe(docs: DataFrame, model: LetterModel) -> DataFrame:
+def describe(docs: DataFrame, evidence: DataFrame) -> DataFrame:
     """``doc_id, mean, most``: mean and highest evidence of each document's words, 0 without words."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    level = F.floor(F.log2("docs"))
+    least, held = 64, 0
+    for row in sorted(evidence.groupBy(level.alias("level")).count().collect(), reverse=True):
+        held += row["count"]
+        if held > MOST_COMMON:
+            break
+        least = row.level
+    common = evidence.where(level >= least).select("word", "evidence").toArrow()
+    keys, values = common.column("word").to_numpy(), common.column("evidence").to_numpy().astype(np.float32)
+    order = np.argsort(keys)
+    # an entry behind the last, so that every search ends at one
+    table = np.append(keys[order], np.int64(2**63 - 1)), np.append(values[order], np.float32(np.nan))
+    shared = docs.sparkSession.sparkContext.broadcast(table)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, values = shared.value
         for batch in slices(batches, "text", 8 << 20):
             words = split(batch.column("text"), ALNUM)
-            _, first, group = np.unique(word_hashes(words), return_index=True, return_inverse=True)
-            found = np.append(shared.value.evidence(Letters(words, first))[group], 0)
-            sizes = np.diff(words.bounds)
-            mean = np.diff(np.concatenate([[0], np.cumsum(found)])[words.bounds]) / np.maximum(sizes, 1)
-            most = np.where(sizes > 0, np.maximum.reduceat(found, words.bounds[:-1]), 0)
-            columns = [batch.column("doc_id"), pa.array(mean), pa.array(most)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "mean", "most"])
-
-    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), run, "doc_id long, mean double, most double")
+            own, group = np.unique(word_hashes(words).astype(np.int64), return_inverse=True)
+            at, sizes = np.searchsorted(keys, own), np.diff(words.bounds)
+            found = np.where(keys[at] == own, values[at], np.nan)[group].astype(np.float64)
+            total = np.diff(np.concatenate([[0], np.cumsum(np.nan_to_num(found))])[words.bounds])
+            highest = np.append(np.where(np.isnan(found), -np.inf, found), 0)
+            most = np.where(sizes > 0, np.maximum.reduceat(highest, words.bounds[:-1]), 0)
+            open_ = np.isnan(found)
+            pairs = np.repeat(np.arange(len(sizes)), sizes)[open_] * max(1, len(own)) + group[open_]
+            pairs, n = np.unique(pairs, return_counts=True)
+            text, word = np.divmod(pairs, max(1, len(own)))
+            rare = pa.StructArray.from_arrays([pa.array(own[word]), pa.array(n.astype(np.int64))], ["word", "n"])
+            rare = pa.ListArray.from_arrays(pa.array(np.searchsorted(text, np.arange(len(sizes) + 1)), pa.int32()), rare)
+            columns = [batch.column("row"), batch.column("doc_id"), pa.array(sizes.astype(np.int64)), pa.array(total), pa.array(most), rare]
+            yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "size", "total", "most", "rare"])
+
+    docs = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
+    schema = "row long, doc_id long, size long, total double, most double, rare array<struct<word:long,n:long>>"
+    found = stored(map_batches(docs, run, schema), "common-evidence")
+    rare = found.select("row", F.inline("rare")).join(evidence.where(level < least), "word")
+    rare = rare.groupBy("row").agg(F.sum(F.col("n") * F.col("evidence")).alias("more"), F.max("evidence").alias("top"))
+    mean = (F.col("total") + F.coalesce("more", F.lit(0.0))) / F.greatest("size", F.lit(1))
+    return found.join(rare, "row", "left").select("doc_id", mean.alias("mean"), F.greatest("most", "top").alias("most"))
 
 
 def score(docs: DataFrame, labels: DataFrame, sample_rows: int = 200_000) -> DataFrame:
     """``doc_id, score``: probability that a document is toxic, for every row of ``docs``.
 
-    ``labels`` has ``doc_id, toxic``; up to ``sample_rows`` of them are used, those
-    whose ids have the smallest hashes. A quarter of these fits the final curve.
+    ``labels`` has ``doc_id, toxic``. A quarter of them is set aside for the
+    final curve, which is fitted on up to ``sample_rows`` of these, those whose
+    ids have the smallest hashes; the words of all others are counted.
     """
     labels = labels.where("toxic is not null and doc_id is not null").select(F.col("doc_id").cast("long"), "toxic").dropDuplicates(["doc_id"])
-    labels = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
     aside = F.crc32(F.hex("doc_id")) % 4 == 0
-    counted = docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(labels.where(~aside)), "doc_id", "left")
-    model = LetterModel(count_sequences(counted).toArrow())
-    described = stored(describe(docs, model), "toxicity-evidence")
-    known = described.join(labels.where(aside), "doc_id")
-    known = np.array([(r.mean, r.most, r.toxic) for r in known.collect()], dtype=np.float64).reshape(-1, 3)
+    counted = docs.select(F.col("doc_id").cast("long"), "text").join(labels.where(~aside), "doc_id", "left")
+    words = stored(count_words(counted), "words")
+    described = stored(describe(docs, stored(word_evidence(words), "word-evidence")), "toxicity-evidence")
+    sample = labels.where(aside).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
+    known = described.join(sample, "doc_id").select("mean", "most", F.col("toxic").cast("double")).toArrow()
+    known = np.column_stack([column.to_numpy() for column in known.columns])
     curve = logistic.fit(known[:, :2], known[:, 2])
     odds = F.lit(curve.bias) + F.col("mean") * float(curve.weights[0]) + F.col("most") * float(curve.weights[1])
     return described.select("doc_id", (1 / (1 + F.exp(-odds))).alias("score"))

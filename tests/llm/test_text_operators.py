@@ -149,6 +149,19 @@ def test_labels_are_learnt(spark, odd):
     assert all(0 <= s <= 1 for s in scores.values())
 
 
+@pytest.mark.parametrize("most_common", [1 << 20, 20])
+def test_all_labelled_documents_teach_toxic_words(spark, monkeypatch, most_common):
+    monkeypatch.setattr(toxicity, "MOST_COMMON", most_common)
+    # made-up insults, each in five documents only
+    insults = ["".join(random.Random(k).choices("zgxkvqwjpfy", k=9)) for k in range(48)]
+    rude = [(1000 + i, f"{prose(i, 20)} {insults[i % 48]}") for i in range(240)]
+    table = docs(spark, [(i, prose(i, 20)) for i in range(400)] + rude)
+    labels = table.where("doc_id % 5 > 0").select("doc_id", (F.col("doc_id") >= 1000).cast("int").alias("toxic"))
+    scores = {r.doc_id: r.score for r in toxicity.score(table, labels, sample_rows=24).collect()}
+    assert len(scores) == 640
+    assert all((score > 0.5) == (i >= 1000) for i, score in scores.items())
+
+
 def test_empty_tables(spark):
     none = docs(spark, [(1, "x")]).where("false")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
