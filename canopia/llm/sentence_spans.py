@@ -2,7 +2,9 @@
 
 From every sentence starts one run: the fewest consecutive sentences that reach
 a given number of sentences and of words. Runs with equal words, whatever their
-case and punctuation, have equal hashes. A Spark join over all documents finds
+case and punctuation, have equal hashes. Passages without two whole sentences are
+covered by runs of stretches, which begin at words chosen by their hash, so that
+copies are cut alike wherever they stand. A Spark join over all documents finds
 repeated runs. The occurrence with the smallest (doc_id, position) stays; the
 sentences of all others are removed.
 
@@ -26,6 +28,8 @@ from canopia.llm.words import ALNUM, range_hashes, slices, split, word_hashes
 
 #: A run with at least one in this many of all occurrences is common; so there are at most this many.
 MOST_COMMON = 1000
+#: A stretch begins at least once in so many words.
+WINDOW = 16
 
 _STOP = np.zeros(256, dtype=bool)
 _STOP[[ord(c) for c in ".!?"]] = True
@@ -47,34 +51,64 @@ def sentence_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(stop)
 
 
+def stretch_starts(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """First words of stretches: those of all texts, and of every ``WINDOW`` words in a row that with the least hash."""
+    n = max(0, len(hashes) - WINDOW + 1)
+    window = np.arange(n)
+    least, at = hashes[:n].copy(), window.copy()
+    for k in range(1, WINDOW if n else 1):
+        less = hashes[k : k + n] < least
+        least[less], at[less] = hashes[k : k + n][less], window[less] + k
+    at = at[window + WINDOW <= bounds[np.searchsorted(bounds, window, "right")]]  # a window lies in one text
+    at = np.unique(at)
+    at = at[(at > 0) & (hashes[at] != hashes[at - 1])]  # one word repeated many times is one stretch
+    return np.union1d(at, bounds[:-1][np.diff(bounds) > 0])
+
+
 def sentence_runs(docs: DataFrame, sentences: int, words: int) -> DataFrame:
-    """``doc_id, text_id, key, start, stop``: hash and byte range of the run from every sentence."""
+    """``doc_id, text_id, key, start, stop``: hash and byte range of the run from every sentence and stretch.
+
+    A run of stretches has at least ``words`` words. One more reaches to the end of each text.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             found = split(batch.column("text"), ALNUM)
+            hashes = word_hashes(found)
+
+            def rows(starts: np.ndarray, first: np.ndarray, least: int, kind: int) -> Iterator[pa.RecordBatch]:
+                """Runs of at least ``least`` parts; the last entry of both arrays ends the last part."""
+                text = np.searchsorted(found.bounds, first[:-1], "right") - 1
+                until = np.searchsorted(first, found.bounds[text + 1])  # first part of the next text
+                begin = np.arange(len(first) - 1)
+                end = np.maximum(begin + least, np.searchsorted(first, first[:-1] + words))
+                ok = end <= until
+                begin, end, text, until = begin[ok], end[ok], text[ok], until[ok]
+                last = np.append(text[1:] != text[:-1], True)[: len(text)] & (end < until)
+                for a, b, k in ((begin, end, text), (begin[last], until[last], text[last])):
+                    # runs of sentences and of stretches begin at different bytes, so they must not match each other
+                    keys = range_hashes(hashes, first[a], first[b]) ^ np.uint64(kind)
+                    stop = np.minimum(starts[b], found.offsets[k + 1])
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            batch.column("doc_id").take(pa.array(k)),
+                            batch.column("text_id").take(pa.array(k)),
+                            pa.array(keys.astype(np.int64)),
+                            pa.array((starts[a] - found.offsets[k]).astype(np.int64)),
+                            pa.array((stop - found.offsets[k]).astype(np.int64)),
+                        ],
+                        ["doc_id", "text_id", "key", "start", "stop"],
+                    )
+
             starts = sentence_starts(found.data, found.offsets)
             first = np.searchsorted(found.starts, starts)  # first word of each sentence
             filled = np.concatenate([first[1:] > first[:-1], [True]]) if len(first) else first.astype(bool)
-            starts, first = starts[filled], first[filled]  # the last entry ends the last sentence
-            text = np.searchsorted(found.bounds, first[:-1], "right") - 1
-            until = np.searchsorted(first, found.bounds[text + 1])  # first sentence of the next text
-            begin = np.arange(len(first) - 1)
-            end = np.maximum(begin + sentences, np.searchsorted(first, first[:-1] + words))
-            ok = end <= until
-            begin, end, text = begin[ok], end[ok], text[ok]
-            keys = range_hashes(word_hashes(found), first[begin], first[end])
-            stop = np.minimum(starts[end], found.offsets[text + 1])
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id").take(pa.array(text)),
-                    batch.column("text_id").take(pa.array(text)),
-                    pa.array(keys.astype(np.int64)),
-                    pa.array((starts[begin] - found.offsets[text]).astype(np.int64)),
-                    pa.array((stop - found.offsets[text]).astype(np.int64)),
-                ],
-                ["doc_id", "text_id", "key", "start", "stop"],
-            )
+            yield from rows(starts[filled], first[filled], sentences, 0)
+            first = stretch_starts(hashes, found.bounds)
+            starts = found.starts[first]
+            opening = np.isin(first, found.bounds)
+            starts[opening] = found.offsets[np.searchsorted(found.bounds, first[opening], "right") - 1]
+            yield from rows(np.append(starts, len(found.data)), np.append(first, len(hashes)), 1, 1)
 
     docs = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_id"), "text")
     return map_batches(docs, run, "doc_id long, text_id long, key long, start long, stop long")

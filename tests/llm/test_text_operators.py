@@ -102,6 +102,17 @@ def test_repeated_passages_go_from_all_but_the_first(spark, odd, monkeypatch, mo
     assert sentence_spans.remove_repeats(odd).count() == odd.count()
 
 
+def test_passages_without_whole_sentences_go(spark):
+    passage, plain = prose(40, 60).replace(".", ""), prose(41, 200).replace(".", "")
+    within = f"{prose(42, 30)} {passage} {prose(43, 30)}"
+    own = [(40, f"{prose(44, 30)} {passage} {prose(45, 30)}"), (41, within), (42, plain), (43, plain), (44, prose(46, 80))]
+    rows = {r.doc_id: r for r in sentence_spans.remove_repeats(docs(spark, own)).collect()}
+    assert rows[40].n_removed == rows[42].n_removed == rows[44].n_removed == 0
+    assert rows[43].text == ""
+    gone = set(within.split()) - set(rows[41].text.split())
+    assert gone <= set(passage.split()) and rows[41].n_removed > len(passage) / 4
+
+
 def test_near_duplicates_equal_brute_force(spark, odd):
     rng, rows = random.Random(6), []
     for base in range(12):
