@@ -126,7 +126,7 @@ class Codec:
     """Encodes texts, with caches that start anew when they hold ``cached`` words.
 
     The split pattern never joins characters across a single space between two
-    other characters, but for the space itself, which starts the next piece. So
+    visible ones, but for the space itself, which starts the next piece. So
     texts are first cut at such spaces, and the slower pattern runs once for
     every distinct word.
     """
@@ -154,7 +154,7 @@ class Codec:
         number = self.words.__getitem__
         numbers = []
         for text in texts:
-            first, *rest = self.lone_space.split(text) if "  " in text else text.split(" ")
+            first, *rest = self.lone_space.split(text)
             numbers += [np.array([number((first,))]), np.fromiter(map(number, rest), dtype=np.int64, count=len(rest))]
         new = self.words.take()
         # a tuple marks the first word of a text, which has no space before it
