@@ -2,9 +2,9 @@
 
 Markup settles much: scripts, navigation, forms and elements whose class names
 them as adverts, notices or comments are never main text, and what a page marks
-as its article is. For everything else the site decides: subtrees of elements
+as its article is. For everything else the site decides: subtrees of block elements
 are hashed, Spark counts in how many different pages of a host each occurs, and
-subtrees found in many pages of their host are removed. Copies of a page count
+subtrees found in a large share of their host's pages are removed. Copies of a page count
 once, and the text inside a marked article is never taken for a template.
 
 Broken markup is read as browsers do in the common cases: a new block ends an
@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from canopia.llm.storage import map_batches, with_fields
+from canopia.llm.storage import map_batches, stored, with_fields
 from canopia.llm.words import slices
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -31,6 +31,8 @@ BLOCKS = frozenset(
     "form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre search section summary table tbody td tfoot th "
     "thead tr ul".split()
 )
+#: Elements that hold all of a page, and so are no templates.
+WHOLE = frozenset({"html", "body"})
 #: Elements that hold no main text wherever they stand.
 NEVER = frozenset(
     "aside button canvas dialog footer form head iframe menu nav noscript object script search select style svg "
@@ -111,7 +113,7 @@ class Page(HTMLParser):
                 return
 
     def undecided(self) -> dict[int, int]:
-        """Hash of the subtree of every element that markup leaves open; text counts without white space."""
+        """Hash of the subtree of every block element that markup leaves open; text counts without white space."""
         if any(a and not b for a, b in zip(self.article, self.aside)):
             return {}
         parts: list[list[str]] = [[tag] for tag in self.tags]
@@ -122,7 +124,7 @@ class Page(HTMLParser):
         for k in range(len(self.tags) - 1, 0, -1):  # children come after their parents
             digest = hashlib.blake2b("\0".join(parts[k]).encode("utf-8", "replace"), digest_size=8).digest()
             parts[self.parents[k]].append(digest.hex())
-            if not self.aside[k] and len(parts[k]) > 1 and self.tags[k] not in ("html", "body"):
+            if not self.aside[k] and len(parts[k]) > 1 and self.tags[k] in BLOCKS - WHOLE:
                 out[k] = int.from_bytes(digest, "big", signed=True)
         return out
 
@@ -144,32 +146,38 @@ class Page(HTMLParser):
         return "\n".join(block for block in blocks if block)
 
 
-def site_templates(pages: DataFrame, least_pages: int = 10) -> DataFrame:
-    """``host, templates``: hashes of the subtrees found in at least ``least_pages`` different pages of a host."""
+def site_templates(pages: DataFrame, least_pages: int, least_share: float) -> DataFrame:
+    """``host, templates``: hashes of the subtrees that recur on a host.
+
+    They are in at least ``least_pages`` different pages, and in at least
+    ``least_share`` of all different pages of the host.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):
             hosts, digests, keys = [], [], []
             for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
-                found = set(Page(html or "").undecided().values())
-                if found:
-                    digest = int.from_bytes(hashlib.blake2b(html.encode("utf-8"), digest_size=8).digest(), "big", signed=True)
-                    hosts += [host] * len(found)
-                    digests += [digest] * len(found)
-                    keys += found
+                html = html or ""
+                found = {None, *Page(html).undecided().values()}  # None counts the page itself
+                digest = int.from_bytes(hashlib.blake2b(html.encode("utf-8"), digest_size=8).digest(), "big", signed=True)
+                hosts += [host] * len(found)
+                digests += [digest] * len(found)
+                keys += found
             columns = [pa.array(hosts, pa.string()), pa.array(digests, pa.int64()), pa.array(keys, pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, ["host", "page", "key"])
 
     found = map_batches(pages.select("host", "html"), run, "host string, page long, key long").distinct()
-    found = found.groupBy("host", "key").count().where(F.col("count") >= least_pages)
+    found = stored(found.groupBy("host", "key").count().where(F.col("count") >= least_pages), "site-subtrees")
+    totals = found.where("key is null").select("host", F.col("count").alias("total"))
+    found = found.where("key is not null").join(totals, "host").where(F.col("count") >= least_share * F.col("total"))
     return found.groupBy("host").agg(F.collect_list("key").alias("templates"))
 
 
-def extract(pages: DataFrame, least_pages: int = 10) -> DataFrame:
+def extract(pages: DataFrame, least_pages: int = 10, least_share: float = 0.2) -> DataFrame:
     """Add ``text``, the main text of ``html``; the host is taken from ``url``, and pages without one share a host."""
     pages = pages.drop("text")
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
-    templates = site_templates(pages.select(host.alias("host"), "html"), least_pages)
+    templates = site_templates(pages.select(host.alias("host"), "html"), least_pages, least_share)
     templates = templates.withColumnsRenamed({"host": "_host", "templates": "_templates"})
     joined = pages.join(templates, host == F.col("_host"), "left").drop("_host")
 

@@ -58,6 +58,13 @@ def test_subtrees_that_a_site_repeats_go(spark):
     assert got[100] == "Only copies" and got[200] == "" and got[201] == "Welcome to this site\nStory number x"
 
 
+def test_ordinary_text_of_a_large_site_stays(spark):
+    page = "<div>Sign up here</div><p>Story {} is <b>not</b> over</p>{}"
+    rows = [(k, "http://large.example/", page.format(k, "<p>To.</p>" if k < 12 else "")) for k in range(100)]
+    got = {r.page_id: r.text for r in site_text.extract(spark.createDataFrame(rows, PAGE)).collect()}
+    assert got == {k: f"Story {k} is not over" + ("\nTo." if k < 12 else "") for k in range(100)}
+
+
 def test_vector_search_recall_ties_and_odd_vectors(spark):
     rng = np.random.default_rng(3)
     x = rng.normal(size=(3000, 24)).astype(np.float32)
