@@ -1,11 +1,11 @@
 """Main text of web pages, without the templates that a site repeats.
 
 Markup settles much: scripts, navigation, forms and elements whose class names
-them as adverts, notices or comments are never main text, and what a page marks
-as its article is. For everything else the site decides: subtrees of block elements
-are hashed, Spark counts in how many different pages of a host each occurs, and
-subtrees found in a large share of their host's pages are removed. Copies of a page count
-once, and the text inside a marked article is never taken for a template.
+them as adverts, notices or comments are never main text, and of a page that
+marks its article, only that can be. For what is left the site decides: subtrees
+of block elements are hashed, Spark counts in how many different pages of a host
+each occurs, and subtrees found in a large share of their host's pages are
+removed. Copies of a page count once.
 
 Broken markup is read as browsers do in the common cases: a new block ends an
 open paragraph, and end tags without a start are ignored. Null pages are empty.
@@ -31,8 +31,8 @@ BLOCKS = frozenset(
     "form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre search section summary table tbody td tfoot th "
     "thead tr ul".split()
 )
-#: Elements that hold all of a page, and so are no templates.
-WHOLE = frozenset({"html", "body"})
+#: Elements that hold all of a page or of its main text, and so are no templates.
+WHOLE = frozenset({"html", "body", "main", "article"})
 #: Elements that hold no main text wherever they stand.
 NEVER = frozenset(
     "aside button canvas dialog footer form head iframe menu nav noscript object script search select style svg "
@@ -114,8 +114,7 @@ class Page(HTMLParser):
 
     def undecided(self) -> dict[int, int]:
         """Hash of the subtree of every block element that markup leaves open; text counts without white space."""
-        if any(a and not b for a, b in zip(self.article, self.aside)):
-            return {}
+        marked = any(a and not b for a, b in zip(self.article, self.aside))
         parts: list[list[str]] = [[tag] for tag in self.tags]
         for element, text in self.text:
             if text and not text.isspace():
@@ -124,7 +123,7 @@ class Page(HTMLParser):
         for k in range(len(self.tags) - 1, 0, -1):  # children come after their parents
             digest = hashlib.blake2b("\0".join(parts[k]).encode("utf-8", "replace"), digest_size=8).digest()
             parts[self.parents[k]].append(digest.hex())
-            if not self.aside[k] and len(parts[k]) > 1 and self.tags[k] in BLOCKS - WHOLE:
+            if not self.aside[k] and (self.article[k] or not marked) and len(parts[k]) > 1 and self.tags[k] in BLOCKS - WHOLE:
                 out[k] = int.from_bytes(digest, "big", signed=True)
         return out
 

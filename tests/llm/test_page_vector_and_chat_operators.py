@@ -65,6 +65,13 @@ def test_ordinary_text_of_a_large_site_stays(spark):
     assert got == {k: f"Story {k} is not over" + ("\nTo." if k < 12 else "") for k in range(100)}
 
 
+def test_boxes_within_marked_articles_go(spark):
+    page = "<main><div class=x7><p>Read on in our app</p></div><article><p>Story number {}</p><p>Order now</p></article></main>"
+    rows = [(k, "http://news.example/", page.format(k)) for k in range(24)]
+    got = {r.page_id: r.text for r in site_text.extract(spark.createDataFrame(rows, PAGE)).collect()}
+    assert got == {k: f"Story number {k}" for k in range(24)}
+
+
 def test_vector_search_recall_ties_and_odd_vectors(spark):
     rng = np.random.default_rng(3)
     x = rng.normal(size=(3000, 24)).astype(np.float32)
