@@ -9,12 +9,14 @@ from canopia.llm import (
     byte_bpe,
     chat_roles,
     decontamination,
+    lexical_search,
     near_duplicates,
     quality,
     sentence_spans,
     site_text,
     toxicity,
     vector_graph,
+    vector_topk,
     warc,
 )
 from canopia.session import job_dir, run_id
@@ -110,3 +112,14 @@ def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
 def format_conversations(spark: SparkSession, folder: str) -> DataFrame:
     """All conversations in legal role order, rendered turn by turn."""
     return chat_roles.format_chat(read_table(spark, folder, "conversations"))
+
+
+def highest_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The five embeddings of largest inner product for every fiftieth one, over components in steps of 1/256."""
+    vectors = read_table(spark, folder, "embeddings")
+    return vector_topk.search(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def rank_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, weighted by how rare the shared words are."""
+    return lexical_search.rank(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
