@@ -106,14 +106,17 @@ def _whole_scores(pairs: DataFrame, entries: DataFrame, asked: DataFrame) -> Dat
 
 
 def search(
-    vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int = 256, parts: int = 2, shard_rows: int = 8192
+    vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int = 256, parts: int = 2, shard_rows: int = 8192, gathered: int = 64
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` vectors of highest score for every query but itself.
 
     ``queries`` has the columns of ``vectors``. Shards hold about
-    ``shard_rows`` distinct vectors, whatever the size of the table.
+    ``shard_rows`` distinct vectors, whatever the size of the table. The first
+    phase takes at least ``gathered`` entries per list: more of them raise the
+    cutoff, and change no result.
     """
     wanted = k + 1  # a query may find itself
+    gathered = max(gathered, wanted)
     order = Window.partitionBy("codes").orderBy("vec_id")
     entries = whole_numbers(vectors, scale).withColumn("n", F.row_number().over(order)).where(F.col("n") <= wanted)
     entries = entries.groupBy("codes").agg(F.array_sort(F.collect_list("vec_id")).alias("ids"))
@@ -123,13 +126,13 @@ def search(
     shards = entries.count() // shard_rows + 1
 
     def best(scores: np.ndarray, _) -> tuple[np.ndarray, np.ndarray]:
-        n = min(wanted, scores.shape[1])
+        n = min(gathered, scores.shape[1])
         column = np.argpartition(scores, scores.shape[1] - n, axis=1)[:, -n:]
         return np.repeat(np.arange(len(scores)), n), column.ravel()
 
     first = _local_scores(entries, asked.withColumn("share", F.lit(0).cast("long")), shards, parts, best)
     leading = Window.partitionBy("ask", "part").orderBy(F.desc("score"), "id")
-    first = first.withColumn("n", F.row_number().over(leading)).where(F.col("n") <= wanted).select("ask", "id").distinct()
+    first = first.withColumn("n", F.row_number().over(leading)).where(F.col("n") <= gathered).select("ask", "id").distinct()
     totals = _whole_scores(first, entries, asked).groupBy("ask").agg(F.sort_array(F.collect_list("score"), False).alias("totals"))
     # With fewer entries than wanted, these are all there are, and nothing may be cut off.
     cutoffs = totals.select("ask", F.coalesce(F.get("totals", F.lit(wanted - 1)), F.lit(LEAST)).alias("cutoff"))

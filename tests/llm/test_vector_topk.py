@@ -37,7 +37,7 @@ def test_every_result_is_exact(spark, parts, shard_rows):
     rows += [(300, None), (304, []), (308, [1.0, None]), (312, [float("nan")] * 7), (316, [float("inf")] * 7)]
     rows += [(320, [1.0]), (321, [-2.5]), (324, [3.0]), (None, [1.0])]
     table = spark.createDataFrame([(*row, 0, 0) for row in rows], SCHEMA)
-    got = vector_topk.search(table, table.where("vec_id % 4 = 0"), 5, parts=parts, shard_rows=shard_rows)
+    got = vector_topk.search(table, table.where("vec_id % 4 = 0"), 5, parts=parts, shard_rows=shard_rows, gathered=parts * 4)
     assert got.columns == ["query_id", "rank", "vec_id", "score"]
     assert sorted(map(tuple, got.collect())) == brute_force(rows, range(0, 400, 4), 5)
 
