@@ -29,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from canopia.llm.storage import map_batches, with_fields
+from canopia.llm.storage import map_batches, unused, with_fields
 from canopia.session import work_dir
 
 ROLES = ("system", "user", "assistant")
@@ -140,9 +140,10 @@ def format_chat(turns: DataFrame) -> DataFrame:
     """
     work_dir(turns.sparkSession)  # registers the checkpoint folder
     turns = turns.drop("new_role", "action", "inserted", "rendered")
-    keys = ["conv_id", "turn", "role", "text", "_row"]
-    dealt = turns.withColumn("_row", F.monotonically_increasing_id())
-    dealt = dealt.repartitionByRange(*keys).sortWithinPartitions(*keys).drop("_row").checkpoint()
+    row = unused(turns, "row")
+    keys = ["conv_id", "turn", "role", "text", row]
+    dealt = turns.withColumn(row, F.monotonically_increasing_id())
+    dealt = dealt.repartitionByRange(*keys).sortWithinPartitions(*keys).drop(row).checkpoint()
 
     def ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = list(batches)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canopia.llm import logistic
-from canopia.llm.storage import map_batches, with_fields
+from canopia.llm.storage import look_up, map_batches, stored, unused, with_fields
 from canopia.llm.words import VISIBLE, slices, split, text_bytes, word_hashes
 
 #: Kinds of bytes whose shares describe a text.
@@ -65,16 +65,15 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000
     return logistic.fit(forms, np.array([row.label for row in rows]))
 
 
-def evidence(docs: DataFrame, model: logistic.Logistic) -> DataFrame:
-    """Add ``log_odds`` of good quality from the text alone."""
-    docs = docs.drop("log_odds")
+def evidence(docs: DataFrame, model: logistic.Logistic, name: str = "log_odds") -> DataFrame:
+    """Add the log odds of good quality from the text alone, as column ``name``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             odds = np.clip(model.bias + form(batch.column("text")) @ model.weights, -20, 20)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(odds)], [*batch.schema.names, "log_odds"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(odds)], [*batch.schema.names, name])
 
-    return map_batches(docs, run, with_fields(docs, "log_odds double"))
+    return map_batches(docs, run, with_fields(docs, f"{name} double"))
 
 
 def _share(total: Column, n: Column, prior: Column, weight: float) -> Column:
@@ -93,17 +92,18 @@ def judge(docs: DataFrame, labels: DataFrame, site: str = "source", path: str =
     docs = docs.drop("quality_score")
     model = fit_classifier(docs, labels)
     good = 1 / (1 + F.exp(-F.col("log_odds")))
-    paths = evidence(docs.select("text", F.col(site).alias("_site"), F.col(path).alias("_path")), model)
-    paths = paths.groupBy("_site", "_path").agg(F.sum(good).alias("good"), F.count("*").alias("n"))
+    paths = evidence(docs.select("text", F.col(site).alias("site"), F.col(path).alias("path")), model)
+    paths = stored(paths.groupBy("site", "path").agg(F.sum(good).alias("good"), F.count("*").alias("n")), "site-quality")
     everything = paths.agg(F.sum("good").alias("all_good"), F.sum("n").alias("all_n"))
-    sites = paths.groupBy("_site").agg(F.sum("good").alias("site_good"), F.sum("n").alias("site_n"))
-    sites = sites.withColumnRenamed("_site", "_own").crossJoin(F.broadcast(everything))  # one row
+    sites = paths.groupBy("site").agg(F.sum("good").alias("site_good"), F.sum("n").alias("site_n"))
+    sites = sites.withColumnRenamed("site", "own").crossJoin(F.broadcast(everything))  # one row
     overall = _share(F.col("all_good"), F.col("all_n"), F.lit(0.5), 1.0)
     at_site = _share(F.col("site_good"), F.col("site_n"), overall, weight)
     at_path = _share(F.col("good"), F.col("n"), at_site, weight)
-    shift = paths.join(sites, F.col("_site").eqNullSafe(F.col("_own")))
-    shift = shift.select("_site", "_path", (_logit(at_path) - _logit(overall)).alias("_shift"))
-    here = F.col(site).eqNullSafe(F.col("_site")) & F.col(path).eqNullSafe(F.col("_path"))
-    judged = evidence(docs, model).join(shift, here, "left")
-    score = 1 / (1 + F.exp(-(F.col("log_odds") + F.coalesce("_shift", F.lit(0.0)))))
+    names = own_site, own_path, shift, odds = [unused(docs, x) for x in ("own_site", "own_path", "shift", "log_odds")]
+    shifts = paths.join(sites, F.col("site").eqNullSafe(F.col("own")))
+    shifts = shifts.select("site", "path", _logit(at_path) - _logit(overall)).toDF(*names[:3])
+    here = F.col(site).eqNullSafe(F.col(own_site)) & F.col(path).eqNullSafe(F.col(own_path))
+    judged = look_up(evidence(docs, model, odds), stored(shifts, "quality-shifts"), here)
+    score = 1 / (1 + F.exp(-(F.col(odds) + F.coalesce(shift, F.lit(0.0)))))
     return judged.select(*docs.columns, score.alias("quality_score"))

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from canopia.llm.storage import map_batches, stored, with_fields
+from canopia.llm.storage import map_batches, stored, unused, with_fields
 from canopia.llm.words import ALNUM, range_hashes, slices, split, word_hashes
 
 #: A run with at least one in this many of all occurrences is common; so there are at most this many.
@@ -125,15 +125,15 @@ def remove_repeats(docs: DataFrame, sentences: int = 2, words: int = 15) -> Data
     common = F.broadcast(shared.where(is_common))
     rare = runs.join(common, "key", "left_anti").join(shared.where(~is_common), "key")
     again = runs.join(common, "key").unionByName(rare).where(place > F.col("kept"))
-    cuts = again.groupBy("doc_id", "text_id").agg(F.collect_set(F.struct("start", "stop")).alias("_cuts"))
-    cuts = cuts.withColumnsRenamed({"doc_id": "_doc", "text_id": "_text"})
-    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_text"))
-    joined = docs.join(cuts, same, "left").drop("_doc", "_text")
+    doc, text, found = (unused(docs, name) for name in ("cut_doc", "cut_text", "cuts"))
+    cuts = again.groupBy("doc_id", "text_id").agg(F.collect_set(F.struct("start", "stop"))).toDF(doc, text, found)
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col(doc)) & (F.xxhash64("text") == F.col(text))
+    joined = docs.join(cuts, same, "left").drop(doc, text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             texts, removed = batch.column("text"), np.zeros(batch.num_rows, dtype=np.int64)
-            cuts = batch.column("_cuts").to_pylist()
+            cuts = batch.column(found).to_pylist()
             if any(cuts):
                 texts = texts.to_pylist()
                 for k, own in enumerate(cuts):
@@ -145,8 +145,8 @@ def remove_repeats(docs: DataFrame, sentences: int = 2, words: int = 15) -> Data
                         rest = b"".join([*kept, raw[at:]])
                         texts[k], removed[k] = rest.decode("utf-8"), len(raw) - len(rest)
                 texts = pa.array(texts, pa.string())
-            columns = [texts if x == "text" else batch.column(x) for x in batch.schema.names if x != "_cuts"]
-            names = [x for x in batch.schema.names if x != "_cuts"]
+            columns = [texts if x == "text" else batch.column(x) for x in batch.schema.names if x != found]
+            names = [x for x in batch.schema.names if x != found]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(removed)], [*names, "n_removed"])
 
     return map_batches(joined, run, with_fields(docs, "n_removed long"))

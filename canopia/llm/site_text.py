@@ -5,7 +5,8 @@ them as adverts, notices or comments are never main text, and of a page that
 marks its article, only that can be. For what is left the site decides: subtrees
 of block elements are hashed, Spark counts in how many different pages of a host
 each occurs, and subtrees found in a large share of their host's pages are
-removed. Copies of a page count once.
+removed. Pages with the same main text count once, and a marked article of which
+less than a quarter would stay is published again, not a template, and stays whole.
 
 Broken markup is read as browsers do in the common cases: a new block ends an
 open paragraph, and end tags without a start are ignored. Null pages are empty.
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from canopia.llm.storage import map_batches, stored, with_fields
+from canopia.llm.storage import look_up, map_batches, stored, unused, with_fields
 from canopia.llm.words import slices
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -130,6 +131,12 @@ class Page(HTMLParser):
     def main_text(self, templates: frozenset | set) -> str:
         """Blocks of main text, one per line, without subtrees whose hash is in ``templates``."""
         marked = any(a and not b for a, b in zip(self.article, self.aside))
+        if templates and marked:
+            whole, rest = self._blocks(marked, frozenset()), self._blocks(marked, templates)
+            return rest if 4 * len(rest) >= len(whole) else whole
+        return self._blocks(marked, templates)
+
+    def _blocks(self, marked: bool, templates: frozenset | set) -> str:
         hashes = self.undecided() if templates else {}
         drop = [False] * len(self.tags)
         for k in range(len(self.tags)):
@@ -156,9 +163,10 @@ def site_templates(pages: DataFrame, least_pages: int, least_share: float) -> Da
         for batch in slices(batches, "html"):
             hosts, digests, keys = [], [], []
             for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
-                html = html or ""
-                found = {None, *Page(html).undecided().values()}  # None counts the page itself
-                digest = int.from_bytes(hashlib.blake2b(html.encode("utf-8"), digest_size=8).digest(), "big", signed=True)
+                page = Page(html or "")
+                found = {None, *page.undecided().values()}  # None counts the page itself
+                text = page.main_text(frozenset()).encode("utf-8", "replace")
+                digest = int.from_bytes(hashlib.blake2b(text, digest_size=8).digest(), "big", signed=True)
                 hosts += [host] * len(found)
                 digests += [digest] * len(found)
                 keys += found
@@ -177,16 +185,17 @@ def extract(pages: DataFrame, least_pages: int = 10, least_share: float = 0.2) -
     pages = pages.drop("text")
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     templates = site_templates(pages.select(host.alias("host"), "html"), least_pages, least_share)
-    templates = templates.withColumnsRenamed({"host": "_host", "templates": "_templates"})
-    joined = pages.join(templates, host == F.col("_host"), "left").drop("_host")
+    own, found = unused(pages, "host"), unused(pages, "templates")
+    templates = stored(templates.toDF(own, found), "site-templates")
+    joined = look_up(pages, templates, host == F.col(own), F.size(found)).drop(own)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):
             texts = [
                 Page(html or "").main_text(set(keys or ()))
-                for html, keys in zip(batch.column("html").to_pylist(), batch.column("_templates").to_pylist())
+                for html, keys in zip(batch.column("html").to_pylist(), batch.column(found).to_pylist())
             ]
-            names = [name for name in batch.schema.names if name != "_templates"]
+            names = [name for name in batch.schema.names if name != found]
             yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), pa.array(texts, pa.string())], [*names, "text"])
 
     return map_batches(joined, run, with_fields(pages, "text string"))

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from canopia.operators.nearest import ship_package
 from canopia.session import job_dir, run_id
 
+#: Values of a table that may be sent to every task.
+BROADCAST_VALUES = 1 << 19
+
 
 def map_batches(df: DataFrame, run, schema) -> DataFrame:
     """``mapInArrow`` with this package importable by the workers."""
@@ -25,3 +29,25 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def with_fields(df: DataFrame, ddl: str) -> StructType:
     """The schema of ``df`` followed by the given columns."""
     return StructType([*df.schema.fields, *StructType.fromDDL(ddl).fields])
+
+
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, or the next longer one that no column of ``df`` bears."""
+    while name.lower() in {column.lower() for column in df.columns}:
+        name += "_"
+    return name
+
+
+def look_up(rows: DataFrame, facts: DataFrame, same: Column, values: Column | None = None, parts: int = 32) -> DataFrame:
+    """Left join of many rows with a stored table of one row per key, without gathering a key's rows in one task.
+
+    ``values`` counts what a row of ``facts`` holds. Up to ``BROADCAST_VALUES``
+    of these go to every task; beyond that each key is split into ``parts``.
+    """
+    held = facts.agg(F.sum(F.lit(1) if values is None else values)).first()[0] or 0
+    if held <= BROADCAST_VALUES:
+        return rows.join(F.broadcast(facts), same, "left")
+    part, other = unused(rows, "part"), unused(rows, "other_part")
+    rows = rows.withColumn(part, F.pmod(F.monotonically_increasing_id(), F.lit(parts)))
+    facts = facts.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return rows.join(facts, same & (F.col(part) == F.col(other)), "left").drop(part, other)

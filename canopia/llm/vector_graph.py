@@ -122,7 +122,8 @@ class LayeredGraph:
 
     def search(self, query: np.ndarray, breadth: int) -> np.ndarray:
         """Rows of the most similar vectors that the graph finds."""
-        query, entry = query / np.linalg.norm(query), [self.entry]
+        query = query.astype(np.float64)  # squares of very large or small components leave single precision
+        query, entry = (query / np.linalg.norm(query)).astype(np.float32), [self.entry]
         for layer in range(len(self.neighbours) - 1, 0, -1):
             entry = [self._search(query, entry, 1, layer)[0][1]]
         return np.array([k for _, k in self._search(query, entry, breadth, 0)])
