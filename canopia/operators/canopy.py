@@ -9,11 +9,11 @@ batches, checks a whole batch against the existing leaders at once and walks
 only the points that found none.
 
 The merge applies the same rule to all shards' leaders in leader_id order. It
-runs in rounds: the lowest B unresolved candidates are resolved in one task,
-and every other candidate that has a canopy in range is settled by one
-broadcast-free projection. Because every canopy found so far was created by a
-candidate with a smaller id than any unresolved one, the earliest canopy in
-range is final, so the rounds reproduce the sequential result exactly.
+runs in rounds: the lowest B open candidates are resolved at once, and every
+other candidate in range of one of the new canopies is settled by a narrow pass.
+Because every canopy found so far was created by a candidate with a smaller id
+than any open one, the earliest canopy in range is final, so the rounds reproduce
+the sequential result exactly, for any number of canopies.
 """
 
 from __future__ import annotations
@@ -26,9 +26,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from canopia.functions.vectors import MAX_CENTERS, CenterSet
+from canopia.functions.vectors import CenterSet
 from canopia.operators.nearest import first_below, l1_block, matrix, ship_package, with_first_within
-from canopia.session import collect_bounded
+from canopia.session import job_dir, run_id
 
 MERGE_BATCH = 2048
 POINTS_PER_SHARD = 1_000_000
@@ -51,7 +51,7 @@ def default_radius(points: DataFrame) -> DataFrame:
     rows with null features are counted in ``null_rows``. The radius is null
     when lengths differ.
     """
-    size = F.size("features")
+    size = F.when(F.col("features").isNotNull(), F.size("features"))  # size(null) is -1 outside ANSI mode
     agg = points.agg(
         F.count("features").alias("n"),
         F.count_if(F.col("features").isNull()).alias("null_rows"),
@@ -191,75 +191,45 @@ CANOPY_SCHEMA = T.StructType(
         T.StructField("canopy_id", T.IntegerType(), False),
         T.StructField("leader_id", T.LongType(), False),
         T.StructField("center", T.ArrayType(T.DoubleType(), True), False),
+        T.StructField("weight", T.LongType(), False),
     ]
 )
 
 
-def discover_canopies(
-    candidates: DataFrame,
-    radius: float,
-    dim: int,
-    batch: int = MERGE_BATCH,
-    max_canopies: int = MAX_CENTERS,
-) -> list[tuple[int, int, tuple[float, ...]]]:
-    """Canopy leaders of the merge, numbered 1.. in creation order.
-
-    Returns ``(canopy_id, leader_id, center)`` for each canopy. Fails when more
-    than ``max_canopies`` canopies form, since the model must stay small enough
-    to ship with every task; a larger radius then gives fewer canopies.
-    """
-    ship_package(candidates.sparkSession)
-    found: list[tuple[int, int, tuple[float, ...]]] = []
-    cands = candidates.select("leader_id", "center").withColumn("shard", F.lit(0).cast("long"))
-    kernel = first_fit_kernel(float(radius), dim, "leader_id", None)
-    while True:
-        if found:
-            cs = CenterSet(tuple(c[0] for c in found), tuple(c[2] for c in found))
-            open_ = with_first_within(cands, cs, radius, dim, "center", "_hit").filter(F.col("_hit").isNull())
-        else:
-            open_ = cands
-        head = (
-            open_.select("leader_id", "shard", F.col("center").alias("features"))
-            .orderBy("leader_id")
-            .limit(batch)
-            .repartition(1)
-            .sortWithinPartitions("leader_id")
-        )
-        leaders = head.mapInArrow(kernel, CANDIDATE_SCHEMA).select("leader_id", "center", "weight")
-        rows = collect_bounded(leaders, batch + 1, "merge batch")
-        rows = sorted(rows, key=lambda r: r["leader_id"])
-        for r in rows:
-            found.append((len(found) + 1, int(r["leader_id"]), tuple(float(v) for v in r["center"])))
-        if len(found) > max_canopies:
-            raise ValueError(
-                f"more than {max_canopies} canopies at radius {radius}; use a larger radius"
-            )
-        processed = sum(int(r["weight"]) for r in rows)
-        if processed < batch:
-            return found
-
-
-def merge_canopies(
-    candidates: DataFrame,
-    radius: float,
-    dim: int,
-    batch: int = MERGE_BATCH,
-    max_canopies: int = MAX_CENTERS,
-) -> DataFrame:
+def merge_canopies(candidates: DataFrame, radius: float, dim: int, batch: int = MERGE_BATCH) -> DataFrame:
     """Merge candidates into ``(canopy_id, leader_id, center, weight)``.
 
     Each candidate joins the earliest canopy in range (at ``radius``) and its
-    weight is added there; canopy ids count from 1 in creation order.
+    weight is added there; canopy ids count from 1 in creation order. Every
+    round turns the lowest ``batch`` open candidates into canopies and settles
+    all others that lie in range of one of these, so neither the driver nor a
+    task ever holds more than one round's canopies, however many there are.
     """
     spark = candidates.sparkSession
-    found = discover_canopies(candidates, radius, dim, batch, max_canopies)
-    cs = CenterSet(tuple(c[0] for c in found), tuple(c[2] for c in found))
-    owner = with_first_within(
-        candidates.select("leader_id", "center", "weight"), cs, radius, dim, "center", "canopy_id"
-    )
-    weights = owner.groupBy("canopy_id").agg(F.sum("weight").cast("long").alias("weight"))
-    table = spark.createDataFrame([(c[0], c[1], list(c[2])) for c in found], CANOPY_SCHEMA)
-    return (
-        table.join(F.broadcast(weights), "canopy_id", "left")
-        .select("canopy_id", "leader_id", "center", F.coalesce("weight", F.lit(0)).cast("long").alias("weight"))
-    )
+    folder = f"{job_dir(spark, 'canopy_merge')}/{run_id()}"
+    open_ = candidates.select("leader_id", "center", "weight")
+    count, written = 0, []
+    while True:
+        head = open_.orderBy("leader_id").limit(batch).collect()
+        leaders = _Leaders(dim)
+        if head:
+            x = np.array([r["center"] for r in head], dtype=np.float64)
+            first_fit(x, *(np.array([r[c] for r in head], dtype=np.int64) for c in ("leader_id", "weight")), leaders, float(radius))
+        ids = range(count + 1, count + leaders.n + 1)
+        found = list(zip(ids, leaders.ids[: leaders.n].tolist(), leaders.x[: leaders.n].tolist(), leaders.w[: leaders.n].tolist()))
+        canopies = spark.createDataFrame(found, CANOPY_SCHEMA)
+        count += leaders.n
+        last = len(head) < batch  # nothing was open but these, so their weights are whole
+        if last and not written:
+            return canopies
+        if not last:
+            block = CenterSet(tuple(ids), tuple(tuple(c[2]) for c in found))
+            with_first_within(open_, block, radius, dim, "center", "canopy_id").write.parquet(f"{folder}/settled-{len(written)}")
+            settled = spark.read.parquet(f"{folder}/settled-{len(written)}")
+            open_ = settled.where("canopy_id is null").drop("canopy_id")
+            weights = settled.where("canopy_id is not null").groupBy("canopy_id").agg(F.sum("weight").alias("weight"))
+            canopies = canopies.drop("weight").join(weights, "canopy_id")
+        written.append(f"{folder}/canopies-{len(written)}")
+        canopies.write.parquet(written[-1])
+        if last:
+            return spark.read.schema(CANOPY_SCHEMA).parquet(*written)

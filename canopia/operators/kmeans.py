@@ -12,6 +12,7 @@ assigned; each iteration shuffles one partial mean per centroid and task.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from canopia.functions.vectors import (
+    MAX_CENTERS,
     CenterSet,
     array_of,
     first_diff_moved,
@@ -27,14 +29,14 @@ from canopia.functions.vectors import (
     max_abs_diff,
     vector_mean_columns,
 )
-from canopia.operators.nearest import centroid_sums, multi_model_sums, with_nearest
+from canopia.operators.nearest import STEP_BITS, centroid_sums, multi_model_sums, with_nearest
 from canopia.session import collect_bounded
 
 DEFAULT_TOL = 1e-9
 MAX_ITER = 100
 
-# Largest partial-sum table (tasks x centroids) merged on the driver; larger
-# ones are reduced by a Spark aggregate.
+# Largest partial-sum table (tasks x centroids) sent to the driver; larger ones
+# are first added up by Spark, with the same result.
 DRIVER_MERGE_ROWS = 65_536
 
 CENTROID_SCHEMA = T.StructType(
@@ -97,6 +99,23 @@ def assign_canopy(
     return with_nearest(points, canopies, None, model_dim(canopies), features, keep_features=keep_features)
 
 
+def nearest_canopy(points: DataFrame, canopies: DataFrame, block: int = MAX_CENTERS) -> DataFrame:
+    """Add ``canopy_id`` and ``canopy_distance`` from a canopy table of any size.
+
+    Ids count from 1, and each block of them is compared in turn; the points
+    stay in place and carry the nearest canopy so far.
+    """
+    count = canopies.agg(F.max("canopy_id")).first()[0] or 0
+    best = F.lit(None).cast("struct<canopy_distance:double,canopy_id:int>")
+    points = points.withColumn("_best", best)
+    for first in range(1, count + 1, block):
+        part = canopies.where(F.col("canopy_id").between(first, first + block - 1))
+        near = assign_canopy(points, CenterSet.from_df(part, "canopy_id", "center", limit=block, what="block of canopies"))
+        points = near.withColumn("_best", F.least("_best", F.struct("canopy_distance", "canopy_id")))
+        points = points.drop("canopy_distance", "canopy_id")
+    return points.select("*", "_best.canopy_id", "_best.canopy_distance").drop("_best")
+
+
 def assign_centroid(points: DataFrame, centroids: CenterSet, features: str = "features") -> DataFrame:
     """Add ``centroid_id`` and ``distance``: the nearest centroid of the row's
     canopy (ties to the lowest centroid_id); null when the canopy has none."""
@@ -139,54 +158,42 @@ def update_centroids(assigned: DataFrame, dim: int, features: str = "features")
     )
 
 
-def centroid_means(points: DataFrame, centroids: CenterSet, dim: int) -> DataFrame:
-    """The k-means update in one pass: assign each point to its in-canopy
-    centroid and average per centroid, from per-task partial sums.
+def size_exponent(points: DataFrame, features: str = "features") -> int:
+    """The least power of two above every value, which sets the grid of exact sums."""
+    most = F.greatest(F.array_max(features), -F.array_min(features))
+    return math.frexp(points.agg(F.max(most)).first()[0] or 1.0)[1]
 
-    The final aggregate is stated as one SQL statement, so the driver builds
-    and analyses a single plan per iteration.
-    """
-    parts = centroid_sums(points, centroids, dim)
-    sums = ", ".join(f"sum(sums[{i}])" for i in range(dim))
-    query = (
-        f"SELECT centroid_id, canopy_id, CAST(size AS BIGINT) AS size, "
-        f"transform(s, v -> v / size) AS centroid FROM ("
-        f"SELECT centroid_id, canopy_id, sum(n) AS size, array({sums}) AS s "
-        f"FROM {{parts}} GROUP BY centroid_id, canopy_id)"
-    )
-    return points.sparkSession.sql(query, parts=parts)
 
+def merged_means(parts: DataFrame, bound: int, dim: int, top: int, key=("centroid_id", "canopy_id")) -> list[dict]:
+    """Means per ``key`` from per-task sums, of which there are at most ``bound`` rows.
 
-def merge_partials(rows, dim: int, key=("centroid_id", "canopy_id")) -> list[dict]:
-    """Sum per-task partial rows (``n``, ``sums`` and optionally ``dist``) by
-    ``key`` in the order given, and divide: the same mean as the aggregate."""
-    acc: dict[tuple, list] = {}
-    for r in rows:
-        k = tuple(r[c] for c in key)
-        if k not in acc:
-            acc[k] = [0, [0.0] * dim, 0.0]
-        a = acc[k]
-        a[0] += int(r["n"])
-        a[1] = [x + y for x, y in zip(a[1], r["sums"])]
-        if "dist" in r.__fields__:
-            a[2] += float(r["dist"])
+    The sums are whole numbers, so a mean is the same whether Spark or the
+    driver adds them up; many rows are added up by Spark first.
+    """
+    if bound > DRIVER_MERGE_ROWS:
+        named = ", ".join(key)
+        dist = "sum(dist) AS dist, " if "dist" in parts.columns else ""
+        sums = ", ".join(f"sum(sums[{i}])" for i in range(2 * dim))
+        query = f"SELECT {named}, sum(n) AS n, {dist}array({sums}) AS sums FROM {{parts}} GROUP BY {named}"
+        parts = parts.sparkSession.sql(query, parts=parts)
+    found: dict[tuple, list] = {}
+    for r in collect_bounded(parts, bound, "partial sums"):
+        total = found.setdefault(tuple(r[c] for c in key), [0, [0] * (2 * dim), 0.0])
+        total[0] += r["n"]
+        total[1] = [a + b for a, b in zip(total[1], r["sums"])]
+        total[2] += r["dist"] if "dist" in r.__fields__ else 0.0
     out = []
-    for k, (n, sums, dist) in acc.items():
-        row = dict(zip(key, k))
-        row.update(size=n, centroid=[v / n for v in sums], dist=dist)
-        out.append(row)
+    for k, (n, sums, dist) in found.items():
+        whole = ((coarse << STEP_BITS) + fine for coarse, fine in zip(sums[:dim], sums[dim:]))
+        mean = [math.ldexp(s / n, top - 2 * STEP_BITS) for s in whole]  # one division of exact numbers
+        out.append({**dict(zip(key, k)), "size": n, "centroid": mean, "dist": dist})
     return out
 
 
-def update_rows(points: DataFrame, centroids: CenterSet, dim: int) -> list:
-    """New centroids of one iteration as rows (centroid_id, canopy_id, size,
-    centroid). Partial sums are merged on the driver when their table is
-    provably small (tasks x centroids), otherwise by a Spark aggregate."""
+def update_rows(points: DataFrame, centroids: CenterSet, dim: int, top: int) -> list[dict]:
+    """New centroids of one iteration as rows (centroid_id, canopy_id, size, centroid)."""
     bound = points.rdd.getNumPartitions() * max(len(centroids), 1)
-    if bound <= DRIVER_MERGE_ROWS:
-        parts = collect_bounded(centroid_sums(points, centroids, dim), bound, "partial sums")
-        return merge_partials(parts, dim)
-    return collect_bounded(centroid_means(points, centroids, dim), max(len(centroids), 1), "centroid update")
+    return merged_means(centroid_sums(points, centroids, dim, top), bound, dim, top)
 
 
 def cluster_numbers(assigned: DataFrame, centroid_frame: DataFrame) -> DataFrame:
@@ -300,9 +307,10 @@ def fit(
     iteration = start_iteration
     converged = False
     try:
+        top = size_exponent(cached)
         while True:
             iteration += 1
-            rows = update_rows(cached, current, dim)
+            rows = update_rows(cached, current, dim, top)
             rows = sorted(rows, key=lambda r: r["centroid_id"])
             if fuse_equal:
                 rows = _fuse_equal(rows)
@@ -345,29 +353,12 @@ def fit(
     )
 
 
-def model_means(points: DataFrame, models: dict[int, Model], dim: int) -> DataFrame:
-    """New centroids, sizes and summed distances of several models, from one
-    pass over ``points`` (see :func:`multi_model_sums`)."""
-    parts = multi_model_sums(points, [(key, m.canopies, m.centroids) for key, m in models.items()], dim)
-    sums = ", ".join(f"sum(sums[{i}])" for i in range(dim))
-    query = (
-        f"SELECT model, centroid_id, canopy_id, CAST(size AS BIGINT) AS size, dist, "
-        f"transform(s, v -> v / size) AS centroid FROM ("
-        f"SELECT model, centroid_id, canopy_id, sum(n) AS size, sum(dist) AS dist, array({sums}) AS s "
-        f"FROM {{parts}} GROUP BY model, centroid_id, canopy_id)"
-    )
-    return points.sparkSession.sql(query, parts=parts)
-
-
-def model_rows(points: DataFrame, models: dict[int, Model], dim: int) -> list:
-    """New centroids of several models as rows (model, centroid_id,
-    canopy_id, size, dist, centroid), merged like :func:`update_rows`."""
-    total = sum(len(m.centroids) for m in models.values())
-    bound = points.rdd.getNumPartitions() * max(total, 1)
-    if bound <= DRIVER_MERGE_ROWS:
-        parts = multi_model_sums(points, [(key, m.canopies, m.centroids) for key, m in models.items()], dim)
-        return merge_partials(collect_bounded(parts, bound, "partial sums"), dim, ("model", "centroid_id", "canopy_id"))
-    return collect_bounded(model_means(points, models, dim), max(total, 1), "centroid update")
+def model_rows(points: DataFrame, models: dict[int, Model], dim: int, top: int, own: str | None = None) -> list[dict]:
+    """New centroids of several models as rows (model, centroid_id, canopy_id,
+    size, dist, centroid), from one pass over ``points`` (see :func:`multi_model_sums`)."""
+    bound = points.rdd.getNumPartitions() * max(sum(len(m.centroids) for m in models.values()), 1)
+    parts = multi_model_sums(points, [(key, m.canopies, m.centroids) for key, m in models.items()], dim, top, own=own)
+    return merged_means(parts, bound, dim, top, ("model", "centroid_id", "canopy_id"))
 
 
 def fit_many(
@@ -376,21 +367,24 @@ def fit_many(
     dim: int,
     max_iter: int = MAX_ITER,
     tol: float = DEFAULT_TOL,
+    own: str | None = None,
 ) -> dict[int, FitResult]:
     """Fit several independent models at once (rule 'any').
 
     Every iteration is one job over the cached points that updates all models
     still moving; a model stops at its own first iteration without movement
     (or at ``max_iter``), exactly as it would alone. Points are assigned to
-    each model's own canopies inside the kernel.
+    each model's own canopies inside the kernel. With ``own``, a column of
+    model keys, each model is fitted on its own rows only.
     """
-    cached = balance(points.select("features")).persist(StorageLevel.MEMORY_AND_DISK)
+    cached = balance(points.select("features", *([own] if own else []))).persist(StorageLevel.MEMORY_AND_DISK)
     current = dict(models)
     done: dict[int, FitResult] = {}
     counts = {key: 0 for key in models}
     try:
+        top = size_exponent(cached) if current else 0
         while current:
-            rows = model_rows(cached, current, dim)
+            rows = model_rows(cached, current, dim, top, own)
             by_model: dict[int, list] = {}
             for r in rows:
                 by_model.setdefault(int(r["model"]), []).append(r)

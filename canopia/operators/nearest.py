@@ -244,9 +244,29 @@ def with_first_within(
     return df.mapInArrow(run, schema)
 
 
-def centroid_sums(df: DataFrame, centroids: CenterSet, dim: int, features: str = "features") -> DataFrame:
+STEP_BITS = 26  # bits of a value that one whole number of its sum holds
+
+
+def whole_sums(x: np.ndarray, slot: np.ndarray, slots: int, top: int) -> np.ndarray:
+    """Sums of the rows of ``x`` per slot, as whole numbers of two sizes.
+
+    A value below ``2**top`` becomes a multiple of ``2**(top - 26)`` plus one of
+    ``2**(top - 52)``. Whole numbers add up to the same in any order, so the
+    sums do not depend on how rows are spread over batches, tasks or machines.
+    Returns an array (slots, 2 * dim): all coarse sums, then all fine ones.
+    """
+    coarse = np.rint(np.ldexp(x, STEP_BITS - top))
+    fine = np.rint(np.ldexp(x - np.ldexp(coarse, top - STEP_BITS), 2 * STEP_BITS - top))
+    out = np.empty((slots, 2 * x.shape[1]), dtype=np.int64)
+    for j, column in enumerate((*coarse.T, *fine.T)):
+        out[:, j] = np.bincount(slot, weights=column, minlength=slots)  # exact below 2**27 rows a batch
+    return out
+
+
+def centroid_sums(df: DataFrame, centroids: CenterSet, dim: int, top: int, features: str = "features") -> DataFrame:
     """Assign rows (which carry ``canopy_id``) to their in-canopy centroid and
-    return per-task partial sums: ``(centroid_id, canopy_id, n, sums)``.
+    return per-task partial sums: ``(centroid_id, canopy_id, n, sums)``, the
+    latter as in :func:`whole_sums`.
 
     Each task emits at most one row per centroid, so the k-means update
     shuffles k rows per task instead of every point's vector.
@@ -258,13 +278,13 @@ def centroid_sums(df: DataFrame, centroids: CenterSet, dim: int, features: str =
             T.StructField("centroid_id", T.IntegerType(), False),
             T.StructField("canopy_id", T.IntegerType(), False),
             T.StructField("n", T.LongType(), False),
-            T.StructField("sums", T.ArrayType(T.DoubleType(), False), False),
+            T.StructField("sums", T.ArrayType(T.LongType(), False), False),
         ]
     )
 
     def run(batches):
         counts = np.zeros(len(ids), dtype=np.int64)
-        sums = np.zeros((len(ids), dim))
+        sums = np.zeros((len(ids), 2 * dim), dtype=np.int64)
         members = {int(g): np.flatnonzero(grp == g) for g in np.unique(grp)} if len(ids) else {}
         for b in batches:
             x, ok = matrix(b.column(features), dim)
@@ -276,9 +296,7 @@ def centroid_sums(df: DataFrame, centroids: CenterSet, dim: int, features: str =
                 k, _ = argmin_l1(x[sel], vec[idx])
                 slot = idx[k]
                 counts += np.bincount(slot, minlength=len(ids))
-                xs = x[sel]
-                for j in range(dim):
-                    sums[:, j] += np.bincount(slot, weights=xs[:, j], minlength=len(ids))
+                sums += whole_sums(x[sel], slot, len(ids), top)
         used = np.flatnonzero(counts)
         if len(used):
             yield pa.RecordBatch.from_arrays(
@@ -286,7 +304,7 @@ def centroid_sums(df: DataFrame, centroids: CenterSet, dim: int, features: str =
                     pa.array(ids[used].astype(np.int32)),
                     pa.array(grp[used].astype(np.int32)),
                     pa.array(counts[used]),
-                    pa.FixedSizeListArray.from_arrays(pa.array(sums[used].ravel()), dim).cast(pa.list_(pa.float64())),
+                    pa.FixedSizeListArray.from_arrays(pa.array(sums[used].ravel()), 2 * dim).cast(pa.list_(pa.int64())),
                 ],
                 names=["centroid_id", "canopy_id", "n", "sums"],
             )
@@ -295,7 +313,12 @@ def centroid_sums(df: DataFrame, centroids: CenterSet, dim: int, features: str =
 
 
 def multi_model_sums(
-    df: DataFrame, models: list[tuple[int, CenterSet, CenterSet]], dim: int, features: str = "features"
+    df: DataFrame,
+    models: list[tuple[int, CenterSet, CenterSet]],
+    dim: int,
+    top: int,
+    features: str = "features",
+    own: str | None = None,
 ) -> DataFrame:
     """Per-task partial sums for several models in one pass over the points.
 
@@ -304,7 +327,8 @@ def multi_model_sums(
     Rows: ``(model, centroid_id, canopy_id, n, dist, sums)`` with ``dist`` the
     summed distance to the centroid. Fitting many models (for instance one per
     budget k) this way reads the data once per iteration instead of once per
-    model.
+    model. With ``own``, a column of model keys, each row takes part in that
+    model alone.
     """
     ship_package(df.sparkSession)
     prepared = []
@@ -320,18 +344,20 @@ def multi_model_sums(
             T.StructField("canopy_id", T.IntegerType(), False),
             T.StructField("n", T.LongType(), False),
             T.StructField("dist", T.DoubleType(), False),
-            T.StructField("sums", T.ArrayType(T.DoubleType(), False), False),
+            T.StructField("sums", T.ArrayType(T.LongType(), False), False),
         ]
     )
 
     def run(batches):
-        acc = {p[0]: (np.zeros(len(p[3]), dtype=np.int64), np.zeros(len(p[3])), np.zeros((len(p[3]), dim))) for p in prepared}
+        acc = {p[0]: (np.zeros(len(p[3]), dtype=np.int64), np.zeros(len(p[3])), np.zeros((len(p[3]), 2 * dim), dtype=np.int64)) for p in prepared}
         for b in batches:
-            x, ok = matrix(b.column(features), dim)
-            x = x[ok]
-            if not len(x):
-                continue
+            every, ok = matrix(b.column(features), dim)
+            every = every[ok]
+            keys = pc.fill_null(b.column(own), -1).to_numpy(zero_copy_only=False)[ok] if own else None
             for key, cids, cvec, ids, vec, grp, members in prepared:
+                x = every if own is None else every[keys == key]
+                if not len(x):
+                    continue
                 counts, dists, sums = acc[key]
                 k, _ = argmin_l1(x, cvec)
                 canopy = cids[k]
@@ -343,9 +369,7 @@ def multi_model_sums(
                     slot = idx[j]
                     counts += np.bincount(slot, minlength=len(ids))
                     dists += np.bincount(slot, weights=d, minlength=len(ids))
-                    xs = x[sel]
-                    for c in range(dim):
-                        sums[:, c] += np.bincount(slot, weights=xs[:, c], minlength=len(ids))
+                    sums += whole_sums(x[sel], slot, len(ids), top)
         for key, cids, cvec, ids, vec, grp, members in prepared:
             counts, dists, sums = acc[key]
             used = np.flatnonzero(counts)
@@ -357,7 +381,7 @@ def multi_model_sums(
                         pa.array(grp[used].astype(np.int32)),
                         pa.array(counts[used]),
                         pa.array(dists[used]),
-                        pa.FixedSizeListArray.from_arrays(pa.array(sums[used].ravel()), dim).cast(pa.list_(pa.float64())),
+                        pa.FixedSizeListArray.from_arrays(pa.array(sums[used].ravel()), 2 * dim).cast(pa.list_(pa.int64())),
                     ],
                     names=["model", "centroid_id", "canopy_id", "n", "dist", "sums"],
                 )

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from canopia.functions.quota import capped_quota, raw_quota
-from canopia.functions.vectors import CenterSet
 from canopia.operators.canopy import (
     CANDIDATE_SCHEMA,
     default_radius,
@@ -16,7 +15,7 @@ from canopia.operators.canopy import (
     merge_canopies,
     with_shard,
 )
-from canopia.operators.kmeans import assign_canopy
+from canopia.operators.kmeans import nearest_canopy
 from canopia.operators.nearest import ship_package
 from canopia.operators.seeding import allocate_centroids, prune_canopies, seed_centroids
 from canopia.plans.clustering import DIM, canopy_stage, count_points
@@ -41,20 +40,18 @@ def merge_canopies_job(spark: SparkSession, folder: str, radius: float = RADIUS)
     """All shards' candidates merged into numbered canopies."""
     cands = local_canopies(read_points(spark, folder).select("point_id", "features"), radius, DIM)
     cands = cands.persist(StorageLevel.MEMORY_AND_DISK)
-    merged = merge_canopies(cands, radius, DIM)
-    rows = collect_bounded(merged, 1 << 16, "canopy table")
-    cands.unpersist()
-    return spark.createDataFrame([tuple(r) for r in rows], merged.schema)
+    try:
+        return merge_canopies(cands, radius, DIM)
+    finally:
+        cands.unpersist()
 
 
 def weight_membership_gap(spark: SparkSession, folder: str, radius: float = RADIUS) -> DataFrame:
     """First-fit weight of each merged canopy against the points nearest to it."""
     canopies = merge_canopies_job(spark, folder, radius)
-    cs = CenterSet.from_df(canopies, "canopy_id", "center", what="canopy table")
-    members = assign_canopy(read_points(spark, folder).select("point_id", "features"), cs).groupBy("canopy_id").agg(
-        F.count(F.lit(1)).alias("members")
-    )
-    return canopies.join(F.broadcast(members), "canopy_id", "left").select(
+    near = nearest_canopy(read_points(spark, folder).select("point_id", "features"), canopies)
+    members = near.groupBy("canopy_id").agg(F.count(F.lit(1)).alias("members"))
+    return canopies.join(members, "canopy_id", "left").select(
         F.col("canopy_id").cast("int"),
         "leader_id",
         "weight",

@@ -79,17 +79,24 @@ def canopy_stage(
     candidates = local_canopies(with_shard(points, n), radius, dim, n).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         merged = merge_canopies(candidates, merge_radius, dim)
-        rows = collect_bounded(merged, 1 << 16, "canopy table")
     finally:
         candidates.unpersist()
-    table = spark.createDataFrame([tuple(r) for r in rows], merged.schema)
-    canopies = allocate_centroids(table, k, total=n)
-    crow = collect_bounded(canopies, 1 << 16, "canopy table")
-    survivors = [r for r in crow if r["quota"] > 0]
+    return seeded_model(merged, k, n, dim, seed)
+
+
+class NoSurvivingCanopy(ValueError):
+    """The budget is too small for any canopy to receive a centroid."""
+
+
+def seeded_model(merged: DataFrame, k: int, n: int, dim: int = DIM, seed: int = DEFAULT_SEED) -> CanopyModel:
+    """Quotas and seeds for merged canopies of ``n`` points. At most ``k`` canopies survive."""
+    spark = merged.sparkSession
+    canopies = allocate_centroids(merged, k, total=n)
+    survivors = collect_bounded(prune_canopies(canopies), k, "table of surviving canopies")
     if not survivors:
-        raise ValueError(f"no canopy receives a centroid with k={k}; raise k or the radius")
-    kept = spark.createDataFrame([tuple(r) for r in crow], canopies.schema)
-    seeds_df = seed_centroids(prune_canopies(kept), dim, seed)
+        raise NoSurvivingCanopy(f"no canopy receives a centroid with k={k}; raise k or the radius")
+    kept = spark.createDataFrame([tuple(r) for r in survivors], canopies.schema)
+    seeds_df = seed_centroids(kept, dim, seed)
     srows = collect_bounded(seeds_df, k, "seed table")
     seeds = spark.createDataFrame([tuple(r) for r in srows], seeds_df.schema)
     model = Model(
@@ -97,7 +104,7 @@ def canopy_stage(
         CenterSet.from_rows([(r["centroid_id"], r["centroid"], r["canopy_id"]) for r in srows], group=True),
         {int(r["centroid_id"]): 0 for r in srows},
     )
-    return CanopyModel(n, kept, seeds, model)
+    return CanopyModel(n, canopies, seeds, model)
 
 
 @dataclass

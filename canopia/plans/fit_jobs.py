@@ -27,19 +27,21 @@ from canopia.operators.kmeans import (
     model_from_tables,
     model_rows,
     seeds_history,
+    size_exponent,
     update_centroids,
 )
 from canopia.operators.seeding import allocate_centroids
 from canopia.plans.clustering import (
     DEFAULT_K,
     DEFAULT_RADIUS,
-    DEFAULT_SEED,
     DIM,
+    NoSurvivingCanopy,
     canopy_stage,
     cluster_points,
     count_points,
     fit_and_label,
     fit_summary,
+    seeded_model,
 )
 from canopia.plans.model_reports import label_with_saved_model
 from canopia.session import collect_bounded, job_dir
@@ -163,10 +165,6 @@ def cluster_vector_table(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-class NoSurvivingCanopy(ValueError):
-    """The budget is too small for any canopy to receive a centroid."""
-
-
 def choose_k_by_cost(spark: SparkSession, folder: str, ks=range(1, 11), dim: int = DIM) -> DataFrame:
     """Cluster for each budget k and report clusters, L1 cost, iterations run
     and convergence. Canopies do not depend on k, so they are built once; the
@@ -176,21 +174,19 @@ def choose_k_by_cost(spark: SparkSession, folder: str, ks=range(1, 11), dim: int
     cands = local_canopies(with_shard(points.select("point_id", "features"), n), DEFAULT_RADIUS, dim, n).persist()
     try:
         merged = merge_canopies(cands, DEFAULT_RADIUS, dim)
-        rows = collect_bounded(merged, 1 << 16, "canopy table")
     finally:
         cands.unpersist()
-    table = spark.createDataFrame([tuple(r) for r in rows], merged.schema)
     models, out = {}, {}
     for k in ks:
         try:
-            models[k] = canopy_stage_from(table, k, n, dim)
+            models[k] = seeded_model(merged, k, n, dim).model
         except NoSurvivingCanopy:
             out[k] = (k, 0, None, 0, False)
     fits = fit_many(points.select("features"), models, dim)
     finals = {k: r.model for k, r in fits.items()}
     if finals:
         # One more pass labels every model with its final centroids.
-        rows = model_rows(points.select("features"), finals, dim)
+        rows = model_rows(points.select("features"), finals, dim, size_exponent(points))
         for k, r in fits.items():
             mine = [x for x in rows if x["model"] == k]
             out[k] = (k, len(mine), float(sum(x["dist"] for x in mine)), r.iterations, r.converged)
@@ -207,25 +203,6 @@ def choose_k_by_cost(spark: SparkSession, folder: str, ks=range(1, 11), dim: int
     return spark.createDataFrame(out, schema)
 
 
-def canopy_stage_from(table: DataFrame, k: int, n: int, dim: int, seed: int = DEFAULT_SEED) -> Model:
-    """Quotas and seeds for an already merged canopy table."""
-    from canopia.functions.vectors import CenterSet
-    from canopia.operators.seeding import prune_canopies, seed_centroids
-
-    spark = table.sparkSession
-    crow = collect_bounded(allocate_centroids(table, k, total=n), 1 << 16, "canopy table")
-    survivors = [r for r in crow if r["quota"] > 0]
-    if not survivors:
-        raise NoSurvivingCanopy(f"no canopy receives a centroid with k={k}")
-    kept = spark.createDataFrame([tuple(r) for r in survivors], allocate_centroids(table, k, total=n).schema)
-    srows = collect_bounded(seed_centroids(prune_canopies(kept), dim, seed), k, "seed table")
-    return Model(
-        CenterSet.from_rows([(r["canopy_id"], r["center"]) for r in survivors]),
-        CenterSet.from_rows([(r["centroid_id"], r["centroid"], r["canopy_id"]) for r in srows], group=True),
-        {int(r["centroid_id"]): 0 for r in srows},
-    )
-
-
 def cluster_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """Cross-count of stored-model clusters against a fresh fit's clusters."""
     stored = label_with_saved_model(spark, folder).select("point_id", F.col("cluster").alias("stored_cluster"))

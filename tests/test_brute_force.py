@@ -182,7 +182,7 @@ def test_joint_fits_equal_separate_fits(spark, data_root):
     from pyspark.sql import functions as F
 
     from canopia.operators.canopy import local_canopies, merge_canopies, with_shard
-    from canopia.plans.clustering import fit_and_label
+    from canopia.plans.clustering import fit_and_label, seeded_model
     from canopia.sources.tables import read_points
 
     folder = table_dirs(data_root)[0]
@@ -194,7 +194,7 @@ def test_joint_fits_equal_separate_fits(spark, data_root):
     joint = {r["k"]: r for r in fit_jobs.choose_k_by_cost(spark, folder).collect()}
     for k in range(1, 11):
         try:
-            model = fit_jobs.canopy_stage_from(table, k, n, 30)
+            model = seeded_model(table, k, n, 30).model
         except ValueError:
             assert joint[k]["clusters"] == 0 and joint[k]["cost"] is None
             continue
