@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from canopia.operators.kmeans import assign
+from canopia.operators.peers import nearest_peers
 from canopia.plans.clustering import cluster_points
 from canopia.plans.model_reports import stored_model
 from canopia.session import job_dir
@@ -15,12 +16,14 @@ from canopia.sources.ticks import (
     day_columns,
     normalise_symbol,
     price_ticks,
+    series_from_closes,
     series_from_trades,
     series_vectors,
     trades,
     trading_days,
     valid_trades,
 )
+from canopia.sources.tables import DIM
 from canopia.sources.vector_text import with_rank
 
 HOUR_SECONDS = 3600.0
@@ -152,3 +155,22 @@ def cluster_tick_series(spark: SparkSession, folder: str) -> DataFrame:
         run.labelled.select(F.col("name").alias("symbol"), F.col("cluster").cast("int")), f"{base}/labelled"
     )
     return spark.read.parquet(out)
+
+
+def stock_peers(spark: SparkSession, folder: str) -> DataFrame:
+    """The five stocks whose 30-day series run closest to each stock's own."""
+    return nearest_peers(series_vectors(price_ticks(spark, folder)), DIM)
+
+
+def cluster_price_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Per cluster of the stored model and trading day: its stocks, their mean
+    close relative to the first day (100) and their total volume. The feed is
+    cleaned once; the stored daily closes serve both the series and the index."""
+    closes = daily_closes(price_ticks(spark, folder)).where(F.col("trade_date").isin(trading_days()))
+    closes = spark.read.parquet(publish(closes.select("symbol", "trade_date", "close", "volume"), job_dir(spark, "cluster_price_index")))
+    stocks = assign(series_from_closes(closes), stored_model(spark, folder), keep_features=False).select("symbol", "centroid_id")
+    first = closes.where(F.col("trade_date") == trading_days()[0]).select("symbol", F.col("close").alias("first"))
+    daily = closes.join(stocks.join(first, "symbol"), "symbol")
+    return daily.groupBy("centroid_id", "trade_date").agg(
+        F.count("*").alias("stocks"), (100 * F.avg(F.col("close") / F.col("first"))).alias("level"), F.sum("volume").alias("volume")
+    )

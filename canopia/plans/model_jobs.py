@@ -107,44 +107,60 @@ def cluster_label_table(spark: SparkSession, folder: str) -> DataFrame:
 ASSIGNMENT_COLUMNS = ["point_id", "canopy_id", "centroid_id", "cluster"]
 
 
-def merge_assignments_into(labels: DataFrame, root: str) -> tuple[str, DataFrame]:
+BUCKETS = 256
+
+
+def _stored_buckets(spark: SparkSession, root: str) -> dict[int, str]:
+    """Folder of each bucket in the newest version of the assignment table; at most ``BUCKETS``."""
+    if not versions(spark, root):
+        return {}
+    return {r.bucket: r.path for r in spark.read.parquet(f"{latest_version(spark, root)}/buckets").collect()}
+
+
+def read_assignments(spark: SparkSession, root: str) -> DataFrame:
+    """The assignment table at ``root``, read from wherever each bucket was last written."""
+    paths = sorted(_stored_buckets(spark, root).values())
+    schema = "point_id long, canopy_id int, centroid_id int, cluster int"
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def merge_assignments_into(labels: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
     """Upsert labels into the assignment table at ``root`` by point_id.
 
-    New ids are inserted, changed rows updated, ids no longer present
-    deleted; unchanged rows keep the stored values. The merged table is
-    published as a new version. Returns its path and per-action counts.
+    New ids are inserted, changed rows updated, ids no longer present deleted.
+    Ids are dealt into buckets by hash. Only buckets with a change are written
+    anew; a small table of folders then names the files of every bucket, so
+    those of the others stay as they are. Returns the table after the merge and
+    the number of rows per action.
     """
     spark = labels.sparkSession
-    new = labels.select(*ASSIGNMENT_COLUMNS).withColumn("_new", F.lit(True))
-    if versions(spark, root):
-        old = spark.read.parquet(f"{latest_version(spark, root)}/data").select(*ASSIGNMENT_COLUMNS)
-    else:
-        old = spark.createDataFrame([], labels.select(*ASSIGNMENT_COLUMNS).schema)
-    o = old.select("point_id", F.lit(True).alias("_old"), *[F.col(c).alias(f"_o_{c}") for c in ASSIGNMENT_COLUMNS[1:]])
-    j = new.join(o, "point_id", "full_outer")
-    same = F.lit(True)
-    for c in ASSIGNMENT_COLUMNS[1:]:
-        same = same & F.col(c).eqNullSafe(F.col(f"_o_{c}"))
+    old = read_assignments(spark, root).withColumn("_old", F.struct(*ASSIGNMENT_COLUMNS[1:])).select("point_id", "_old")
+    new = labels.withColumn("_new", F.struct(*(F.col(c).cast("int").alias(c) for c in ASSIGNMENT_COLUMNS[1:]))).select("point_id", "_new")
     action = (
-        F.when(F.col("_new").isNull(), F.lit("delete"))
-        .when(F.col("_old").isNull(), F.lit("insert"))
-        .when(same, F.lit("unchanged"))
-        .otherwise(F.lit("update"))
-    )
-    j = j.withColumn("_action", action)
-    kept = j.filter(F.col("_action") != "delete").select(
-        "point_id",
-        *[
-            F.when(F.col("_action") == "unchanged", F.col(f"_o_{c}")).otherwise(F.col(c)).alias(c)
-            for c in ASSIGNMENT_COLUMNS[1:]
-        ],
+        F.when(F.col("_new").isNull(), "delete")
+        .when(F.col("_old").isNull(), "insert")
+        .when(F.col("_old") == F.col("_new"), "unchanged")
+        .otherwise("update")
     )
-    path = publish(kept, root)
-    return path, j.groupBy("_action").count()
+    bucket = F.pmod(F.xxhash64("point_id"), F.lit(BUCKETS)).cast("int")
+    joined = new.join(old, "point_id", "full_outer").select("point_id", "_new", action.alias("_action"), bucket.alias("bucket"))
+    version = new_version(root)
+    joined.write.parquet(f"{version}/changes")
+    joined = spark.read.parquet(f"{version}/changes")
+    changed = [r.bucket for r in joined.where("_action != 'unchanged'").select("bucket").distinct().collect()]
+    if changed:
+        rows = joined.where(F.col("bucket").isin(changed) & (F.col("_action") != "delete")).select("point_id", "_new.*", "bucket")
+        rows.repartition("bucket").write.partitionBy("bucket").parquet(f"{version}/data")
+        filled = {r.bucket for r in rows.select("bucket").distinct().collect()}
+        kept = {b: path for b, path in _stored_buckets(spark, root).items() if b not in changed}
+        places = kept | {b: f"{version}/data/bucket={b}" for b in filled}
+        spark.createDataFrame(sorted(places.items()), "bucket int, path string").coalesce(1).write.parquet(f"{version}/buckets")
+        commit(spark, version)
+    return read_assignments(spark, root), joined.groupBy("_action").count()
 
 
 def merge_assignments(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the stored model's labels into the standing assignment table."""
     labels = labelled_points(spark, folder, keep_features=False)
-    path, _ = merge_assignments_into(labels, job_dir(spark, "merge_assignments"))
-    return spark.read.parquet(path)
+    table, _ = merge_assignments_into(labels, f"{job_dir(spark, 'merge_assignments')}/table")
+    return table

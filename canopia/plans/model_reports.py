@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from canopia.functions.vectors import CenterSet, l1
 from canopia.operators.nearest import all_distances
 from canopia.operators.kmeans import Model, assign, assign_canopy, label, model_from_tables, nearest_global, update_centroids
+from canopia.operators.silhouette import silhouette
 from canopia.session import broadcast_bounded
 from canopia.sources.tables import (
     DIM,
@@ -408,3 +409,8 @@ def cluster_drift(spark: SparkSession, folder: str, before: str = "2026-02", aft
     return old.join(new, "name", "full").select(
         "name", "from_centroid", "to_centroid", change.alias("change"), shift.alias("shift")
     )
+
+
+def cluster_silhouette(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each cluster of the stored model is separated from the others."""
+    return silhouette(assigned_points(spark, folder).select("point_id", "centroid_id", "features"))

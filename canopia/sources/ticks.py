@@ -111,12 +111,16 @@ def series_vectors(ticks: DataFrame, days: list[dt.date] | None = None) -> DataF
 
 
 def series_from_trades(current: DataFrame, days: list[dt.date] | None = None) -> DataFrame:
+    return series_from_closes(closes_from_trades(current), days)
+
+
+def series_from_closes(closes: DataFrame, days: list[dt.date] | None = None) -> DataFrame:
+    """:func:`series_vectors` from daily closes. A symbol gathers at most one close per trading day."""
     days = days or trading_days()
-    wide = day_columns(closes_from_trades(current), days)
-    cols = [F.col(f"d{i}") for i in range(len(days))]
-    full = wide.filter(F.greatest(*[c.isNull() for c in cols]) == F.lit(False))
-    lo, hi = F.least(*cols), F.greatest(*cols)
-    scaled = [
-        F.when(hi == lo, F.lit(0.0)).otherwise(F.lit(100.0) * (c - lo) / (hi - lo)) for c in cols
-    ]
-    return full.select("symbol", F.array(*scaled).alias("features"))
+    daily = closes.where(F.col("trade_date").isin(days)).groupBy("symbol")
+    daily = daily.agg(F.array_sort(F.collect_list(F.struct("trade_date", "close"))).alias("closes"))
+    full = daily.where(F.size("closes") == len(days)).select("symbol", F.col("closes.close").alias("closes"))
+    full = full.select("*", F.array_min("closes").alias("low"), F.array_max("closes").alias("high"))
+    low, high = F.col("low"), F.col("high")
+    scaled = F.transform("closes", lambda c: F.when(high == low, F.lit(0.0)).otherwise(F.lit(100.0) * (c - low) / (high - low)))
+    return full.select("symbol", scaled.alias("features"))

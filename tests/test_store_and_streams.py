@@ -24,14 +24,29 @@ def test_merge_assignments_is_idempotent(spark, data_root, tmp_path):
     labels = labelled_points(spark, folder)
     root = str(tmp_path / "assignments")
     first, counts1 = model_jobs.merge_assignments_into(labels, root)
+    a = sorted(tuple(r) for r in first.collect())
+    assert a == sorted((r.point_id, r.canopy_id, r.centroid_id, r.cluster) for r in labels.collect())
+    assert {r["_action"]: r["count"] for r in counts1.collect()} == {"insert": len(a)}
+    files = set(first.inputFiles())
     second, counts2 = model_jobs.merge_assignments_into(labels, root)
-    a = sorted(tuple(r) for r in spark.read.parquet(first).collect())
-    b = sorted(tuple(r) for r in spark.read.parquet(second).collect())
-    assert a == b
+    assert sorted(tuple(r) for r in second.collect()) == a and set(second.inputFiles()) == files
     assert {r["_action"]: r["count"] for r in counts2.collect()} == {"unchanged": len(a)}
     fewer = labels.filter("canopy_id <> 1")
     third, counts3 = model_jobs.merge_assignments_into(fewer, root)
-    assert spark.read.parquet(third).count() == fewer.count()
+    assert third.count() == fewer.count()
+    # One changed, one new and one missing id touch the files of at most three buckets.
+    before = set(third.inputFiles())
+    ids = sorted(r.point_id for r in fewer.collect())
+    labels = fewer.where(f"point_id != {ids[0]}").selectExpr(
+        "point_id", "canopy_id", "centroid_id", f"if(point_id = {ids[1]}, 99, cluster) as cluster"
+    )
+    labels = labels.union(spark.createDataFrame([(-5, 1, 1, 1)], "point_id long, canopy_id int, centroid_id int, cluster int"))
+    fourth, counts4 = model_jobs.merge_assignments_into(labels, root)
+    assert {r["_action"]: r["count"] for r in counts4.collect()} == {"unchanged": len(ids) - 2, "update": 1, "delete": 1, "insert": 1}
+    assert sorted(tuple(r) for r in fourth.collect()) == sorted(tuple(r) for r in labels.collect())
+    assert 1 <= len(before - set(fourth.inputFiles())) <= 3
+    nothing, _ = model_jobs.merge_assignments_into(labels.limit(0), root)
+    assert nothing.count() == 0
 
 
 def test_stream_restart_neither_repeats_nor_loses(spark, data_root):
