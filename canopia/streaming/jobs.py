@@ -24,7 +24,7 @@ from canopia.operators.kmeans import Model, assign
 from canopia.plans.model_reports import stored_model
 from canopia.session import collect_bounded, job_dir
 from canopia.sources.tables import DIM, read_table
-from canopia.sources.ticks import normalise_symbol, series_from_trades, trades
+from canopia.sources.ticks import closes_from_trades, normalise_symbol, series_from_closes, trades
 from canopia.sources.vector_text import parse_lines
 
 LATE_SECONDS = 3600.0
@@ -263,7 +263,7 @@ def stream_dedupe_ticks(spark: SparkSession, folder: str) -> DataFrame:
     s = stream_table(spark, folder, "price_ticks")
     path = f"{base}/messages"
     each_batch(s, base, "messages", lambda batch, batch_id: _store_new(batch, batch_id, path))
-    return spark.read.parquet(path).dropDuplicates(["tick_id"]).select(*s.columns)
+    return read_or_empty(spark, path, s.schema.toDDL()).dropDuplicates(["tick_id"]).select(*s.columns)
 
 
 def stream_late_tick_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -296,25 +296,41 @@ def _normalised_messages(spark: SparkSession, folder: str) -> DataFrame:
     return ticks.withColumn("trade_date", F.to_date("trade_ts"))
 
 
-def _refresh_days(batch: DataFrame, batch_id: int, base: str) -> tuple[DataFrame, DataFrame]:
-    """Store the batch's accepted messages (partitioned by trade date).
+DAILY = "symbol string, trade_date date, close double, trades long, volume long, batch_id long"
 
-    Returns the ``(symbol, trade_date)`` pairs that the batch touched, and their
-    trades, recomputed from all accepted messages of those dates.
+
+def _refresh_days(batch: DataFrame, batch_id: int, base: str) -> DataFrame:
+    """Store the batch's accepted messages and the new closes of the days that they touch.
+
+    Returns the ``(symbol, trade_date)`` pairs touched. Messages are stored by
+    trade date, so only those of the touched dates are read again; everything
+    else is known from the closes, one row per stock and day.
     """
     spark = batch.sparkSession
-    msgs_path = f"{base}/accepted"
     fresh = _store_new(batch, batch_id, f"{base}/messages")
-    accepted = fresh.filter(_delay() <= F.lit(ACCEPT_SECONDS))
+    accepted = fresh.filter(_delay() <= F.lit(ACCEPT_SECONDS)).withColumn("batch_id", F.lit(batch_id).cast("long"))
     fresh.filter(_delay() > F.lit(ACCEPT_SECONDS)).agg(F.count(F.lit(1)).alias("dropped")).withColumn(
         "batch_id", F.lit(batch_id).cast("long")
     ).write.mode("append").parquet(f"{base}/too_late")
-    accepted = accepted.withColumn("batch_id", F.lit(batch_id).cast("long"))
-    accepted.write.mode("append").partitionBy("trade_date").parquet(msgs_path)
+    accepted.write.mode("append").partitionBy("trade_date").parquet(f"{base}/accepted")
     touched = accepted.select("symbol", "trade_date").distinct()
-    stored = read_or_empty(spark, msgs_path, accepted.schema.toDDL()).dropDuplicates(["tick_id"])
-    affected = stored.join(touched, ["symbol", "trade_date"], "left_semi")
-    return touched, trades(affected.drop("batch_id", "trade_date"))
+    dates = F.broadcast(touched.select("trade_date").distinct())  # days are few, and prune the folders read
+    stored = read_or_empty(spark, f"{base}/accepted", accepted.schema.toDDL()).join(dates, "trade_date", "left_semi")
+    affected = stored.join(touched, ["symbol", "trade_date"], "left_semi").dropDuplicates(["tick_id"])
+    daily = closes_from_trades(trades(affected.drop("batch_id", "trade_date"))).drop("high", "low")
+    # a touched day without a valid trade replaces its earlier close by a row of 0 trades
+    daily = touched.join(daily, ["symbol", "trade_date"], "left").withColumn("trades", F.coalesce("trades", F.lit(0).cast("long")))
+    daily.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(f"{base}/daily")
+    return touched
+
+
+def _current_closes(spark: SparkSession, base: str, symbols: DataFrame | None = None) -> DataFrame:
+    """The newest close per stock and day, of all stocks or of the given ones."""
+    table = read_or_empty(spark, f"{base}/daily", DAILY)
+    if symbols is not None:
+        table = table.join(symbols, "symbol", "left_semi")
+    latest = latest_per_key(table, ["symbol", "trade_date"]).where("trades > 0")
+    return latest.select("symbol", "trade_date", "close", "trades", "volume")
 
 
 def stream_daily_close(spark: SparkSession, folder: str) -> DataFrame:
@@ -322,30 +338,8 @@ def stream_daily_close(spark: SparkSession, folder: str) -> DataFrame:
     than a day late are dropped and counted; later corrections within the
     bound replace earlier prices of the days they touch."""
     base = stream_dir(spark, "stream_daily_close", folder)
-    path = f"{base}/daily"
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        touched, t = _refresh_days(batch, batch_id, base)
-        daily = (
-            t.filter(F.col("price") > 0)
-            .withColumn("trade_date", F.to_date("trade_ts"))
-            .groupBy("symbol", "trade_date")
-            .agg(
-                F.max_by("price", F.struct("trade_ts", "tick_id")).alias("close"),
-                F.count(F.lit(1)).cast("long").alias("trades"),
-                F.coalesce(F.sum("volume"), F.lit(0)).cast("long").alias("volume"),
-            )
-        )
-        # a touched day without a valid trade replaces its earlier close by a row of 0 trades
-        daily = touched.join(daily, ["symbol", "trade_date"], "left").withColumn("trades", F.coalesce("trades", F.lit(0).cast("long")))
-        daily.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
-
-    each_batch(_normalised_messages(spark, folder), base, "daily", write)
-    table = read_or_empty(
-        spark, path, "symbol string, trade_date date, close double, trades long, volume long, batch_id long"
-    )
-    latest = latest_per_key(table, ["symbol", "trade_date"]).where("trades > 0")
-    return latest.select("symbol", "trade_date", "close", "trades", "volume")
+    each_batch(_normalised_messages(spark, folder), base, "daily", lambda batch, batch_id: _refresh_days(batch, batch_id, base))
+    return _current_closes(spark, base)
 
 
 def stream_series_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -356,13 +350,8 @@ def stream_series_refresh(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{base}/labels"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark_b = batch.sparkSession
-        touched, _ = _refresh_days(batch, batch_id, base)
-        symbols = touched.select("symbol").distinct()
-        stored = read_or_empty(spark_b, f"{base}/accepted", batch.schema.toDDL() + ",batch_id BIGINT")
-        stored = stored.dropDuplicates(["tick_id"])
-        mine = stored.join(symbols, "symbol", "left_semi").drop("batch_id", "trade_date")
-        series = series_from_trades(trades(mine))
+        symbols = _refresh_days(batch, batch_id, base).select("symbol").distinct()
+        series = series_from_closes(_current_closes(batch.sparkSession, base, symbols))
         labelled = assign(series, model).select("symbol", "features", "canopy_id", "centroid_id", "distance")
         # a stock whose series is no longer complete loses its label
         labelled = symbols.join(labelled, "symbol", "left")

@@ -200,3 +200,28 @@ def test_cluster_drift_equals_a_plain_loop(spark, data_root):
         old, new = (latest.get((name, month)) for month in ("2026-02", "2026-03"))
         assert (r["from_centroid"], r["to_centroid"]) == tuple(v and place(v) for v in (old, new))
         assert r["shift"] is None if not (old and new) else abs(r["shift"] - l1(old, new)) < 1e-6
+
+
+def test_refreshed_series_equal_a_rebuild(spark, data_root, tmp_path):
+    """Messages that arrive in two steps, some of them late, give the labels of one run over all that are accepted."""
+    from pyspark.sql import functions as F
+
+    from canopia.plans import feed_jobs
+    from canopia.sources.tables import read_table
+
+    folder = table_dirs(data_root)[1]
+    ticks = read_table(spark, folder, "price_ticks")
+    delay = F.timestamp_diff("SECOND", F.col("trade_ts"), F.col("received_at"))
+    ticks.where(delay <= streams.ACCEPT_SECONDS).write.parquet(f"{tmp_path}/all/price_ticks.parquet")
+    ticks.where("tick_id % 3 > 0").write.parquet(f"{tmp_path}/live/price_ticks.parquet")
+    for table in ("saved_canopies", "saved_centroids"):
+        for part in ("all", "live"):
+            read_table(spark, folder, table).write.parquet(f"{tmp_path}/{part}/{table}.parquet")
+    streams.stream_series_refresh(spark, f"{tmp_path}/live")
+    ticks.where("tick_id % 3 = 0").write.parquet(f"{tmp_path}/live/price_ticks-2.parquet")
+    columns = ["symbol", "canopy_id", "centroid_id", "distance"]
+    got = streams.stream_series_refresh(spark, f"{tmp_path}/live").select(*columns).collect()
+    want = feed_jobs.label_tick_series_with_saved_model(spark, f"{tmp_path}/all").select(*columns).collect()
+    assert want and sorted(map(tuple, got)) == sorted(map(tuple, want))
+    read_table(spark, folder, "price_ticks").limit(0).write.parquet(f"{tmp_path}/none/price_ticks.parquet")
+    assert streams.stream_dedupe_ticks(spark, f"{tmp_path}/none").count() == 0
