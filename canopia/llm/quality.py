@@ -50,7 +50,7 @@ def form(texts: pa.Array) -> np.ndarray:
 
 
 def _form_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text"):
+    for batch in slices(batches, "text", 1 << 20):
         rows = pa.array(form(batch.column("text")).tolist(), pa.list_(pa.float64()))
         yield pa.RecordBatch.from_arrays([batch.column("label"), rows], ["label", "form"])
 
@@ -69,7 +69,7 @@ def evidence(docs: DataFrame, model: logistic.Logistic, name: str = "log_odds")
     """Add the log odds of good quality from the text alone, as column ``name``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 1 << 20):
             odds = np.clip(model.bias + form(batch.column("text")) @ model.weights, -20, 20)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(odds)], [*batch.schema.names, name])
 
