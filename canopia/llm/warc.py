@@ -8,7 +8,10 @@ separator. A longer record is followed by an empty member, which ends in 0 too.
 The reader checks every record: gzip checksum, version line, length, the blank
 lines behind the block, and the block digest. After a failed check it looks for
 the next member or version line from which a whole record can be read, goes on
-there, and reports the bytes in between as a gap.
+there, and reports the bytes in between as a gap. It does the same within a
+member that holds several records, also if the member is damaged or cut off.
+
+A null text is written as an empty payload, and a null id as an empty one.
 """
 
 from __future__ import annotations
@@ -29,7 +32,7 @@ from canopia.llm.words import slices
 
 END = b"\r\n\r\n"
 MEMBER = b"\x1f\x8b\x08"
-START = re.compile(rb"\x1f\x8b\x08|WARC/1\.")
+START, VERSION = re.compile(rb"\x1f\x8b\x08|WARC/1\."), re.compile(rb"WARC/1\.")
 EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 RECORD = (
     "archive string, offset long, length long, gap string, record_type string, record_id string, "
@@ -109,48 +112,61 @@ def _plain(data: bytes, at: int) -> tuple[dict, int]:
     return {"headers": fields, "payload": block}, stop + 4
 
 
-def _member(data: bytes, at: int) -> tuple[list[dict], int]:
-    """All records of the gzip member that starts at ``at``, and where it ends."""
-    inflate, parts, end = zlib.decompressobj(31), [], at
+def _inflate(data: bytes, at: int) -> tuple[bytes, int, str]:
+    """What the gzip member at ``at`` holds, where it ends, and its fault, if any; then what precedes the fault."""
+    inflate, parts, end, step = zlib.decompressobj(31), [], at, 65536
     while not inflate.eof:
-        piece = data[end : end + 65536]
+        piece = data[end : end + step]
         if not piece:
-            raise ValueError("gzip member is cut off")
+            return b"".join([*parts, inflate.flush()]), end, "gzip member is cut off"
+        before = inflate.copy()
         try:
             parts.append(inflate.decompress(piece))
         except zlib.error as error:
-            raise ValueError(f"gzip member is damaged: {error}") from error
+            if step == 1:
+                return b"".join(parts), end, f"gzip member is damaged: {error}"
+            inflate, step = before, 1  # go on by bytes, up to the last one that inflates
+            continue
         end += len(piece)
-    end -= len(inflate.unused_data)
-    raw, records, k = b"".join(parts), [], 0
-    while k < len(raw):
-        found, k = _plain(raw, k)
-        records.append(found)
-    return records, end
+    return b"".join(parts), end - len(inflate.unused_data), ""
 
 
-def salvage(data: bytes) -> Iterator[dict]:
-    """Records and gaps of one archive in order, each with its ``offset`` and ``length``."""
+def salvage(data: bytes, packed: bool = True) -> Iterator[dict]:
+    """Records and gaps of one archive in order, each with its ``offset`` and ``length``.
+
+    With ``packed``, gzip members are searched for records in the same way:
+    what stands before and behind a fault is kept. A gap within a member has
+    the member's offset and length 0. So have records from a damaged member,
+    as the gap behind them covers its bytes.
+    """
+    start = START if packed else VERSION
     at, broken, why = 0, None, ""
     while at < len(data):
-        try:
-            if data.startswith(MEMBER, at):
-                found, end = _member(data, at)
-            else:
+        found, fault = [], ""
+        if packed and data.startswith(MEMBER, at):
+            raw, end, fault = _inflate(data, at)
+            found = list(salvage(raw, packed=False))
+            inner = [f"inflated bytes {x['offset']} to {x['offset'] + x['length']}: {x['gap']}" if "gap" in x else "" for x in found]
+            found = [{"gap": gap} if gap else {"headers": x["headers"], "payload": x["payload"]} for gap, x in zip(inner, found)]
+        else:
+            try:
                 one, end = _plain(data, at)
                 found = [one]
-        except ValueError as error:
-            if broken is None:
-                broken, why = at, str(error)
-            ahead = START.search(data, at + 1)
-            at = ahead.start() if ahead else len(data)
-            continue
-        if broken is not None:
+            except ValueError as error:
+                fault = str(error)
+        if broken is not None and (not fault or any("gap" not in one for one in found)):
             yield {"offset": broken, "length": at - broken, "gap": why}
             broken = None
-        for one in found:
-            yield {"offset": at, "length": end - at, **one}
-        at = end
+        if not fault or any("gap" not in one for one in found):
+            for one in found:
+                yield {"offset": at, "length": 0 if fault or "gap" in one else end - at, **one}
+        if not fault:
+            at = end
+            continue
+        if broken is None:
+            broken, why = at, fault
+        ahead = start.search(data, at + 1)
+        at = ahead.start() if ahead else len(data)
     if broken is not None:
         yield {"offset": broken, "length": at - broken, "gap": why}
 

@@ -35,11 +35,33 @@ def test_damage_costs_only_the_record_it_hits(packed):
     data = bytearray(b"junk" + b"".join(raw))
     data[4 + len(raw[0]) + len(raw[1]) + len(raw[2]) // 2] ^= 255
     parts = list(warc.salvage(bytes(data[:-3])))
-    assert [p["headers"]["WARC-Record-ID"] for p in parts if "gap" not in p] == ["0", "1", "3"]
+    # The last record lacks its end, while a cut-off member only lacks its checksum: all of its record is there.
+    assert [p["headers"]["WARC-Record-ID"] for p in parts if "gap" not in p] == ["0", "1", "3", *(["4"] if packed else [])]
     assert sum(p["length"] for p in parts) == len(data) - 3
     assert [p["offset"] for p in parts if "gap" in p][0] == 0
 
 
+def test_records_within_a_damaged_member_are_saved():
+    """The archive is made up and damaged on purpose."""
+    raw = [warc.record("resource", {"WARC-Record-ID": str(k)}, random.Random(k).randbytes(3000)) for k in range(5)]
+    bad = raw[2][:1000] + b"?" + raw[2][1001:]
+    other = gzip.compress(warc.record("resource", {"WARC-Record-ID": "next"}, b"x"))
+
+    def read(data):
+        parts = list(warc.salvage(data))
+        return [p["headers"]["WARC-Record-ID"] for p in parts if "gap" not in p], [p for p in parts if "gap" in p]
+
+    ids, gaps = read(gzip.compress(b"".join([*raw[:2], bad, *raw[3:]])) + other)
+    assert ids == ["0", "1", "3", "4", "next"] and len(gaps) == 1
+    member = gzip.compress(b"".join(raw))
+    ids, gaps = read(member[:-20])
+    assert ids == ["0", "1", "2", "3"] and gaps[-1]["length"] == len(member) - 20
+    hurt = bytearray(member)
+    hurt[len(member) // 2] ^= 255
+    ids, gaps = read(bytes(hurt) + other)
+    assert ids[:2] == ["0", "1"] and ids[-1] == "next" and gaps[-1]["length"] == len(member)
+
+
 def test_main_text():
     html = """<header>Site</header><nav><li>Menu</nav><article><header><h1>A &amp; B</h1></header><p><b>one
       two<br>three<p>four<aside>no</aside><script>x="</p>"</script><div class="share-box">no</div>
