@@ -267,3 +267,45 @@ series AS (
     "symbol",
     "symbol, canopy_id, centroid_id, distance",
 )
+
+CLOSE_RESTATEMENTS_SQL = """
+WITH msgs AS (
+  SELECT DISTINCT ON (tick_id) tick_id, upper(trim(symbol)) AS symbol, trade_ts, CAST(trade_ts AS DATE) AS trade_date,
+         price, received_at
+  FROM price_ticks
+),
+final_trades AS (
+  SELECT * FROM msgs QUALIFY row_number() OVER (PARTITION BY symbol, trade_ts ORDER BY received_at DESC, tick_id DESC) = 1
+),
+first_trades AS (
+  SELECT * FROM msgs WHERE received_at < trade_date + INTERVAL 1 DAY
+  QUALIFY row_number() OVER (PARTITION BY symbol, trade_ts ORDER BY received_at DESC, tick_id DESC) = 1
+),
+final_closes AS (
+  SELECT * FROM final_trades WHERE price > 0
+  QUALIFY row_number() OVER (PARTITION BY symbol, trade_date ORDER BY trade_ts DESC, tick_id DESC) = 1
+),
+first_closes AS (
+  SELECT * FROM first_trades WHERE price > 0
+  QUALIFY row_number() OVER (PARTITION BY symbol, trade_date ORDER BY trade_ts DESC, tick_id DESC) = 1
+)
+SELECT symbol, trade_date, a.price AS first_close, b.price AS final_close, b.received_at AS close_received_at
+FROM first_closes a FULL JOIN final_closes b USING (symbol, trade_date)
+WHERE a.price IS DISTINCT FROM b.price"""
+
+PRICE_SPIKES_SQL = "WITH " + TRADES + """,
+usual AS (SELECT symbol, median(price) AS median_price FROM valid GROUP BY symbol),
+closing AS (SELECT arg_max(tick_id, (trade_ts, tick_id)) AS tick_id FROM valid GROUP BY symbol, trade_date)
+SELECT tick_id, symbol, trade_ts, price, median_price, tick_id IN (SELECT tick_id FROM closing) AS sets_close
+FROM valid JOIN usual USING (symbol)
+WHERE price > 10 * median_price OR price * 10 < median_price"""
+
+PEER_BREAKS_SQL = "WITH stocks AS (" + LABEL_TICK_SERIES_WITH_SAVED_MODEL_SQL + "),\n" + TRADES + """,
+closes AS (
+  SELECT symbol, centroid_id, trade_date, close, lag(close) OVER (PARTITION BY symbol ORDER BY trade_date) AS before
+  FROM daily JOIN days USING (trade_date) JOIN stocks USING (symbol)
+),
+moves AS (SELECT symbol, centroid_id, trade_date, close / before - 1 AS move FROM closes WHERE before IS NOT NULL),
+middle AS (SELECT *, median(move) OVER (PARTITION BY centroid_id, trade_date) AS cluster_move FROM moves),
+usual AS (SELECT *, median(abs(move - cluster_move)) OVER (PARTITION BY centroid_id, trade_date) AS typical FROM middle)
+SELECT symbol, trade_date, centroid_id, move, cluster_move, typical FROM usual WHERE abs(move - cluster_move) > 5 * typical"""

@@ -73,4 +73,7 @@ FROM saved_centroids h LEFT JOIN saved_canopies c USING (canopy_id)""",
     "canopy_stage_job": ms.CANOPY_STAGE_JOB_SQL,
     "label_lines_with_saved_model": fs.LABEL_LINES_WITH_SAVED_MODEL_SQL,
     "label_tick_series_with_saved_model": fs.LABEL_TICK_SERIES_WITH_SAVED_MODEL_SQL,
+    "close_restatements": fs.CLOSE_RESTATEMENTS_SQL,
+    "price_spikes": fs.PRICE_SPIKES_SQL,
+    "peer_breaks": fs.PEER_BREAKS_SQL,
 }

@@ -114,13 +114,26 @@ def series_from_trades(current: DataFrame, days: list[dt.date] | None = None) ->
     return series_from_closes(closes_from_trades(current), days)
 
 
-def series_from_closes(closes: DataFrame, days: list[dt.date] | None = None) -> DataFrame:
-    """:func:`series_vectors` from daily closes. A symbol gathers at most one close per trading day."""
+def complete_closes(closes: DataFrame, days: list[dt.date] | None = None) -> DataFrame:
+    """(symbol, closes): closes in day order of the symbols that have one on every trading day.
+
+    A symbol gathers at most one close per trading day.
+    """
     days = days or trading_days()
     daily = closes.where(F.col("trade_date").isin(days)).groupBy("symbol")
     daily = daily.agg(F.array_sort(F.collect_list(F.struct("trade_date", "close"))).alias("closes"))
-    full = daily.where(F.size("closes") == len(days)).select("symbol", F.col("closes.close").alias("closes"))
-    full = full.select("*", F.array_min("closes").alias("low"), F.array_max("closes").alias("high"))
-    low, high = F.col("low"), F.col("high")
-    scaled = F.transform("closes", lambda c: F.when(high == low, F.lit(0.0)).otherwise(F.lit(100.0) * (c - low) / (high - low)))
-    return full.select("symbol", scaled.alias("features"))
+    return daily.where(F.size("closes") == len(days)).select("symbol", F.col("closes.close").alias("closes"))
+
+
+def with_scaled(table: DataFrame, closes: F.Column, out: str) -> DataFrame:
+    """Add ``out``: closes on a scale from 0 (the least of them) to 100 (the greatest); all 0 if they are equal."""
+    table = table.withColumn("_closes", closes)
+    table = table.withColumns({"_low": F.array_min("_closes"), "_high": F.array_max("_closes")})
+    low, high = F.col("_low"), F.col("_high")
+    scaled = F.transform("_closes", lambda c: F.when(high == low, F.lit(0.0)).otherwise(F.lit(100.0) * (c - low) / (high - low)))
+    return table.withColumn(out, scaled).drop("_closes", "_low", "_high")
+
+
+def series_from_closes(closes: DataFrame, days: list[dt.date] | None = None) -> DataFrame:
+    """:func:`series_vectors` from daily closes."""
+    return with_scaled(complete_closes(closes, days), F.col("closes"), "features").drop("closes")

@@ -9,6 +9,7 @@ import pytest
 
 from canopia.plans import (
     canopy_jobs,
+    feed_checks,
     feed_jobs,
     fit_jobs,
     history_reports,
@@ -81,6 +82,9 @@ JOBS = {
     "canopy_stage_job": canopy_jobs.canopy_stage_job,
     "label_lines_with_saved_model": text_jobs.label_lines_with_saved_model,
     "label_tick_series_with_saved_model": feed_jobs.label_tick_series_with_saved_model,
+    "close_restatements": feed_checks.close_restatements,
+    "price_spikes": feed_checks.price_spikes,
+    "peer_breaks": feed_checks.peer_breaks,
 }
 
 TABLES = ["stock_vectors", "saved_canopies", "saved_centroids", "price_ticks", "vector_lines"]
