@@ -14,9 +14,9 @@ turns these into a probability.
 All labelled documents but those set aside for the curve are counted, and the
 shared backoff counts cover all documents, labelled or not. Counts are Spark
 tables keyed by the 64-bit hash of a sequence, so they grow with the data and no
-two sequences share a count. Every distinct word is scored once, by joins with
-these tables. Workers look up the most common words in a broadcast table of
-bounded size; the others are joined. Null texts count as empty.
+two sequences share a count. Every distinct word is scored once. Workers look up
+the most common sequences and words in broadcast tables of bounded size; the
+others are joined. Null texts count as empty.
 """
 
 from __future__ import annotations
@@ -25,20 +25,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from canopia.llm import logistic
 from canopia.llm.byte_bpe import gather
-from canopia.llm.storage import map_batches, stored
+from canopia.llm.storage import look_up, map_batches, stored
 from canopia.llm.words import ALNUM, Words, mix, slices, split, word_hashes
 
 ORDER = 6
 DISCOUNT = 0.75
-#: At most this many words are looked up in a broadcast table.
+#: At most this many entries of a table are sent to every task.
 MOST_COMMON = 1 << 20
-#: Word beginnings of up to this length, mark included, are few and very common.
-SHORT = 3
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -95,10 +94,11 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 def count_sequences(words: DataFrame) -> DataFrame:
-    """``seq, n, opens, context, ending, toxic, ordinary``: how often a sequence of ``n`` letters occurs in each class.
+    """``seq, n, opens, context, ending, toxic, ordinary, words``: how often a sequence of ``n`` letters occurs in each class.
 
     ``opens`` tells whether it starts a word, ``context`` is the sequence
-    without its last letter and ``ending`` that without its first.
+    without its last letter, ``ending`` that without its first, and ``words``
+    counts its places in different words.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,28 +110,32 @@ def count_sequences(words: DataFrame) -> DataFrame:
                 seq, first, group = np.unique(now[whole], return_index=True, return_inverse=True)
                 first = whole[first]
                 counts = [np.bincount(group, weights=w[whole], minlength=len(seq)).astype(np.int64) for w in both]
+                counts.append(np.bincount(group, minlength=len(seq)))
                 hashes = [x.astype(np.int64) for x in (seq, context[first], ending[first])]
                 columns = [hashes[0], np.full(len(seq), n, np.int32), letters.place[first] == n - 1, *hashes[1:], *counts]
-                names = ["seq", "n", "opens", "context", "ending", "toxic", "ordinary"]
+                names = ["seq", "n", "opens", "context", "ending", *kinds]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
 
-    schema = "seq long, n int, opens boolean, context long, ending long, toxic long, ordinary long"
+    kinds = ["toxic", "ordinary", "words"]
+    schema = "seq long, n int, opens boolean, context long, ending long, toxic long, ordinary long, words long"
     same = [F.first(name).alias(name) for name in ("n", "opens", "context", "ending")]
     found = map_batches(words.select("word", "toxic", "ordinary"), run, schema)
-    return found.groupBy("seq").agg(*same, F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
+    return found.groupBy("seq").agg(*same, *(F.sum(kind).alias(kind) for kind in kinds))
 
 
 def sequence_evidence(counts: DataFrame) -> DataFrame:
-    """``seq, n, evidence``: difference of the log-likelihoods of a sequence's last letter.
+    """``seq, words, evidence``: difference of the log-likelihoods of a sequence's last letter.
 
     Only for the longest sequence known at a letter: ``ORDER`` letters, or all
     since the start of the word.
     """
     kinds = ("toxic", "ordinary", "around")
+    counts = stored(counts, "letter-counts")
     around = counts.groupBy(F.col("ending").alias("seq")).agg(F.count("*").alias("around"))
-    counts = stored(counts.join(around, "seq", "left").fillna(0, ["around"]), "letter-counts")
-    totals = [F.sum(k).alias(f"{k}_total") for k in kinds] + [F.count_if(F.col(k) > 0).alias(f"{k}_kinds") for k in kinds]
-    facts = stored(counts.join(counts.groupBy("context").agg(*totals), "context"), "letter-contexts")
+    counts = counts.join(around, "seq", "left").fillna(0, ["around"])
+    context = Window.partitionBy("context")  # one row per letter that can follow
+    totals = {f"{k}_total": F.sum(k).over(context) for k in kinds}
+    facts = stored(counts.withColumns(totals | {f"{k}_kinds": F.count_if(F.col(k) > 0).over(context) for k in kinds}), "letter-contexts")
 
     def predict(kind: str, backoff: Column) -> Column:
         """Discounted share of the sequence in its context, and what the context leaves to the backoff."""
@@ -148,64 +152,77 @@ def sequence_evidence(counts: DataFrame) -> DataFrame:
             level = level.join(shorter.select(F.col("seq").alias("ending"), F.col("shared").alias("backoff")), "ending")
         backoff = F.col("backoff")
         evidence = F.log(predict("toxic", backoff)) - F.log(predict("ordinary", backoff))
-        level = level.select("seq", "n", "opens", predict("around", backoff).alias("shared"), evidence.alias("evidence"))
+        level = level.select("seq", "words", "opens", predict("around", backoff).alias("shared"), evidence.alias("evidence"))
         shorter = stored(level, f"letters-{n}")
-        top = (shorter if n == ORDER else shorter.where("opens")).select("seq", "n", "evidence")
+        top = (shorter if n == ORDER else shorter.where("opens")).select("seq", "words", "evidence")
         out = top if out is None else out.union(top)
     return out
 
 
+def most_common(table: DataFrame, key: str, count: str) -> tuple[Broadcast, DataFrame]:
+    """``evidence`` by ``key``: sorted arrays of the most common entries for every task, and a table of all others."""
+    level = F.floor(F.log2(count))
+    least, held = 64, 0
+    for row in sorted(table.groupBy(level.alias("level")).count().collect(), reverse=True):
+        held += row["count"]
+        if held > MOST_COMMON:
+            break
+        least = row.level
+    common = table.where(level >= least).select(key, "evidence").toArrow()
+    keys, values = common.column(key).to_numpy(), common.column("evidence").to_numpy().astype(np.float32)
+    order = np.argsort(keys)
+    # an entry behind the last, so that every search ends at one
+    arrays = np.append(keys[order], np.int64(2**63 - 1)), np.append(values[order], np.float32(np.nan))
+    return table.sparkSession.sparkContext.broadcast(arrays), table.where(level < least)
+
+
+def find(shared: Broadcast, wanted: np.ndarray) -> np.ndarray:
+    """Evidence of each wanted key, NaN for those that are not among the most common."""
+    keys, values = shared.value
+    at = np.searchsorted(keys, wanted)
+    return np.where(keys[at] == wanted, values[at], np.nan).astype(np.float64)
+
+
 def word_evidence(words: DataFrame) -> DataFrame:
     """``word, docs, evidence``: hash of each word, its documents, and its mean evidence per letter."""
+    shared, others = most_common(stored(sequence_evidence(count_sequences(words)), "letter-evidence"), "seq", "words")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "word"):
+        for batch in slices(batches, "word", 2 << 20):
             found = split(batch.column("word"), ALNUM)
             letters = Letters(found)
-            word = np.repeat(word_hashes(found).astype(np.int64), letters.sizes)
+            longest = np.zeros(len(letters.place), dtype=np.int64)
             for n, now, _, _ in letters.sequences():
                 top = letters.place >= n - 1 if n == ORDER else letters.place == n - 1
-                columns = [word[top], now[top].astype(np.int64), np.full(top.sum(), n, np.int32)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["word", "seq", "n"])
-
-    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "word"):
-            hashes = word_hashes(split(batch.column("word"), ALNUM)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(hashes), batch.column("docs")], ["word", "docs"])
-
-    known = sequence_evidence(count_sequences(words))
-    asked = map_batches(words.select("word"), run, "word long, seq long, n int")
-    short, long = (
-        asked.where(side).select("word", "seq").join(mark(known.where(side).select("seq", "evidence")), "seq")
-        for side, mark in ((F.col("n") <= SHORT, F.broadcast), (F.col("n") > SHORT, lambda table: table))
-    )
-    found = short.union(long).groupBy("word").agg(F.avg("evidence").alias("evidence"))
-    return map_batches(words.select("word", "docs"), name, "word long, docs long").join(found, "word")
+                longest[top] = now[top]
+            judged = letters.place > 0  # all but the start marks
+            longest, sizes = longest[judged], letters.sizes - 1
+            seqs, group = np.unique(longest, return_inverse=True)
+            values = find(shared, seqs)[group]
+            bounds, open_ = np.concatenate([[0], np.cumsum(sizes)]), np.isnan(values)
+            total = np.add.reduceat(np.nan_to_num(values), bounds[:-1])
+            ends = np.concatenate([[0], np.cumsum(open_)])[bounds]
+            rare = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(longest[open_]))
+            columns = [pa.array(word_hashes(found).astype(np.int64)), batch.column("docs"), pa.array(sizes), pa.array(total), rare]
+            yield pa.RecordBatch.from_arrays(columns, ["word", "docs", "size", "total", "rare"])
+
+    schema = "word long, docs long, size long, total double, rare array<long>"
+    found = stored(map_batches(words.select("word", "docs"), run, schema), "common-letters")
+    rest = found.where(F.size("rare") > 0)
+    more = rest.select("word", F.explode("rare").alias("seq")).join(others, "seq").groupBy("word").agg(F.sum("evidence").alias("more"))
+    whole = found.where(F.size("rare") == 0).select("word", "docs", (F.col("total") / F.col("size")).alias("evidence"))
+    return whole.union(rest.join(more, "word").select("word", "docs", (F.col("total") + F.col("more")) / F.col("size")))
 
 
 def describe(docs: DataFrame, evidence: DataFrame) -> DataFrame:
     """``doc_id, mean, most``: mean and highest evidence of each document's words, 0 without words."""
-    level = F.floor(F.log2("docs"))
-    least, held = 64, 0
-    for row in sorted(evidence.groupBy(level.alias("level")).count().collect(), reverse=True):
-        held += row["count"]
-        if held > MOST_COMMON:
-            break
-        least = row.level
-    common = evidence.where(level >= least).select("word", "evidence").toArrow()
-    keys, values = common.column("word").to_numpy(), common.column("evidence").to_numpy().astype(np.float32)
-    order = np.argsort(keys)
-    # an entry behind the last, so that every search ends at one
-    table = np.append(keys[order], np.int64(2**63 - 1)), np.append(values[order], np.float32(np.nan))
-    shared = docs.sparkSession.sparkContext.broadcast(table)
+    shared, others = most_common(evidence, "word", "docs")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, values = shared.value
         for batch in slices(batches, "text", 8 << 20):
             words = split(batch.column("text"), ALNUM)
             own, group = np.unique(word_hashes(words).astype(np.int64), return_inverse=True)
-            at, sizes = np.searchsorted(keys, own), np.diff(words.bounds)
-            found = np.where(keys[at] == own, values[at], np.nan)[group].astype(np.float64)
+            found, sizes = find(shared, own)[group], np.diff(words.bounds)
             total = np.diff(np.concatenate([[0], np.cumsum(np.nan_to_num(found))])[words.bounds])
             highest = np.append(np.where(np.isnan(found), -np.inf, found), 0)
             most = np.where(sizes > 0, np.maximum.reduceat(highest, words.bounds[:-1]), 0)
@@ -221,7 +238,7 @@ def describe(docs: DataFrame, evidence: DataFrame) -> DataFrame:
     docs = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
     schema = "row long, doc_id long, size long, total double, most double, rare array<struct<word:long,n:long>>"
     found = stored(map_batches(docs, run, schema), "common-evidence")
-    rare = found.select("row", F.inline("rare")).join(evidence.where(level < least), "word")
+    rare = found.select("row", F.inline("rare")).join(others, "word")
     rare = rare.groupBy("row").agg(F.sum(F.col("n") * F.col("evidence")).alias("more"), F.max("evidence").alias("top"))
     mean = (F.col("total") + F.coalesce("more", F.lit(0.0))) / F.greatest("size", F.lit(1))
     return found.join(rare, "row", "left").select("doc_id", mean.alias("mean"), F.greatest("most", "top").alias("most"))
@@ -236,8 +253,9 @@ def score(docs: DataFrame, labels: DataFrame, sample_rows: int = 200_000) -> Dat
     """
     labels = labels.where("toxic is not null and doc_id is not null").select(F.col("doc_id").cast("long"), "toxic").dropDuplicates(["doc_id"])
     aside = F.crc32(F.hex("doc_id")) % 4 == 0
-    counted = docs.select(F.col("doc_id").cast("long"), "text").join(labels.where(~aside), "doc_id", "left")
-    words = stored(count_words(counted), "words")
+    taught = labels.where(~aside).select(F.col("doc_id").alias("taught"), "toxic")
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    words = stored(count_words(look_up(texts, taught, F.col("doc_id") == F.col("taught"))), "words")
     described = stored(describe(docs, stored(word_evidence(words), "word-evidence")), "toxicity-evidence")
     sample = labels.where(aside).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
     known = described.join(sample, "doc_id").select("mean", "most", F.col("toxic").cast("double")).toArrow()
