@@ -6,8 +6,11 @@ different surroundings a letter sequence occurs anywhere. So a rare
 expression is judged by the parts it has in common with known ones, and a word
 that neither class knows counts for neither.
 
-A word's evidence is the difference of its two log-likelihoods per letter. A
-document is described by the mean and the highest evidence of its words, and a
+Above the letters stands a model of whole words: a word found in several
+documents of a class is judged by these, and backs off to its letters otherwise.
+
+A word's evidence is the difference of its two log-likelihoods, that of its
+letters taken per letter. A document is described by the mean and the highest evidence of its words, and a
 logistic curve, fitted on labelled documents whose words were not counted,
 turns these into a probability.
 
@@ -36,6 +39,8 @@ from canopia.llm.words import ALNUM, Words, mix, slices, split, word_hashes
 
 ORDER = 6
 DISCOUNT = 0.75
+#: Words in no more documents of a class than this are judged by their letters alone.
+WORD_DISCOUNT = 2
 #: At most this many entries of a table are sent to every task.
 MOST_COMMON = 1 << 20
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -183,8 +188,25 @@ def find(shared: Broadcast, wanted: np.ndarray) -> np.ndarray:
     return np.where(keys[at] == wanted, values[at], np.nan).astype(np.float64)
 
 
+def whole_words(words: DataFrame, letters: Column) -> Column:
+    """Evidence of words from their documents per class, given that of their letters.
+
+    What the discount takes from a class is dealt out by the share of all
+    documents that hold a word, the same for both classes.
+    """
+    kinds = ("toxic", "ordinary")
+    sums = [F.sum(name) for name in ("docs", *kinds)] + [F.sum(F.least(F.col(kind), F.lit(WORD_DISCOUNT))) for kind in kinds]
+    everywhere, *rest = (float(x or 1) for x in words.agg(*sums).first())
+    shared = F.col("docs") / everywhere
+
+    def predict(kind: str, total: float, taken: float, backoff: Column) -> Column:
+        return F.greatest(F.col(kind) - WORD_DISCOUNT, F.lit(0)) / total + taken / total * backoff
+
+    return F.log(predict("toxic", rest[0], rest[2], shared * F.exp(letters))) - F.log(predict("ordinary", rest[1], rest[3], shared))
+
+
 def word_evidence(words: DataFrame) -> DataFrame:
-    """``word, docs, evidence``: hash of each word, its documents, and its mean evidence per letter."""
+    """``word, docs, evidence``: hash of each word, its documents, and its evidence."""
     shared, others = most_common(stored(sequence_evidence(count_sequences(words)), "letter-evidence"), "seq", "words")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,15 +225,17 @@ def word_evidence(words: DataFrame) -> DataFrame:
             total = np.add.reduceat(np.nan_to_num(values), bounds[:-1])
             ends = np.concatenate([[0], np.cumsum(open_)])[bounds]
             rare = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(longest[open_]))
-            columns = [pa.array(word_hashes(found).astype(np.int64)), batch.column("docs"), pa.array(sizes), pa.array(total), rare]
-            yield pa.RecordBatch.from_arrays(columns, ["word", "docs", "size", "total", "rare"])
+            counts = [batch.column(name) for name in ("docs", "toxic", "ordinary")]
+            columns = [pa.array(word_hashes(found).astype(np.int64)), *counts, pa.array(sizes), pa.array(total), rare]
+            yield pa.RecordBatch.from_arrays(columns, ["word", "docs", "toxic", "ordinary", "size", "total", "rare"])
 
-    schema = "word long, docs long, size long, total double, rare array<long>"
-    found = stored(map_batches(words.select("word", "docs"), run, schema), "common-letters")
+    schema = "word long, docs long, toxic long, ordinary long, size long, total double, rare array<long>"
+    found = stored(map_batches(words, run, schema), "common-letters")
     rest = found.where(F.size("rare") > 0)
     more = rest.select("word", F.explode("rare").alias("seq")).join(others, "seq").groupBy("word").agg(F.sum("evidence").alias("more"))
-    whole = found.where(F.size("rare") == 0).select("word", "docs", (F.col("total") / F.col("size")).alias("evidence"))
-    return whole.union(rest.join(more, "word").select("word", "docs", (F.col("total") + F.col("more")) / F.col("size")))
+    found = found.where(F.size("rare") == 0).withColumn("more", F.lit(0.0)).unionByName(rest.join(more, "word"))
+    letters = (F.col("total") + F.col("more")) / F.col("size")
+    return found.select("word", "docs", whole_words(words, letters).alias("evidence"))
 
 
 def describe(docs: DataFrame, evidence: DataFrame) -> DataFrame:

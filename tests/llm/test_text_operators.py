@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 import re
@@ -173,6 +174,20 @@ def test_all_labelled_documents_teach_toxic_words(spark, monkeypatch, most_commo
     assert all((score > 0.5) == (i >= 1000) for i, score in scores.items())
 
 
+def test_toxic_words_of_ordinary_parts(spark):
+    # made-up words: only their combination of parts tells the toxic ones from the others
+    draw = random.Random(9)
+    made = ["".join(parts) for parts in itertools.product("lor an bek tis umo ver dal".split(), repeat=3)]
+    draw.shuffle(made)
+    rude, usual = made[:10], made[10:]
+    rows = [(i, " ".join(draw.choices(usual, k=30) + draw.choices(rude, k=int(i % 4 == 0)))) for i in range(800)]
+    table = docs(spark, rows)
+    labels = table.where("doc_id % 5 > 0").select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic"))
+    scores = {r.doc_id: r.score for r in toxicity.score(table, labels).collect()}
+    held_out = [i for i in scores if i % 5 == 0]
+    assert sum((scores[i] > 0.5) == (i % 4 == 0) for i in held_out) >= 0.95 * len(held_out)
+
+
 def test_empty_tables(spark):
     none = docs(spark, [(1, "x")]).where("false")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
