@@ -126,12 +126,6 @@ def tick_correction_audit(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def series_points(spark: SparkSession, folder: str) -> DataFrame:
-    """Series as points: point_id is the rank of the symbol in code point order."""
-    s = series_vectors(price_ticks(spark, folder))
-    return with_rank(s, ["symbol"], "point_id").select("point_id", F.col("symbol").alias("name"), "features")
-
-
 def label_tick_series_with_saved_model(spark: SparkSession, folder: str) -> DataFrame:
     """Label this month's series with the stored model, without refitting."""
     s = series_vectors(price_ticks(spark, folder))
