@@ -32,18 +32,18 @@ ACCEPT_SECONDS = 24 * 3600.0
 ALERT_DISTANCE = 600.0
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet table ``name`` of ``folder`` read as a file stream.
 
     The stream takes ``<name>.parquet``, a file or a folder of part files, and
     everything named ``<name>-<anything>.parquet`` that lands there later.
+    All files that wait form one batch, so that a backlog costs as much as one
+    pass over it; ``files_per_batch`` splits it where results depend on steps.
     """
-    schema = read_table(spark, folder, name).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(f"{folder.rstrip('/')}/{name}{{.parquet,-*.parquet}}")
-    )
+    reader = spark.readStream.schema(read_table(spark, folder, name).schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}{{.parquet,-*.parquet}}")
 
 
 def stream_dir(spark: SparkSession, job: str, folder: str) -> str:
@@ -166,7 +166,7 @@ def stream_model_update(spark: SparkSession, folder: str) -> DataFrame:
     base = stream_dir(spark, "stream_model_update", folder)
     path = f"{base}/centroids"
     schema = "batch_id long, centroid_id int, canopy_id int, centroid array<double>, size long"
-    s = _valid_vectors(stream_table(spark, folder, "stock_vectors")).select("point_id", "features")
+    s = _valid_vectors(stream_table(spark, folder, "stock_vectors", files_per_batch=1)).select("point_id", "features")
 
     def current(sp: SparkSession) -> tuple[Model, int]:
         table = read_or_empty(sp, path, schema)
@@ -240,21 +240,27 @@ def _delay() -> F.Column:
     return F.timestamp_diff("MICROSECOND", F.col("trade_ts"), F.col("received_at")) / F.lit(1e6)
 
 
-def _store_new(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
+def _store_new(batch: DataFrame, batch_id: int, path: str, time: str = "received_at") -> DataFrame:
     """Store the messages of a batch that no earlier batch held, and return them.
 
-    A resent message repeats its receipt time, so only the stored receipt dates
-    that the batch touches are read. However late it comes, no message is lost.
+    Messages are stored by the date of ``time``. A resent message repeats its
+    times, so only the stored dates that the batch touches are read. However
+    late it comes, no message is lost.
     """
     spark = batch.sparkSession
-    fresh = batch.dropDuplicates(["tick_id"]).withColumn("received_date", F.to_date("received_at"))
-    known = read_or_empty(spark, path, "tick_id long, received_date date, batch_id long")
-    dates = fresh.select("received_date").distinct()
-    known = known.where(F.col("batch_id") < batch_id).join(F.broadcast(dates), "received_date").select("tick_id")
-    fresh = fresh.join(known, "tick_id", "left_anti").withColumn("batch_id", F.lit(batch_id).cast("long"))
-    fresh.write.mode("append").partitionBy("received_date").parquet(path)
-    stored = read_or_empty(spark, path, fresh.schema.toDDL())
-    return stored.where(F.col("batch_id") == batch_id).dropDuplicates(["tick_id"]).select(*batch.columns)
+    date = time.replace("_at", "_date").replace("_ts", "_date")
+    # all copies of a message meet first, so that each row is sorted once
+    fresh = batch.repartition("tick_id").dropDuplicates(["tick_id"]).withColumn(date, F.to_date(time))
+    stored = read_or_empty(spark, path, f"tick_id long, {date} date, batch_id long")
+    replayed = not stored.where(F.col("batch_id") == batch_id).isEmpty()
+    known = stored.where(F.col("batch_id") < batch_id)
+    if not known.isEmpty():
+        dates = batch.select(F.to_date(time).alias(date)).distinct()
+        fresh = fresh.join(known.join(F.broadcast(dates), date).select("tick_id"), "tick_id", "left_anti")
+    fresh = fresh.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    fresh.write.mode("append").partitionBy(date).parquet(path)
+    stored = read_or_empty(spark, path, fresh.schema.toDDL()).where(F.col("batch_id") == batch_id)
+    return (stored.dropDuplicates(["tick_id"]) if replayed else stored).select(*batch.columns)
 
 
 def stream_dedupe_ticks(spark: SparkSession, folder: str) -> DataFrame:
@@ -337,8 +343,8 @@ def stream_daily_close(spark: SparkSession, folder: str) -> DataFrame:
     """Daily closes per stock maintained from the live feed. Messages more
     than a day late are dropped and counted; later corrections within the
     bound replace earlier prices of the days they touch."""
-    base = stream_dir(spark, "stream_daily_close", folder)
-    each_batch(_normalised_messages(spark, folder), base, "daily", lambda batch, batch_id: _refresh_days(batch, batch_id, base))
+    base = stream_dir(spark, "stream_daily_close/by_trade_date", folder)
+    each_batch(_priced_messages(spark, folder), base, "daily", lambda batch, batch_id: _refresh_days(batch, batch_id, base))
     return _current_closes(spark, base)
 
 

@@ -130,6 +130,18 @@ def test_streams_read_the_whole_of_a_folder_table_in_any_order(spark, data_root,
     assert sum(r["messages"] for r in streams.stream_late_tick_counts(spark, folder).collect()) == n
 
 
+def test_a_backlog_of_files_is_one_batch(spark, data_root, tmp_path):
+    """Waiting files are read in one pass; one batch each would read the stored rows again for every file."""
+    folder = table_dirs(data_root)[0]
+    for table, key in (("price_ticks", "tick_id"), ("vector_lines", "line_no")):
+        spark.read.parquet(f"{folder}/{table}.parquet").repartition(3, key).write.parquet(f"{tmp_path}/{table}.parquet")
+    jobs = {"stream_dedupe_ticks": "messages"}
+    for job, table in jobs.items():
+        getattr(streams, job.split("/")[0])(spark, str(tmp_path))
+        stored = spark.read.parquet(f"{streams.stream_dir(spark, job, str(tmp_path))}/{table}")
+        assert [r["batch_id"] for r in stored.select("batch_id").distinct().collect()] == [0]
+
+
 def test_correction_can_remove_a_daily_close(spark, tmp_path):
     """Made-up ticks: the second file corrects the only valid trade to an unusable price."""
     schema = "tick_id long, symbol string, exchange string, trade_ts timestamp_ntz, price double, volume long, received_at timestamp_ntz, feed string"
