@@ -277,7 +277,7 @@ def stream_late_tick_counts(spark: SparkSession, folder: str) -> DataFrame:
     worst delay. Each batch appends partial counts of its new messages, which
     the reader sums."""
     base = stream_dir(spark, "stream_late_tick_counts", folder)
-    s = stream_table(spark, folder, "price_ticks")
+    s = stream_table(spark, folder, "price_ticks").select("tick_id", "trade_ts", "received_at")
     path = f"{base}/partials"
 
     def write(batch: DataFrame, batch_id: int) -> None:
