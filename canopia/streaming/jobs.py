@@ -24,7 +24,7 @@ from canopia.operators.kmeans import Model, assign
 from canopia.plans.model_reports import stored_model
 from canopia.session import collect_bounded, job_dir
 from canopia.sources.tables import DIM, read_table
-from canopia.sources.ticks import closes_from_trades, normalise_symbol, series_from_closes, trades
+from canopia.sources.ticks import closes_from_trades, normalise_symbol, series_from_closes
 from canopia.sources.vector_text import parse_lines
 
 LATE_SECONDS = 3600.0
@@ -297,36 +297,38 @@ def stream_late_tick_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _normalised_messages(spark: SparkSession, folder: str) -> DataFrame:
+def _priced_messages(spark: SparkSession, folder: str) -> DataFrame:
     ticks = normalise_symbol(stream_table(spark, folder, "price_ticks"))
-    return ticks.withColumn("trade_date", F.to_date("trade_ts"))
+    return ticks.select("tick_id", "symbol", "trade_ts", "price", "volume", "received_at")
 
 
 DAILY = "symbol string, trade_date date, close double, trades long, volume long, batch_id long"
 
 
 def _refresh_days(batch: DataFrame, batch_id: int, base: str) -> DataFrame:
-    """Store the batch's accepted messages and the new closes of the days that they touch.
+    """Store the batch's messages and the new closes of the days that they touch.
 
     Returns the ``(symbol, trade_date)`` pairs touched. Messages are stored by
     trade date, so only those of the touched dates are read again; everything
     else is known from the closes, one row per stock and day.
     """
     spark = batch.sparkSession
-    fresh = _store_new(batch, batch_id, f"{base}/messages")
-    accepted = fresh.filter(_delay() <= F.lit(ACCEPT_SECONDS)).withColumn("batch_id", F.lit(batch_id).cast("long"))
-    fresh.filter(_delay() > F.lit(ACCEPT_SECONDS)).agg(F.count(F.lit(1)).alias("dropped")).withColumn(
-        "batch_id", F.lit(batch_id).cast("long")
-    ).write.mode("append").parquet(f"{base}/too_late")
-    accepted.write.mode("append").partitionBy("trade_date").parquet(f"{base}/accepted")
-    touched = accepted.select("symbol", "trade_date").distinct()
-    dates = F.broadcast(touched.select("trade_date").distinct())  # days are few, and prune the folders read
-    stored = read_or_empty(spark, f"{base}/accepted", accepted.schema.toDDL()).join(dates, "trade_date", "left_semi")
-    affected = stored.join(touched, ["symbol", "trade_date"], "left_semi").dropDuplicates(["tick_id"])
-    daily = closes_from_trades(trades(affected.drop("batch_id", "trade_date"))).drop("high", "low")
+    path, number = f"{base}/messages", F.lit(batch_id).cast("long")
+    fresh = _store_new(batch, batch_id, path, "trade_ts").withColumn("trade_date", F.to_date("trade_ts"))
+    in_time = _delay() <= F.lit(ACCEPT_SECONDS)
+    late = fresh.agg(F.count_if(~in_time).alias("dropped")).withColumn("batch_id", number)
+    late.write.mode("append").parquet(f"{base}/too_late")
+    touched = fresh.where(in_time).select("symbol", "trade_date").distinct()
+    stored = read_or_empty(spark, path, f"{batch.schema.toDDL()}, batch_id long, trade_date date").where(in_time)
+    if not stored.where(F.col("batch_id") < batch_id).isEmpty():
+        dates = F.broadcast(touched.select("trade_date").distinct())  # days are few, and prune the folders read
+        stored = stored.join(dates, "trade_date", "left_semi").join(touched, ["symbol", "trade_date"], "left_semi")
+    newest = F.max_by(F.struct("tick_id", "price", "volume"), F.struct("received_at", "tick_id"))
+    current = stored.repartition("symbol", "trade_ts").groupBy("symbol", "trade_ts").agg(newest.alias("newest"))
+    daily = closes_from_trades(current.select("symbol", "trade_ts", "newest.*")).drop("high", "low")
     # a touched day without a valid trade replaces its earlier close by a row of 0 trades
     daily = touched.join(daily, ["symbol", "trade_date"], "left").withColumn("trades", F.coalesce("trades", F.lit(0).cast("long")))
-    daily.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(f"{base}/daily")
+    daily.withColumn("batch_id", number).write.mode("append").parquet(f"{base}/daily")
     return touched
 
 
@@ -348,6 +350,11 @@ def stream_daily_close(spark: SparkSession, folder: str) -> DataFrame:
     return _current_closes(spark, base)
 
 
+def _normalised_messages(spark: SparkSession, folder: str) -> DataFrame:
+    ticks = normalise_symbol(stream_table(spark, folder, "price_ticks"))
+    return ticks.withColumn("trade_date", F.to_date("trade_ts"))
+
+
 def stream_series_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Keep each stock's 30-day series current from the live feed and relabel
     the stocks whose series changed with the stored model."""

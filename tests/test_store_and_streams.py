@@ -135,7 +135,7 @@ def test_a_backlog_of_files_is_one_batch(spark, data_root, tmp_path):
     folder = table_dirs(data_root)[0]
     for table, key in (("price_ticks", "tick_id"), ("vector_lines", "line_no")):
         spark.read.parquet(f"{folder}/{table}.parquet").repartition(3, key).write.parquet(f"{tmp_path}/{table}.parquet")
-    jobs = {"stream_dedupe_ticks": "messages"}
+    jobs = {"stream_dedupe_ticks": "messages", "stream_daily_close/by_trade_date": "daily"}
     for job, table in jobs.items():
         getattr(streams, job.split("/")[0])(spark, str(tmp_path))
         stored = spark.read.parquet(f"{streams.stream_dir(spark, job, str(tmp_path))}/{table}")
