@@ -350,16 +350,11 @@ def stream_daily_close(spark: SparkSession, folder: str) -> DataFrame:
     return _current_closes(spark, base)
 
 
-def _normalised_messages(spark: SparkSession, folder: str) -> DataFrame:
-    ticks = normalise_symbol(stream_table(spark, folder, "price_ticks"))
-    return ticks.withColumn("trade_date", F.to_date("trade_ts"))
-
-
 def stream_series_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Keep each stock's 30-day series current from the live feed and relabel
     the stocks whose series changed with the stored model."""
     model = stored_model(spark, folder)
-    base = stream_dir(spark, "stream_series_refresh", folder)
+    base = stream_dir(spark, "stream_series_refresh/by_trade_date", folder)
     path = f"{base}/labels"
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -370,7 +365,7 @@ def stream_series_refresh(spark: SparkSession, folder: str) -> DataFrame:
         labelled = symbols.join(labelled, "symbol", "left")
         labelled.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
 
-    each_batch(_normalised_messages(spark, folder), base, "labels", write)
+    each_batch(_priced_messages(spark, folder), base, "labels", write)
     table = read_or_empty(
         spark,
         path,
