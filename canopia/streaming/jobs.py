@@ -25,7 +25,7 @@ from canopia.plans.model_reports import stored_model
 from canopia.session import collect_bounded, job_dir
 from canopia.sources.tables import DIM, read_table
 from canopia.sources.ticks import closes_from_trades, normalise_symbol, series_from_closes
-from canopia.sources.vector_text import parse_lines
+from canopia.sources.vector_text import distinct_lines, parse_lines
 
 LATE_SECONDS = 3600.0
 ACCEPT_SECONDS = 24 * 3600.0
@@ -212,23 +212,35 @@ def stream_model_update(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_ingest_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Parse arriving lines into points; repeated (file, line_no) rows count
-    once across the whole stream; invalid lines go to a quarantine."""
+    once across the whole stream; invalid lines go to a quarantine.
+
+    Lines of earlier batches are known from these two tables, so no state is
+    held in memory between batches.
+    """
     base = stream_dir(spark, "stream_ingest_lines", folder)
-    s = stream_table(spark, folder, "vector_lines").dropDuplicates(["file", "line_no"])
-    parsed = parse_lines(s, DIM)
+    s = stream_table(spark, folder, "vector_lines")
     points_path = f"{base}/points"
     bad_path = f"{base}/quarantine"
+    key = "file string, line_no long, batch_id long"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        batch.filter(F.col("reason").isNull()).select("file", "line_no", "name", "features", "batch_id").write.mode(
-            "append"
-        ).parquet(points_path)
-        batch.filter(F.col("reason").isNotNull()).select("file", "line_no", "line", "reason", "batch_id").write.mode(
-            "append"
-        ).parquet(bad_path)
-
-    each_batch(parsed, base, "lines", write)
+        sp = batch.sparkSession
+        known = [read_or_empty(sp, path, key).select("file", "line_no", "batch_id") for path in (points_path, bad_path)]
+        known = known[0].union(known[1]).where(F.col("batch_id") < batch_id).alias("known")
+        same = F.expr("known.file <=> new.file and known.line_no <=> new.line_no")
+        fresh = distinct_lines(batch).alias("new").join(known, same, "left_anti")
+        parsed = parse_lines(fresh, DIM).withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
+        try:
+            parsed.filter(F.col("reason").isNull()).select("file", "line_no", "name", "features", "batch_id").write.mode(
+                "append"
+            ).parquet(points_path)
+            parsed.filter(F.col("reason").isNotNull()).select("file", "line_no", "line", "reason", "batch_id").write.mode(
+                "append"
+            ).parquet(bad_path)
+        finally:
+            parsed.unpersist()
+
+    each_batch(s, base, "lines", write)
     pts = read_or_empty(spark, points_path, "file string, line_no long, name string, features array<double>, batch_id long")
     return pts.dropDuplicates(["file", "line_no"]).select("file", "line_no", "name", "features")
 

@@ -135,13 +135,26 @@ def test_a_backlog_of_files_is_one_batch(spark, data_root, tmp_path):
     folder = table_dirs(data_root)[0]
     for table, key in (("price_ticks", "tick_id"), ("vector_lines", "line_no")):
         spark.read.parquet(f"{folder}/{table}.parquet").repartition(3, key).write.parquet(f"{tmp_path}/{table}.parquet")
-    jobs = {"stream_dedupe_ticks": "messages", "stream_daily_close/by_trade_date": "daily"}
+    jobs = {"stream_dedupe_ticks": "messages", "stream_daily_close/by_trade_date": "daily", "stream_ingest_lines": "points"}
     for job, table in jobs.items():
         getattr(streams, job.split("/")[0])(spark, str(tmp_path))
         stored = spark.read.parquet(f"{streams.stream_dir(spark, job, str(tmp_path))}/{table}")
         assert [r["batch_id"] for r in stored.select("batch_id").distinct().collect()] == [0]
 
 
+def test_lines_that_come_again_later_count_once(spark, tmp_path):
+    """Made-up lines: the second file repeats a valid and an invalid line and adds one."""
+    good, bad = "name " + " ".join(["1"] * 30), "name x"
+    schema = "file string, line_no long, line string"
+    spark.createDataFrame([("a", 1, good), ("a", 2, bad)], schema).write.parquet(f"{tmp_path}/vector_lines.parquet")
+    assert streams.stream_ingest_lines(spark, str(tmp_path)).count() == 1
+    more = [("a", 1, good), ("a", 2, bad), ("a", 3, good)]
+    spark.createDataFrame(more, schema).write.parquet(f"{tmp_path}/vector_lines-2.parquet")
+    assert sorted(r["line_no"] for r in streams.stream_ingest_lines(spark, str(tmp_path)).collect()) == [1, 3]
+    rejected = spark.read.parquet(f"{streams.stream_dir(spark, 'stream_ingest_lines', str(tmp_path))}/quarantine")
+    assert [r["line_no"] for r in rejected.collect()] == [2]
+
+
 def test_correction_can_remove_a_daily_close(spark, tmp_path):
     """Made-up ticks: the second file corrects the only valid trade to an unusable price."""
     schema = "tick_id long, symbol string, exchange string, trade_ts timestamp_ntz, price double, volume long, received_at timestamp_ntz, feed string"
