@@ -28,6 +28,8 @@ from pyspark.sql import types as T
 from canopia.functions.vectors import CenterSet
 
 BLOCK_CELLS = 1 << 21  # rows x centres per distance block
+CACHE_CELLS = 1 << 14  # the same where blocks should stay in a core's cache
+CACHE_ROWS = 1 << 10  # rows that are summed at once, for the same reason
 _SHIP_LOCK = threading.Lock()
 
 
@@ -65,10 +67,13 @@ def _ship(sc) -> None:
 def l1_block(x: np.ndarray, c: np.ndarray) -> np.ndarray:
     """L1 distances of rows ``x`` (n, d) to centres ``c`` (m, d), summed from
     the first coordinate on."""
-    d = np.abs(x[:, 0:1] - c[None, :, 0])
-    for j in range(1, x.shape[1]):
-        d += np.abs(x[:, j : j + 1] - c[None, :, j])
-    return d
+    columns = np.ascontiguousarray(x.T)  # each step runs along one coordinate of all rows
+    d = np.abs(columns[0] - c[:, 0:1])
+    step = np.empty_like(d)
+    for j in range(1, len(columns)):
+        np.subtract(columns[j], c[:, j : j + 1], out=step)
+        d += np.abs(step, out=step)
+    return d.T
 
 
 def argmin_l1(x: np.ndarray, c: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -76,12 +81,12 @@ def argmin_l1(x: np.ndarray, c: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     n = x.shape[0]
     idx = np.zeros(n, dtype=np.int64)
     dist = np.zeros(n, dtype=np.float64)
-    step = max(1, BLOCK_CELLS // max(1, c.shape[0]))
+    step = max(256, CACHE_CELLS // max(1, c.shape[0]))
     for s in range(0, n, step):
         d = l1_block(x[s : s + step], c)
-        k = d.argmin(axis=1)
-        idx[s : s + step] = k
-        dist[s : s + step] = d[np.arange(d.shape[0]), k]
+        if c.shape[0] > 1:
+            idx[s : s + step] = d.argmin(axis=1)
+        dist[s : s + step] = d.min(axis=1)
     return idx, dist
 
 
@@ -247,26 +252,37 @@ def with_first_within(
 STEP_BITS = 26  # bits of a value that one whole number of its sum holds
 
 
-def whole_sums(x: np.ndarray, slot: np.ndarray, slots: int, top: int) -> np.ndarray:
-    """Sums of the rows of ``x`` per slot, as whole numbers of two sizes.
+def whole_parts(x: np.ndarray, top: int) -> np.ndarray:
+    """Values below ``2**top`` as whole numbers of two sizes: all coarse columns, then all fine ones.
+
+    A value becomes a multiple of ``2**(top - 26)`` plus one of ``2**(top - 52)``.
+    """
+
+    def scaled(values: np.ndarray, bits: int) -> np.ndarray:
+        # a product with a power of two is exact, and much faster than ldexp
+        return values * 2.0**bits if abs(bits) < 1000 else np.ldexp(values, bits)
+
+    coarse = np.rint(scaled(x, STEP_BITS - top))
+    fine = np.rint(scaled(x - scaled(coarse, top - STEP_BITS), 2 * STEP_BITS - top))
+    return np.hstack([coarse, fine])
+
+
+def slot_sums(parts: np.ndarray, slot: np.ndarray, slots: int) -> np.ndarray:
+    """Sums per slot of the rows of :func:`whole_parts`, as an array (slots, 2 * dim).
 
-    A value below ``2**top`` becomes a multiple of ``2**(top - 26)`` plus one of
-    ``2**(top - 52)``. Whole numbers add up to the same in any order, so the
-    sums do not depend on how rows are spread over batches, tasks or machines.
-    Returns an array (slots, 2 * dim): all coarse sums, then all fine ones.
+    Whole numbers add up to the same in any order, so the sums do not depend
+    on how rows are spread over batches, tasks or machines.
     """
-    coarse = np.rint(np.ldexp(x, STEP_BITS - top))
-    fine = np.rint(np.ldexp(x - np.ldexp(coarse, top - STEP_BITS), 2 * STEP_BITS - top))
-    out = np.empty((slots, 2 * x.shape[1]), dtype=np.int64)
-    for j, column in enumerate((*coarse.T, *fine.T)):
-        out[:, j] = np.bincount(slot, weights=column, minlength=slots)  # exact below 2**27 rows a batch
+    out = np.zeros((slots, parts.shape[1]), dtype=np.int64)
+    for s in np.flatnonzero(np.bincount(slot, minlength=slots)):
+        out[s] = parts[slot == s].sum(axis=0)  # exact below 2**27 rows a batch
     return out
 
 
 def centroid_sums(df: DataFrame, centroids: CenterSet, dim: int, top: int, features: str = "features") -> DataFrame:
     """Assign rows (which carry ``canopy_id``) to their in-canopy centroid and
     return per-task partial sums: ``(centroid_id, canopy_id, n, sums)``, the
-    latter as in :func:`whole_sums`.
+    latter as in :func:`slot_sums`.
 
     Each task emits at most one row per centroid, so the k-means update
     shuffles k rows per task instead of every point's vector.
@@ -293,10 +309,12 @@ def centroid_sums(df: DataFrame, centroids: CenterSet, dim: int, top: int, featu
                 sel = ok & (g == gid)
                 if not sel.any():
                     continue
-                k, _ = argmin_l1(x[sel], vec[idx])
-                slot = idx[k]
-                counts += np.bincount(slot, minlength=len(ids))
-                sums += whole_sums(x[sel], slot, len(ids), top)
+                own = x[sel]
+                k, _ = argmin_l1(own, vec[idx])
+                counts[idx] += np.bincount(k, minlength=len(idx))
+                for lo in range(0, len(own), CACHE_ROWS):
+                    parts = whole_parts(own[lo : lo + CACHE_ROWS], top)
+                    sums[idx] += slot_sums(parts, k[lo : lo + CACHE_ROWS], len(idx))
         used = np.flatnonzero(counts)
         if len(used):
             yield pa.RecordBatch.from_arrays(
@@ -348,28 +366,37 @@ def multi_model_sums(
         ]
     )
 
+    def add(acc, every, keys):
+        every_part = whole_parts(every, top)
+        placed: dict[tuple, np.ndarray] = {}  # models with the same canopies share the search for the nearest
+        for key, cids, cvec, ids, vec, grp, members in prepared:
+            x, parts = (every, every_part) if keys is None else (every[keys == key], every_part[keys == key])
+            if not len(x):
+                continue
+            same = (cvec.tobytes(), None if keys is None else key)
+            if same not in placed:
+                placed[same] = argmin_l1(x, cvec)[0]
+            canopy = cids[placed[same]]
+            slot, near = np.full(len(x), len(ids)), np.zeros(len(x))  # the last slot takes rows without a centroid
+            for gid, idx in members.items():
+                sel = np.flatnonzero(canopy == gid)
+                if len(sel):
+                    j, near[sel] = argmin_l1(x[sel], vec[idx])
+                    slot[sel] = idx[j]
+            counts, dists, sums = acc[key]
+            counts += np.bincount(slot, minlength=len(ids) + 1)[:-1]
+            dists += np.bincount(slot, weights=near, minlength=len(ids) + 1)[:-1]
+            sums += slot_sums(parts, slot, len(ids) + 1)[:-1]
+
     def run(batches):
         acc = {p[0]: (np.zeros(len(p[3]), dtype=np.int64), np.zeros(len(p[3])), np.zeros((len(p[3]), 2 * dim), dtype=np.int64)) for p in prepared}
         for b in batches:
             every, ok = matrix(b.column(features), dim)
             every = every[ok]
             keys = pc.fill_null(b.column(own), -1).to_numpy(zero_copy_only=False)[ok] if own else None
-            for key, cids, cvec, ids, vec, grp, members in prepared:
-                x = every if own is None else every[keys == key]
-                if not len(x):
-                    continue
-                counts, dists, sums = acc[key]
-                k, _ = argmin_l1(x, cvec)
-                canopy = cids[k]
-                for gid, idx in members.items():
-                    sel = canopy == gid
-                    if not sel.any():
-                        continue
-                    j, d = argmin_l1(x[sel], vec[idx])
-                    slot = idx[j]
-                    counts += np.bincount(slot, minlength=len(ids))
-                    dists += np.bincount(slot, weights=d, minlength=len(ids))
-                    sums += whole_sums(x[sel], slot, len(ids), top)
+            for lo in range(0, len(every), CACHE_ROWS):
+                rows = slice(lo, lo + CACHE_ROWS)
+                add(acc, every[rows], keys[rows] if own else None)
         for key, cids, cvec, ids, vec, grp, members in prepared:
             counts, dists, sums = acc[key]
             used = np.flatnonzero(counts)

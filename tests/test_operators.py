@@ -220,3 +220,24 @@ def test_centroid_steps_start_from_null_behind_a_gap(spark):
         (1, 1, 1, 2, 2, 9.0), (1, 1, 2, 2, 1, 4.0), (1, 2, None, 3, 1, 10.0),
         (3, 1, None, 2, 3, 13.0), (3, 2, None, 3, 1, 10.0),
     }
+
+
+def test_nearest_and_sums_match_plain_loops_at_any_scale():
+    from functools import reduce
+    from operator import add
+
+    import numpy as np
+
+    from canopia.operators.nearest import argmin_l1, slot_sums, whole_parts
+
+    for top in (-1010, 7, 900):
+        points = np.ldexp(np.random.default_rng(1).integers(-(1 << 52), 1 << 52, (600, 3)) / 1.0, top - 52)
+        centres = np.vstack([points[:4], points[:1]])  # the last repeats the first, so ties go to the first
+        found, distance = argmin_l1(points, centres)
+        plain = [[reduce(add, (abs(a - b) for a, b in zip(p, c))) for c in centres.tolist()] for p in points.tolist()]
+        assert found.tolist() == [d.index(min(d)) for d in plain] and distance.tolist() == [min(d) for d in plain]
+        parts = slot_sums(whole_parts(points, top), found, 5)
+        whole = np.ldexp(points, 52 - top).astype(np.int64)
+        for slot in range(5):
+            want = [sum(column) for column in zip(*whole[found == slot].tolist())] or [0] * 3
+            assert [(int(a) << 26) + int(b) for a, b in zip(parts[slot, :3], parts[slot, 3:])] == want
