@@ -67,4 +67,6 @@ def look_up(rows: DataFrame, facts: DataFrame, same: Column, values: Column | No
     part, other = unused(rows, "part"), unused(rows, "other_part")
     rows = rows.withColumn(part, F.pmod(F.monotonically_increasing_id(), F.lit(parts)))
     facts = facts.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    # Spark takes the repeated facts for as small as their file, and would gather them all to broadcast them
+    facts = facts.hint("merge")
     return rows.join(facts, same & (F.col(part) == F.col(other)), "left").drop(part, other)

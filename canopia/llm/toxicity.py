@@ -232,7 +232,7 @@ def word_evidence(words: DataFrame) -> DataFrame:
     schema = "word long, docs long, toxic long, ordinary long, size long, total double, rare array<long>"
     found = stored(map_batches(words, run, schema), "common-letters")
     rest = found.where(F.size("rare") > 0)
-    more = rest.select("word", F.explode("rare").alias("seq")).join(others, "seq").groupBy("word").agg(F.sum("evidence").alias("more"))
+    more = rest.select("word", F.explode("rare").alias("seq")).join(others.hint("merge"), "seq").groupBy("word").agg(F.sum("evidence").alias("more"))
     found = found.where(F.size("rare") == 0).withColumn("more", F.lit(0.0)).unionByName(rest.join(more, "word"))
     letters = (F.col("total") + F.col("more")) / F.col("size")
     return found.select("word", "docs", whole_words(words, letters).alias("evidence"))
@@ -262,7 +262,7 @@ def describe(docs: DataFrame, evidence: DataFrame) -> DataFrame:
     docs = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
     schema = "row long, doc_id long, size long, total double, most double, rare array<struct<word:long,n:long>>"
     found = stored(map_batches(docs, run, schema), "common-evidence")
-    rare = found.select("row", F.inline("rare")).join(others, "word")
+    rare = found.select("row", F.inline("rare")).join(others.hint("merge"), "word")
     rare = rare.groupBy("row").agg(F.sum(F.col("n") * F.col("evidence")).alias("more"), F.max("evidence").alias("top"))
     mean = (F.col("total") + F.coalesce("more", F.lit(0.0))) / F.greatest("size", F.lit(1))
     return found.join(rare, "row", "left").select("doc_id", mean.alias("mean"), F.greatest("most", "top").alias("most"))

@@ -90,3 +90,12 @@ def test_pipeline(spark, tmp_path):
     for table in ("documents", "labels", "benchmark"):
         spark.read.parquet(f"{tmp_path}/{table}.parquet").limit(0).write.parquet(f"{tmp_path}/empty/{table}.parquet")
     assert corpus_pipeline.run(spark, f"{tmp_path}/empty").count() == 0
+
+
+def test_facts_beyond_the_broadcast_size_are_not_gathered(spark, monkeypatch):
+    monkeypatch.setattr(storage, "BROADCAST_VALUES", 0)
+    docs, labels = spark.range(50), spark.range(0, 50, 2).selectExpr("id as own", "id * 10 as value")
+    joined = storage.look_up(docs, labels, docs.id == labels.own)
+    found = joined.select("id", "value").collect()
+    assert sorted(map(tuple, found), key=lambda r: r[0]) == [(k, None if k % 2 else k * 10) for k in range(50)]
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
