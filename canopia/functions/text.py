@@ -9,11 +9,12 @@ validates each number and ``try_cast`` reads it.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 
 # A token is a maximal run of characters other than space, tab, CR, LF, FF.
 TOKEN = r"[^ \t\r\n\f]+"
@@ -62,12 +63,21 @@ def shortest_decimal(x: float) -> str:
     return np.format_float_positional(x, unique=True, trim="0")
 
 
-@pandas_udf(T.StringType())
-def format_vector(features: pd.Series) -> pd.Series:
+@arrow_udf(T.StringType())
+def format_vector(features: pa.Array) -> pa.Array:
     """``[v1, v2, ...]`` with each value as :func:`shortest_decimal`."""
-    return features.map(
-        lambda arr: None if arr is None else "[" + ", ".join(shortest_decimal(float(v)) for v in arr) + "]"
-    )
+    values = features.flatten().cast(pa.float64())
+    texts = pc.cast(values, pa.string())
+    texts = pc.if_else(pc.match_substring(texts, "."), texts, pc.binary_join_element_wise(texts, ".0", ""))
+    size = np.abs(values.to_numpy(zero_copy_only=False))
+    plain = (size == 0) | (size >= 1e-4) & (size < 1e14)  # Arrow writes others with an exponent
+    if not plain.all():
+        others = [shortest_decimal(x) for x in values.to_numpy(zero_copy_only=False)[~plain]]
+        texts = pc.replace_with_mask(texts, pa.array(~plain), pa.array(others, pa.string()))
+    sizes = pc.fill_null(pc.list_value_length(features), 0).to_numpy(zero_copy_only=False)
+    lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), texts)
+    lines = pc.binary_join_element_wise("[", pc.binary_join(lists, ", "), "]", "")
+    return pc.if_else(features.is_null(), pa.scalar(None, pa.string()), lines)
 
 
 def format_line(name: Column | str, features: Column | str, cluster: Column | str) -> Column:

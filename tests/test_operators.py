@@ -241,3 +241,12 @@ def test_nearest_and_sums_match_plain_loops_at_any_scale():
         for slot in range(5):
             want = [sum(column) for column in zip(*whole[found == slot].tolist())] or [0] * 3
             assert [(int(a) << 26) + int(b) for a, b in zip(parts[slot, :3], parts[slot, 3:])] == want
+
+
+def test_vectors_are_written_as_shortest_plain_decimals(spark):
+    from canopia.functions.text import format_vector, shortest_decimal
+
+    values = [12.0, 37.5, -99.25, 0.1 + 0.2, 0.0, -0.0, 1e-4, 1e-5, 5e-324, 123456789.5, 1e14, 1e15, 1.5e22]
+    rows = spark.createDataFrame([(values,), (None,), ([],), ([7.0],)], "features array<double>").coalesce(1)
+    found = [r[0] for r in rows.select(format_vector("features")).collect()]
+    assert found == ["[" + ", ".join(map(shortest_decimal, values)) + "]", None, "[]", "[7.0]"]
