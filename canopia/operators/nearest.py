@@ -279,10 +279,60 @@ def slot_sums(parts: np.ndarray, slot: np.ndarray, slots: int) -> np.ndarray:
     return out
 
 
-def centroid_sums(df: DataFrame, centroids: CenterSet, dim: int, top: int, features: str = "features") -> DataFrame:
-    """Assign rows (which carry ``canopy_id``) to their in-canopy centroid and
-    return per-task partial sums: ``(centroid_id, canopy_id, n, sums)``, the
-    latter as in :func:`slot_sums`.
+PACKED_POINTS = 16  # points in one packed value: few values to hand over, in Arrow batches of some 40 MB
+
+
+def packed_points(df: DataFrame, dim: int, canopies: CenterSet | None = None, features: str = "features") -> DataFrame:
+    """Points for repeated passes: ``(canopy_id, most, points)``.
+
+    ``points`` holds up to ``PACKED_POINTS`` vectors of one canopy as doubles,
+    which tasks read without a conversion per value, and ``most`` their largest
+    absolute value. With ``canopies`` a point takes the nearest of these,
+    otherwise ``df`` has a ``canopy_id``. Points without a canopy or with
+    another number of values are left out.
+    """
+    ship_package(df.sparkSession)
+    can = _centres(canopies) if canopies is not None else None
+
+    def run(batches):
+        for b in batches:
+            x, ok = matrix(b.column(features), dim)
+            if can is None:
+                canopy = b.column("canopy_id")
+                ok &= ~pc.is_null(canopy).to_numpy(zero_copy_only=False)
+                canopy = pc.fill_null(canopy, -1).to_numpy(zero_copy_only=False)[ok]
+                x = x[ok]
+            else:
+                x = x[ok]
+                canopy = can[0][argmin_l1(x, can[1])[0]]
+            if not len(x):
+                continue
+            order = np.argsort(canopy, kind="stable")
+            x, canopy = x[order], canopy[order]
+            place = np.arange(len(x)) - np.searchsorted(canopy, canopy)  # within the points of the canopy
+            starts = np.flatnonzero(place % PACKED_POINTS == 0)
+            bounds = pa.array(np.append(starts, len(x)) * (8 * dim), pa.int32())
+            points = pa.Array.from_buffers(pa.binary(), len(starts), [None, bounds.buffers()[1], pa.py_buffer(x)])
+            most = np.maximum.reduceat(np.abs(x).max(axis=1), starts)
+            columns = [pa.array(canopy[starts].astype(np.int32)), pa.array(most), points]
+            yield pa.RecordBatch.from_arrays(columns, names=["canopy_id", "most", "points"])
+
+    return df.mapInArrow(run, "canopy_id int, most double, points binary")
+
+
+def unpacked(points: pa.Array, dim: int) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors of packed values, and how many each value holds."""
+    points = points.cast(pa.large_binary())
+    _, offsets, data = points.buffers()
+    at = np.frombuffer(offsets, dtype=np.int64)[points.offset : points.offset + len(points) + 1]
+    x = np.frombuffer(data, dtype=np.float64, count=(at[-1] - at[0]) // 8, offset=at[0])
+    return x.reshape(-1, dim), np.diff(at) // (8 * dim)
+
+
+def centroid_sums(df: DataFrame, centroids: CenterSet, dim: int, top: int) -> DataFrame:
+    """Assign :func:`packed_points` to their in-canopy centroid and return
+    per-task partial sums: ``(centroid_id, canopy_id, n, sums)``, the latter as
+    in :func:`slot_sums`.
 
     Each task emits at most one row per centroid, so the k-means update
     shuffles k rows per task instead of every point's vector.
@@ -303,18 +353,20 @@ def centroid_sums(df: DataFrame, centroids: CenterSet, dim: int, top: int, featu
         sums = np.zeros((len(ids), 2 * dim), dtype=np.int64)
         members = {int(g): np.flatnonzero(grp == g) for g in np.unique(grp)} if len(ids) else {}
         for b in batches:
-            x, ok = matrix(b.column(features), dim)
-            g = pc.fill_null(b.column("canopy_id"), -1).to_numpy(zero_copy_only=False).astype(np.int64)
-            for gid, idx in members.items():
-                sel = ok & (g == gid)
-                if not sel.any():
-                    continue
-                own = x[sel]
-                k, _ = argmin_l1(own, vec[idx])
-                counts[idx] += np.bincount(k, minlength=len(idx))
-                for lo in range(0, len(own), CACHE_ROWS):
-                    parts = whole_parts(own[lo : lo + CACHE_ROWS], top)
-                    sums[idx] += slot_sums(parts, k[lo : lo + CACHE_ROWS], len(idx))
+            if not b.num_rows:
+                continue
+            x, sizes = unpacked(b.column("points"), dim)
+            canopy = np.repeat(b.column("canopy_id").to_numpy(), sizes)
+            for lo in range(0, len(x), CACHE_ROWS):
+                rows, near = x[lo : lo + CACHE_ROWS], canopy[lo : lo + CACHE_ROWS]
+                slot = np.full(len(rows), len(ids))  # the last slot takes rows without a centroid
+                for gid in np.unique(near):
+                    idx = members.get(int(gid))
+                    if idx is not None:
+                        sel = np.flatnonzero(near == gid)
+                        slot[sel] = idx[argmin_l1(rows[sel], vec[idx])[0]] if len(idx) > 1 else idx[0]
+                counts += np.bincount(slot, minlength=len(ids) + 1)[:-1]
+                sums += slot_sums(whole_parts(rows, top), slot, len(ids) + 1)[:-1]
         used = np.flatnonzero(counts)
         if len(used):
             yield pa.RecordBatch.from_arrays(

@@ -25,9 +25,8 @@ from canopia.operators.kmeans import (
     FitResult,
     Model,
     assign,
-    assign_canopy,
     fit,
-    label,
+    label_fitted,
     seeds_history,
 )
 from canopia.operators.seeding import allocate_centroids, prune_canopies, seed_centroids
@@ -76,7 +75,7 @@ def canopy_stage(
     merge_radius = radius if merge_radius is None else merge_radius
     spark = points.sparkSession
     n = count_points(points) if n is None else n
-    candidates = local_canopies(with_shard(points, n), radius, dim, n).persist(StorageLevel.MEMORY_AND_DISK)
+    candidates = local_canopies(with_shard(points, n), radius, dim, n).persist(StorageLevel.MEMORY_AND_DISK_DESER)
     try:
         merged = merge_canopies(candidates, merge_radius, dim)
     finally:
@@ -125,14 +124,16 @@ def fit_and_label(
     start_iteration: int = 0,
     history_path: str | None = None,
     fuse_equal: bool = False,
+    keep_features: bool = True,
 ) -> tuple[DataFrame, FitResult]:
     """Assign canopies once, iterate, then label with the final centroids.
 
+    Without ``keep_features`` the labelled points come without their vectors.
+
     With ``history_path`` every new iteration's centroids are appended there,
     partitioned by iteration, as soon as they exist.
     """
     spark = points.sparkSession
-    with_canopy = assign_canopy(points, model.canopies)
     writer = ThreadPoolExecutor(max_workers=1)
     pending = []
 
@@ -146,15 +147,12 @@ def fit_and_label(
             pending.append(writer.submit(write, rows))
 
     try:
-        result = fit(with_canopy, model, dim, max_iter, rule, tol, start_iteration, store, fuse_equal)
+        result = fit(points.select("features"), model, dim, max_iter, rule, tol, start_iteration, store, fuse_equal)
     finally:
         writer.shutdown(wait=True)
     for f in pending:
         f.result()
-    final = result.model
-    assigned = assign(points, final)
-    labelled = label(assigned, final.centroid_frame(spark))
-    return labelled, result
+    return label_fitted(assign(points, result.model, keep_features=keep_features), result), result
 
 
 def cluster_points(
@@ -168,6 +166,7 @@ def cluster_points(
     tol: float = DEFAULT_TOL,
     dim: int = DIM,
     model_root: str | None = None,
+    keep_features: bool = True,
 ) -> ClusterRun:
     """The whole job over valid ``(point_id, name, features)`` points.
 
@@ -182,7 +181,7 @@ def cluster_points(
         prune_canopies(stage.canopies).write.mode("errorifexists").parquet(f"{path}/canopies")
         history = f"{path}/history"
         spark.createDataFrame(seeds_history(stage.model), HISTORY_SCHEMA).write.partitionBy("iteration").parquet(history)
-    labelled, result = fit_and_label(points, stage.model, dim, max_iter, rule, tol, 0, history)
+    labelled, result = fit_and_label(points, stage.model, dim, max_iter, rule, tol, 0, history, keep_features=keep_features)
     if path is not None:
         spark.createDataFrame(
             [(result.iterations, result.converged)], "iterations int, converged boolean"

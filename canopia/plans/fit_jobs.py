@@ -157,7 +157,8 @@ def resume_stopped_fit(spark: SparkSession, folder: str) -> DataFrame:
 def cluster_vector_table(spark: SparkSession, folder: str) -> DataFrame:
     """The flagship job: canopies then k-means inside canopies over the valid
     stock vectors (k=5, radius 1200, seed 42); stores the model and labels."""
-    run = cluster_points(read_points(spark, folder), model_root=job_dir(spark, "cluster_vector_table/model"))
+    model_root = job_dir(spark, "cluster_vector_table/model")
+    run = cluster_points(read_points(spark, folder), model_root=model_root, keep_features=False)
     out = publish(
         run.labelled.select("point_id", "name", F.col("cluster").cast("int")),
         job_dir(spark, "cluster_vector_table/labelled"),

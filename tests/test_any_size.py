@@ -7,7 +7,7 @@ import numpy as np
 from canopia.functions.vectors import CenterSet
 from canopia.operators import kmeans
 from canopia.operators.canopy import CANDIDATE_SCHEMA, merge_canopies
-from canopia.operators.kmeans import Model, fit, fit_many, nearest_canopy
+from canopia.operators.kmeans import Model, fit, fit_many, merged_means, nearest_canopy
 
 
 def test_thousands_of_canopies_merge_like_brute_force(spark):
@@ -50,3 +50,28 @@ def test_centroids_do_not_depend_on_the_order_of_addition(spark, monkeypatch):
     together = fit_many(table, {1: model, 2: model}, 4, own="own")
     for key in (1, 2):
         assert together[key].model == fit(table.where(f"own = {key}"), model, 4).model
+
+
+def test_partial_sums_come_from_all_tasks_at_once(spark):
+    parts = spark.range(0, 40, numPartitions=20).selectExpr(
+        "cast(id % 2 as int) centroid_id", "1 canopy_id", "1L n", "array(id, 0L) sums"
+    )
+    spark.sparkContext.setJobGroup("partial-sums", "")
+    found = merged_means(parts, 40, 1, 0)
+    spark.sparkContext.setJobGroup("others", "")
+    assert sorted((r["centroid_id"], r["size"]) for r in found) == [(0, 20), (1, 20)]
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("partial-sums")) == 1
+
+
+def test_settled_canopies_keep_their_centroids(spark):
+    rows = [(1, [float(x)]) for x in (0, 1, 5)] + [(2, [100.0 + x]) for x in (1, 2, 9, 12, 30)]
+    table = spark.createDataFrame(rows, "canopy_id int, features array<double>")
+    canopies = CenterSet((1, 2), ((0.0,), (100.0,)))
+    seeds = CenterSet((1, 2, 3, 4), ((3.0,), (100.0,), (110.0,), (200.0,)), (1, 2, 2, 2))
+    both = fit(table, Model(canopies, seeds), 1)
+    assert both.iterations == 4 and both.filled == {1, 2, 3}
+    assert [(r[3], r[4]) for r in both.history if r[1] == 1] == [([2.0], 3)] * 4
+    alone = fit(table.where("canopy_id = 2"), Model(canopies, seeds), 1)
+    assert [r for r in both.history if r[2] == 2] == alone.history
+    nearest = fit(table.drop("canopy_id"), Model(canopies, seeds), 1)
+    assert nearest.history == both.history
