@@ -219,7 +219,7 @@ def fit_unseeded_clusters(spark: SparkSession, folder: str) -> DataFrame:
     draw = random.SystemRandom().randrange(1 << 62)
     points = read_points(spark, folder)
     stage = canopy_stage(points.select("point_id", "features"), DEFAULT_K, DEFAULT_RADIUS, None, draw, DIM)
-    labelled, _ = fit_and_label(points, stage.model, DIM)
+    labelled, _ = fit_and_label(points, stage.model, DIM, keep_features=False)
     out = publish(
         labelled.select("point_id", "canopy_id", F.col("cluster").cast("int")),
         job_dir(spark, "fit_unseeded_clusters"),
