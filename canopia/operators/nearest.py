@@ -30,6 +30,7 @@ from canopia.functions.vectors import CenterSet
 BLOCK_CELLS = 1 << 21  # rows x centres per distance block
 CACHE_CELLS = 1 << 14  # the same where blocks should stay in a core's cache
 CACHE_ROWS = 1 << 10  # rows that are summed at once, for the same reason
+SENT_ROWS = 10_000  # vectors that a task returns at once
 _SHIP_LOCK = threading.Lock()
 
 
@@ -90,6 +91,22 @@ def argmin_l1(x: np.ndarray, c: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return idx, dist
 
 
+def nearest_and_lead(x: np.ndarray, c: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Index of the nearest centre per row, ties to the first, and how much farther all others are at least.
+
+    The lead is taken a little shorter, so that rounding never makes it too long.
+    """
+    idx, lead = np.zeros(len(x), dtype=np.int64), np.full(len(x), np.inf)
+    step = max(256, CACHE_CELLS // max(1, len(c)))
+    for s in range(0, len(x) if len(c) > 1 else 0, step):
+        d = l1_block(x[s : s + step], c)
+        rows, near = np.arange(len(d)), d.argmin(axis=1)
+        least = d[rows, near]
+        d[rows, near] = np.inf
+        idx[s : s + step], lead[s : s + step] = near, d.min(axis=1) * (1 - 1e-14 * x.shape[1]) - least
+    return idx, lead
+
+
 def first_below(x: np.ndarray, c: np.ndarray, radius: float) -> np.ndarray:
     """Index of the first centre at distance < radius per row, -1 if none."""
     n = x.shape[0]
@@ -282,6 +299,17 @@ def slot_sums(parts: np.ndarray, slot: np.ndarray, slots: int) -> np.ndarray:
 PACKED_POINTS = 16  # points in one packed value: few values to hand over, in Arrow batches of some 40 MB
 
 
+def _pack(x: np.ndarray, canopy: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+    """Vectors in the order of their canopies, the first one of each packed value, its canopy, and the values."""
+    order = np.argsort(canopy, kind="stable")
+    x, canopy = x[order], canopy[order]
+    place = np.arange(len(x)) - np.searchsorted(canopy, canopy)  # within the points of the canopy
+    starts = np.flatnonzero(place % PACKED_POINTS == 0)
+    bounds = pa.array(np.append(starts, len(x)) * (8 * x.shape[1]), pa.int32())
+    points = pa.Array.from_buffers(pa.binary(), len(starts), [None, bounds.buffers()[1], pa.py_buffer(x)])
+    return x, starts, canopy[starts], points
+
+
 def packed_points(df: DataFrame, dim: int, canopies: CenterSet | None = None, features: str = "features") -> DataFrame:
     """Points for repeated passes: ``(canopy_id, most, points)``.
 
@@ -307,14 +335,9 @@ def packed_points(df: DataFrame, dim: int, canopies: CenterSet | None = None, fe
                 canopy = can[0][argmin_l1(x, can[1])[0]]
             if not len(x):
                 continue
-            order = np.argsort(canopy, kind="stable")
-            x, canopy = x[order], canopy[order]
-            place = np.arange(len(x)) - np.searchsorted(canopy, canopy)  # within the points of the canopy
-            starts = np.flatnonzero(place % PACKED_POINTS == 0)
-            bounds = pa.array(np.append(starts, len(x)) * (8 * dim), pa.int32())
-            points = pa.Array.from_buffers(pa.binary(), len(starts), [None, bounds.buffers()[1], pa.py_buffer(x)])
+            x, starts, canopy, points = _pack(x, canopy)
             most = np.maximum.reduceat(np.abs(x).max(axis=1), starts)
-            columns = [pa.array(canopy[starts].astype(np.int32)), pa.array(most), points]
+            columns = [pa.array(canopy.astype(np.int32)), pa.array(most), points]
             yield pa.RecordBatch.from_arrays(columns, names=["canopy_id", "most", "points"])
 
     return df.mapInArrow(run, "canopy_id int, most double, points binary")
@@ -329,55 +352,70 @@ def unpacked(points: pa.Array, dim: int) -> tuple[np.ndarray, np.ndarray]:
     return x.reshape(-1, dim), np.diff(at) // (8 * dim)
 
 
-def centroid_sums(df: DataFrame, centroids: CenterSet, dim: int, top: int) -> DataFrame:
+def centroid_sums(
+    df: DataFrame, centroids: CenterSet, dim: int, top: int, reach: float = 0.0, keep_loose: bool = False
+) -> DataFrame:
     """Assign :func:`packed_points` to their in-canopy centroid and return
-    per-task partial sums: ``(centroid_id, canopy_id, n, sums)``, the latter as
-    in :func:`slot_sums`.
-
-    Each task emits at most one row per centroid, so the k-means update
-    shuffles k rows per task instead of every point's vector.
+    per-task partial sums: ``(centroid_id, canopy_id, loose, n, sums)``, the
+    latter as in :func:`slot_sums`.
+
+    Each task emits at most two rows per centroid, so the k-means update
+    shuffles 2k rows per task instead of every point's vector. Points are loose
+    when another centroid is farther than their own by no more than ``reach``.
+    With ``keep_loose`` these also come back, in further rows with only
+    ``canopy_id`` and ``points``; a task holds its loose points until then.
     """
     ship_package(df.sparkSession)
     ids, vec, grp = _centres(centroids)
-    schema = T.StructType(
-        [
-            T.StructField("centroid_id", T.IntegerType(), False),
-            T.StructField("canopy_id", T.IntegerType(), False),
-            T.StructField("n", T.LongType(), False),
-            T.StructField("sums", T.ArrayType(T.LongType(), False), False),
-        ]
-    )
+    schema = "centroid_id int, canopy_id int, loose boolean, n long, sums array<long>"
+    schema = T.StructType.fromDDL(schema + (", points binary" if keep_loose else ""))
+
+    def rows_of(columns: dict[str, pa.Array]) -> pa.RecordBatch:
+        n = len(columns["canopy_id"])
+        empty = {"centroid_id": pa.int32(), "loose": pa.bool_(), "n": pa.int64(), "sums": pa.list_(pa.int64()), "points": pa.binary()}
+        found = [columns[name] if name in columns else pa.nulls(n, empty[name]) for name in schema.names]
+        return pa.RecordBatch.from_arrays(found, names=schema.names)
 
     def run(batches):
-        counts = np.zeros(len(ids), dtype=np.int64)
-        sums = np.zeros((len(ids), 2 * dim), dtype=np.int64)
+        counts = np.zeros(2 * len(ids), dtype=np.int64)  # of each centroid's firm and loose points
+        sums = np.zeros((2 * len(ids), 2 * dim), dtype=np.int64)
+        kept = []  # sent once all points are read, as large batches that go both ways at once can block each other
         members = {int(g): np.flatnonzero(grp == g) for g in np.unique(grp)} if len(ids) else {}
         for b in batches:
             if not b.num_rows:
                 continue
             x, sizes = unpacked(b.column("points"), dim)
             canopy = np.repeat(b.column("canopy_id").to_numpy(), sizes)
+            loose = np.zeros(len(x), dtype=bool)
             for lo in range(0, len(x), CACHE_ROWS):
                 rows, near = x[lo : lo + CACHE_ROWS], canopy[lo : lo + CACHE_ROWS]
-                slot = np.full(len(rows), len(ids))  # the last slot takes rows without a centroid
+                slot = np.full(len(rows), 2 * len(ids))  # the last slot takes rows without a centroid
                 for gid in np.unique(near):
                     idx = members.get(int(gid))
                     if idx is not None:
                         sel = np.flatnonzero(near == gid)
-                        slot[sel] = idx[argmin_l1(rows[sel], vec[idx])[0]] if len(idx) > 1 else idx[0]
-                counts += np.bincount(slot, minlength=len(ids) + 1)[:-1]
-                sums += slot_sums(whole_parts(rows, top), slot, len(ids) + 1)[:-1]
+                        own, lead = nearest_and_lead(rows[sel], vec[idx])
+                        loose[lo + sel] = ~(lead > reach)
+                        slot[sel] = 2 * idx[own] + loose[lo + sel]
+                counts += np.bincount(slot, minlength=2 * len(ids) + 1)[:-1]
+                sums += slot_sums(whole_parts(rows, top), slot, 2 * len(ids) + 1)[:-1]
+            if keep_loose and loose.any():
+                kept.append((x[loose], canopy[loose]))
         used = np.flatnonzero(counts)
         if len(used):
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(ids[used].astype(np.int32)),
-                    pa.array(grp[used].astype(np.int32)),
-                    pa.array(counts[used]),
-                    pa.FixedSizeListArray.from_arrays(pa.array(sums[used].ravel()), 2 * dim).cast(pa.list_(pa.int64())),
-                ],
-                names=["centroid_id", "canopy_id", "n", "sums"],
+            yield rows_of(
+                {
+                    "centroid_id": pa.array(ids[used // 2].astype(np.int32)),
+                    "canopy_id": pa.array(grp[used // 2].astype(np.int32)),
+                    "loose": pa.array(used % 2 == 1),
+                    "n": pa.array(counts[used]),
+                    "sums": pa.FixedSizeListArray.from_arrays(pa.array(sums[used].ravel()), 2 * dim).cast(pa.list_(pa.int64())),
+                }
             )
+        for x, canopy in kept:
+            for lo in range(0, len(x), SENT_ROWS):
+                _, _, first, points = _pack(x[lo : lo + SENT_ROWS], canopy[lo : lo + SENT_ROWS])
+                yield rows_of({"canopy_id": pa.array(first.astype(np.int32)), "points": points})
 
     return df.mapInArrow(run, schema)
 

@@ -8,6 +8,7 @@ from canopia.functions.vectors import CenterSet
 from canopia.operators import kmeans
 from canopia.operators.canopy import CANDIDATE_SCHEMA, merge_canopies
 from canopia.operators.kmeans import Model, fit, fit_many, merged_means, nearest_canopy
+from canopia.operators.nearest import nearest_and_lead
 
 
 def test_thousands_of_canopies_merge_like_brute_force(spark):
@@ -75,3 +76,33 @@ def test_settled_canopies_keep_their_centroids(spark):
     assert [r for r in both.history if r[2] == 2] == alone.history
     nearest = fit(table.drop("canopy_id"), Model(canopies, seeds), 1)
     assert nearest.history == both.history
+
+
+def test_later_passes_read_only_points_that_can_change_their_centroid(spark, monkeypatch):
+    draw = np.random.default_rng(3)
+    x = np.vstack([draw.normal(c, 9, size=(1000, 3)) for c in (0, 20, 45, 300, 330)]).round(2)
+    rows = [(1 if v[0] < 150 else 2, v.tolist()) for v in x]
+    table = spark.createDataFrame(rows, "canopy_id int, features array<double>").repartition(5)
+    seeds = CenterSet(tuple(range(1, 6)), tuple((v,) * 3 for v in (-9.0, 0.0, 9.0, 290.0, 300.0)), (1, 1, 1, 2, 2))
+    model = Model(CenterSet((1, 2), ((0.0,) * 3, (300.0,) * 3)), seeds)
+    read, sums = [], kmeans.merged_sums
+
+    def counted(*args):
+        found = sums(*args)
+        read.append(sum(total[0] for total in found.values()))
+        return found
+
+    monkeypatch.setattr(kmeans, "merged_sums", counted)
+    whole = fit(table, model, 3)
+    before = list(read)
+    read.clear()
+    monkeypatch.setattr(kmeans, "LAYER_POINTS", 100)
+    layered = fit(table, model, 3)
+    assert (layered.history, layered.model, layered.filled) == (whole.history, whole.model, whole.filled)
+    assert before[0] == read[0] == len(x) and read[-1] < before[-1] / 2
+
+
+def test_points_near_the_middle_of_two_centroids_stay_loose():
+    idx, lead = nearest_and_lead(np.array([[0.0], [4.0], [5.0], [9.0]]), np.array([[0.0], [10.0]]))
+    assert idx.tolist() == [0, 0, 0, 1]
+    assert np.allclose(lead, [10, 2, 0, 8]) and (lead <= [10, 2, 0, 8]).all()
