@@ -91,17 +91,22 @@ def parse_lines(lines: DataFrame, dim: int = DIM) -> DataFrame:
 
 def ingest(lines: DataFrame, dim: int = DIM, with_ids: bool = True) -> DataFrame:
     """All distinct lines parsed: file, line_no, line, name, features, reason
-    and, with ``with_ids``, ``point_id``."""
-    parsed = parse_lines(distinct_lines(lines), dim)
-    if with_ids:
-        parsed = with_rank(parsed, ["file", "line_no"], "point_id")
-    return parsed
+    and, with ``with_ids``, ``point_id``. Ranking reads its input twice, so lines are parsed after it."""
+    lines = distinct_lines(lines)
+    if not with_ids:
+        return parse_lines(lines, dim)
+    parsed = parse_lines(with_rank(lines, ["file", "line_no"], "point_id"), dim)
+    return parsed.select(*(c for c in parsed.columns if c != "point_id"), "point_id")
 
 
 def ingest_lines(spark: SparkSession, folder: str, dim: int = DIM) -> DataFrame:
-    """Valid points of the line table: point_id, file, line_no, name, features."""
+    """Valid points of the line table: point_id, file, line_no, name, features.
+
+    They are parsed before the ranking stores them, so they can be read many times.
+    """
+    parsed = parse_lines(distinct_lines(vector_lines(spark, folder)), dim)
     return (
-        ingest(vector_lines(spark, folder), dim)
+        with_rank(parsed, ["file", "line_no"], "point_id")
         .filter(F.col("reason").isNull())
         .select("point_id", "file", "line_no", "name", "features")
     )

@@ -5,6 +5,7 @@ limited before their shuffle."""
 from __future__ import annotations
 
 from canopia.plans import model_reports
+from canopia.sources.vector_text import ingest
 from conftest import table_dirs
 
 
@@ -34,3 +35,10 @@ def test_top_members_are_limited_before_the_shuffle(spark, data_root):
     df.collect()
     p = df._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in p
+
+
+def test_lines_are_parsed_after_they_are_ranked(spark):
+    lines = spark.createDataFrame([("a.txt", 1, "x 1.5 2")], "file string, line_no long, line string")
+    parsed = ingest(lines, dim=2)
+    assert "regexp_extract_all" in parsed._jdf.queryExecution().toString()
+    assert [(r.point_id, r.features) for r in parsed.collect()] == [(0, [1.5, 2.0])]
