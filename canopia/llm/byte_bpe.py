@@ -145,12 +145,16 @@ class Codec:
         self.token_sizes = np.array([len(token) for token in tokens])
         self.token_starts = np.cumsum(self.token_sizes) - self.token_sizes
         self.cached, self.widest = cached, widest
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop all cached words and pieces."""
         self.words, self.known = Cache(), Cache()
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and the offset of each text in it."""
         if len(self.words) > self.cached:
-            self.words, self.known = Cache(), Cache()
+            self.forget()
         number = self.words.__getitem__
         numbers = []
         for text in texts:
@@ -261,10 +265,23 @@ class Codec:
 
 @lru_cache(maxsize=2)
 def _codec(rank_file: bytes) -> Codec:
-    """One codec, and so one cache of pieces, per worker process."""
+    """One codec per worker process."""
     return Codec(rank_file)
 
 
+def encode_batches(codec: Codec, batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """Add ``ids`` to all batches, some text at a time; the words met are forgotten at the end.
+
+    Workers stay alive between tasks, also those that wait while others work,
+    so what each of them keeps adds up.
+    """
+    for batch in slices(batches, column, 1 << 20):
+        ids, offsets = codec.encode([text or "" for text in batch.column(column).to_pylist()])
+        ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids))
+        yield pa.RecordBatch.from_arrays([*batch.columns, ids], [*batch.schema.names, "ids"])
+    codec.forget()
+
+
 def encode(texts: DataFrame, rank_file: str | None = None, column: str = "text") -> DataFrame:
     """Add ``ids array<int>``, the token ids of the whole text; an existing ``ids`` column is replaced.
 
@@ -275,11 +292,7 @@ def encode(texts: DataFrame, rank_file: str | None = None, column: str = "text")
     texts = texts.drop("ids")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(shared.value)
-        for batch in slices(batches, column):
-            ids, offsets = codec.encode([text or "" for text in batch.column(column).to_pylist()])
-            ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids))
-            yield pa.RecordBatch.from_arrays([*batch.columns, ids], [*batch.schema.names, "ids"])
+        yield from encode_batches(_codec(shared.value), batches, column)
 
     return map_batches(texts, run, with_fields(texts, "ids array<int>"))
 

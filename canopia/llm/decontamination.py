@@ -119,7 +119,7 @@ def find_spans(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataF
 def _search(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         phrases = shared.value
-        for batch in slices(batches, "text", 8 << 20):
+        for batch in slices(batches, "text", 2 << 20):
             words = split(batch.column("text"), ALNUM)
             number, first = phrases.find(words)
             doc = np.searchsorted(words.bounds, first, "right") - 1
@@ -152,7 +152,7 @@ def remove_spans(found: DataFrame) -> DataFrame:
     """Cut the words of ``spans`` out of ``text``, with what stands between them; null texts stay null."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 1 << 20):
             hit = [k for k, spans in enumerate(batch.column("spans").to_pylist()) if spans]
             texts = batch.column("text")
             if hit:

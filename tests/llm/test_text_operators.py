@@ -63,6 +63,19 @@ def test_bpe_equals_tiktoken_and_decodes(spark, odd):
         assert bytes(row.decoded) == (row.text or "").encode("utf-8")
 
 
+def test_bpe_holds_few_words_at_a_time_and_none_after_a_task():
+    with open(byte_bpe.default_rank_file(), "rb") as f:
+        codec = byte_bpe.Codec(f.read())
+    texts = [" ".join(f"w{k}x{i}" for i in range(1000)) for k in range(400)]  # every word is there once
+    held, ids = [], []
+    for part in byte_bpe.encode_batches(codec, iter([pa.record_batch({"text": texts})]), "text"):
+        held.append(len(codec.words))
+        ids += part.column("ids").to_pylist()
+    assert max(held) < 300_000
+    assert not codec.words and not codec.known
+    assert ids == [codec.encode([text])[0].tolist() for text in texts]
+
+
 def test_contamination_equals_brute_force(spark, odd):
     passage = prose(9, 40).replace(".", "")
     items = [("a", passage), ("b", "Short one"), ("b", "short ONE!"), (None, prose(10, 12)), ("c", None), ("d", " ")]
